@@ -7,3 +7,11 @@ panels; everything is a DataFrame transform that chains with
 """
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming", "lake", "session"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python UDFs in this package travel to executors by value, so executors
+# need no installed copy of the package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

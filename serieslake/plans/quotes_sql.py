@@ -93,3 +93,56 @@ SELECT f.city_id, f.nu_ano, f.nu_mes, w.vl_salario, f.basket_filled,
        CASE WHEN f.basket_filled <> 0 THEN printf('%.2f', w.vl_salario / f.basket_filled)::DOUBLE END AS vl_poder
 FROM ({CITY_BASKET_FILL_SQL}) f JOIN ({trusted_wage_sql}) w USING (nu_ano, nu_mes)
 """
+
+LATE_QUOTE_REPORT_SQL = """
+SELECT city_id, year(collected_at)::INTEGER AS nu_ano, month(collected_at)::INTEGER AS nu_mes,
+       count(*) AS n_quotes,
+       count(*) FILTER (WHERE epoch_us(entered_at) - epoch_us(collected_at) >= 2592000000000) AS n_late,
+       floor(max(epoch_us(entered_at) - epoch_us(collected_at)) / 86400000000)::BIGINT AS max_lag_days
+FROM (SELECT DISTINCT ON (quote_id) * FROM price_quotes) q
+GROUP BY ALL
+"""
+
+CORRECTION_REPORT_SQL = f"""
+SELECT city_id, outlet_id, item_code, nu_ano, nu_mes, count(*) AS n_entries,
+       arg_min(price_value, (entered_at, quote_id)) AS first_price,
+       arg_max(price_value, (entered_at, quote_id)) AS last_price,
+       arg_min(price_value, (entered_at, quote_id)) IS DISTINCT FROM arg_max(price_value, (entered_at, quote_id)) AS changed
+FROM (SELECT DISTINCT ON (quote_id) * FROM ({QUOTE_CLEAN_SQL})) c
+GROUP BY ALL
+HAVING count(*) >= 2
+"""
+
+DUPLICATE_SUBMISSION_REPORT_SQL = """
+SELECT city_id, count(*) AS n_rows, count(DISTINCT quote_id) AS n_ids,
+       count(*) - count(DISTINCT quote_id) AS n_repeats
+FROM price_quotes GROUP BY city_id
+"""
+
+OUTLET_COVERAGE_SQL = f"""
+SELECT city_id, nu_ano, nu_mes, count(DISTINCT outlet_id) AS n_outlets,
+       count(DISTINCT item_code) AS n_items, count(DISTINCT quote_id) AS n_quotes
+FROM ({QUOTE_CLEAN_SQL}) c GROUP BY ALL
+"""
+
+ITEM_PRICE_DISPERSION_SQL = f"""
+SELECT item_code, nu_ano, nu_mes, count(*) AS n_quotes, avg(price_value) AS avg_price,
+       stddev_samp(price_value) AS stddev_price,
+       stddev_samp(price_value) / nullif(avg(price_value), 0) AS cv
+FROM ({QUOTE_DEDUP_LATEST_SQL}) d GROUP BY ALL
+"""
+
+STATE_YEAR_QUOTE_COUNTS_SQL = f"""
+SELECT ci.state_id, s.state_code, c.nu_ano, count(DISTINCT c.quote_id) AS n_quotes,
+       count(DISTINCT c.city_id) AS n_cities, count(DISTINCT c.outlet_id) AS n_outlets
+FROM ({QUOTE_CLEAN_SQL}) c JOIN cities ci USING (city_id) JOIN states s ON s.state_id = ci.state_id
+GROUP BY ALL
+"""
+
+QUOTE_OUTLIER_FLAGS_SQL = f"""
+SELECT d.quote_id, d.city_id, d.item_code, d.nu_ano, d.nu_mes, d.price_value, m.median_price,
+       d.price_value / m.median_price AS ratio
+FROM ({QUOTE_DEDUP_LATEST_SQL}) d JOIN ({CITY_ITEM_MONTH_MEDIAN_SQL}) m
+  USING (city_id, item_code, nu_ano, nu_mes)
+WHERE d.price_value > m.median_price * 3 OR d.price_value < m.median_price / 3
+"""
