@@ -125,11 +125,10 @@ def trusted_wage(raw: DataFrame, cutoff: tuple[int, int] = WAGE_CUTOFF) -> DataF
     return latest.select(*WAGE_COLUMNS)
 
 
-def basket_panel(raw: DataFrame) -> DataFrame:
-    """Typed basket cells, one per (series, month), latest file winning; unfilled.
-
-    Columns: cd_serie, nm_cidade, nu_ano, nu_mes, vl_raw.
-    """
+def typed_basket_cells(raw: DataFrame) -> DataFrame:
+    """Every parsed basket cell with its file: cd_serie, nm_cidade, nu_mes,
+    nu_ano, vl_raw, landed_at, file_path. Rows without a series code or a
+    month are dropped (this removes the footer)."""
     typed = raw.select(
         series_code("series_header").alias("cd_serie"),
         series_city("series_header").alias("nm_cidade"),
@@ -139,7 +138,15 @@ def basket_panel(raw: DataFrame) -> DataFrame:
         "landed_at",
         "file_path",
     )
-    kept = drop_null_keys(typed, ["cd_serie", "nu_mes", "nu_ano"])
+    return drop_null_keys(typed, ["cd_serie", "nu_mes", "nu_ano"])
+
+
+def basket_panel(raw: DataFrame) -> DataFrame:
+    """Typed basket cells, one per (series, month), latest file winning; unfilled.
+
+    Columns: cd_serie, nm_cidade, nu_ano, nu_mes, vl_raw.
+    """
+    kept = typed_basket_cells(raw)
     latest = latest_per_key(kept, ["cd_serie", "nu_ano", "nu_mes"], ["landed_at", "file_path"])
     return latest.select("cd_serie", "nm_cidade", "nu_ano", "nu_mes", "vl_raw")
 

@@ -146,3 +146,46 @@ FROM ({QUOTE_DEDUP_LATEST_SQL}) d JOIN ({CITY_ITEM_MONTH_MEDIAN_SQL}) m
   USING (city_id, item_code, nu_ano, nu_mes)
 WHERE d.price_value > m.median_price * 3 OR d.price_value < m.median_price / 3
 """
+
+STATE_MONTH_BASKET_SQL = f"""
+SELECT ci.state_id, s.state_code, c.nu_ano, c.nu_mes, count(*) AS n_cities, avg(c.basket_cost) AS avg_basket,
+       min(c.basket_cost) AS min_basket, max(c.basket_cost) AS max_basket
+FROM ({CITY_BASKET_COST_SQL}) c JOIN cities ci USING (city_id) JOIN states s ON s.state_id = ci.state_id
+WHERE c.basket_cost IS NOT NULL
+GROUP BY ALL
+"""
+
+ITEM_SEASONALITY_SQL = f"""
+SELECT item_code, nu_mes, count(*) AS n_ratios, avg(ratio) AS seasonal_factor
+FROM (
+  SELECT item_code, nu_mes, avg_price / avg(avg_price) OVER (PARTITION BY city_id, item_code, nu_ano) AS ratio
+  FROM ({CITY_ITEM_MONTH_PRICE_SQL}) p
+) r GROUP BY ALL
+"""
+
+BASKET_ITEM_SHARES_SQL = f"""
+SELECT p.city_id, p.nu_ano, p.nu_mes, p.item_code, b.monthly_quantity * p.avg_price AS item_cost,
+       b.monthly_quantity * p.avg_price / c.basket_cost AS share
+FROM ({CITY_ITEM_MONTH_PRICE_SQL}) p JOIN basket_items b USING (item_code)
+JOIN ({CITY_BASKET_COST_SQL}) c USING (city_id, nu_ano, nu_mes)
+WHERE c.basket_cost IS NOT NULL
+"""
+
+
+def top_cities_power_month_sql(trusted_wage_sql: str) -> str:
+    return f"""
+SELECT nu_ano, nu_mes, pos::INTEGER AS pos, city_id, vl_poder FROM (
+  SELECT *, row_number() OVER (PARTITION BY nu_ano, nu_mes ORDER BY vl_poder DESC, city_id) AS pos
+  FROM ({city_power_sql(trusted_wage_sql)}) p WHERE vl_poder IS NOT NULL
+) r WHERE pos <= 10
+"""
+
+
+def power_rank_within_state_sql(trusted_wage_sql: str) -> str:
+    return f"""
+SELECT ci.state_id, p.nu_ano, p.nu_mes, p.city_id, p.vl_poder,
+       (rank() OVER (PARTITION BY ci.state_id, p.nu_ano, p.nu_mes ORDER BY p.vl_poder DESC))::INTEGER AS rank_in_state,
+       (count(*) OVER (PARTITION BY ci.state_id, p.nu_ano, p.nu_mes))::INTEGER AS n_in_state
+FROM ({city_power_sql(trusted_wage_sql)}) p JOIN cities ci USING (city_id)
+WHERE p.vl_poder IS NOT NULL
+"""
