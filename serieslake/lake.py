@@ -83,9 +83,7 @@ class Lake:
         """Rename a table within its zone; partitions are re-registered."""
         self.spark.sql(f"ALTER TABLE {self.name(zone, old)} RENAME TO {self.name(zone, new)}")
         renamed = self.name(zone, new)
-        if self.spark.catalog.getTable(f"{self.database(zone)}.{new}").tableType and self._partitioned(
-            zone, new
-        ):
+        if self._partitioned(zone, new):
             # The in-memory catalog forgets partition entries on rename.
             self.spark.sql(f"MSCK REPAIR TABLE {renamed} SYNC PARTITIONS")
         return self.table(zone, new)
@@ -94,7 +92,7 @@ class Lake:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(zone, table)}")
 
     def _partitioned(self, zone: str, table: str) -> bool:
-        cols = self.spark.catalog.listColumns(table, self.database(zone))
+        cols = self.spark.catalog.listColumns(f"{self.database(zone)}.{table}")
         return any(c.isPartition for c in cols)
 
     def sql(self, text: str, **args) -> DataFrame:

@@ -214,3 +214,31 @@ SELECT f.file_path, f.n_lines, h.n_columns, f.n_data_lines, f.bad_lines, f.blank
        h.has_bom, f.has_crlf, h.header_ok,
        (SELECT min(g.file_path) FROM f g WHERE g.body = f.body AND g.file_path <> f.file_path) AS duplicate_of
 FROM f LEFT JOIN h USING (file_path)"""
+
+
+def lake_sql_rollup() -> str:
+    return f"""
+SELECT nu_ano, cd_serie, count(*) AS n_rows, avg(vl_poder_compra) AS avg_poder, max(vl_poder_compra) AS max_poder
+FROM ({purchasing_power()}) p GROUP BY GROUPING SETS ((nu_ano, cd_serie), (nu_ano))"""
+
+
+def period_sort() -> str:
+    return f"""
+SELECT row_number() OVER (ORDER BY nu_ano, nu_mes, cd_serie) AS pos, nu_ano, nu_mes, cd_serie, vl_poder_compra
+FROM ({purchasing_power()}) p"""
+
+
+def landing_export() -> str:
+    return f"""
+WITH b AS ({trusted_basket()}),
+s AS (SELECT cd_serie, arg_max(nm_cidade, nu_ano * 12 + nu_mes) AS city, count(*) AS n FROM b GROUP BY cd_serie)
+SELECT 'export/cesta-essencial/' || cd_serie || '.csv' AS file_path, line_no::INTEGER AS line_no, line FROM (
+  SELECT cd_serie, 1 AS line_no, 'Data;' || cd_serie || ' - Cesta essencial - ' || city || ' - u.m.v.' AS line FROM s
+  UNION ALL
+  SELECT cd_serie, 1 + row_number() OVER (PARTITION BY cd_serie ORDER BY nu_ano, nu_mes),
+         printf('%02d/%04d', nu_mes, nu_ano) || ';' ||
+         coalesce(translate(format('{{:,.2f}}', vl_cesta), ',.', '.,'), '-')
+  FROM b
+  UNION ALL
+  SELECT cd_serie, n + 2, 'Fonte;Obs. Preços' FROM s
+)"""
