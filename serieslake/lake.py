@@ -79,6 +79,37 @@ class Lake:
         writer.saveAsTable(self.name(zone, table))
         return self.table(zone, table)
 
+    def overwrite_partitions(self, df: DataFrame, zone: str, table: str) -> None:
+        """Replace only the partitions that ``df`` holds rows for.
+
+        The rows are written to the table's folder with dynamic partition
+        overwrite, then the catalog re-reads the folder's partitions; other
+        partitions stay untouched. ``df`` must not read the partitions it
+        replaces; callers checkpoint it first.
+        """
+        cols = self.spark.catalog.listColumns(f"{self.database(zone)}.{table}")
+        keys = [c.name for c in cols if c.isPartition]
+        location = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(zone, table)}").where(
+            "col_name = 'Location'"
+        ).first().data_type
+        df.select(*[c.name for c in cols]).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy(*keys).parquet(location)
+        self.spark.sql(f"MSCK REPAIR TABLE {self.name(zone, table)} SYNC PARTITIONS")
+        self.spark.sql(f"REFRESH TABLE {self.name(zone, table)}")
+
+    def append(self, df: DataFrame, zone: str, table: str) -> None:
+        """Append rows to an existing table, matching its column order."""
+        cols = [c.name for c in self.spark.catalog.listColumns(f"{self.database(zone)}.{table}")]
+        df.select(*cols).write.mode("append").insertInto(self.name(zone, table))
+        # New files in an existing partition are not seen through cached listings.
+        self.spark.sql(f"REFRESH TABLE {self.name(zone, table)}")
+
+    def create_empty(self, df: DataFrame, zone: str, table: str, partition_by: Sequence[str] = ()) -> None:
+        """Create a table with ``df``'s schema and no rows, unless it exists."""
+        if not self.exists(zone, table):
+            self.overwrite(df.limit(0), zone, table, partition_by)
+
     def rename(self, zone: str, old: str, new: str) -> DataFrame:
         """Rename a table within its zone; partitions are re-registered."""
         self.spark.sql(f"ALTER TABLE {self.name(zone, old)} RENAME TO {self.name(zone, new)}")

@@ -189,3 +189,10 @@ SELECT ci.state_id, p.nu_ano, p.nu_mes, p.city_id, p.vl_poder,
 FROM ({city_power_sql(trusted_wage_sql)}) p JOIN cities ci USING (city_id)
 WHERE p.vl_poder IS NOT NULL
 """
+
+LATE_QUOTE_ALERTS_SQL = f"""
+SELECT DISTINCT quote_id, city_id, item_code, nu_ano, nu_mes,
+       floor((epoch_us(entered_at) - epoch_us(collected_at)) / 86400000000)::BIGINT AS lag_days
+FROM ({QUOTE_CLEAN_SQL}) c
+WHERE epoch_us(entered_at) - epoch_us(collected_at) >= 2592000000000
+"""
