@@ -53,3 +53,14 @@ def _quote(sep: str) -> str:
     import re
 
     return re.escape(sep)
+
+
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    micros = F.unix_micros(_col(ts))
+    return F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_month_start(ts: Column | str) -> Column:
+    """First day of the UTC calendar month of a timestamp."""
+    return F.trunc(utc_date(ts), "month")

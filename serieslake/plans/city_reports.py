@@ -1,8 +1,9 @@
 """City-level views built on the collected-price panels.
 
-Rankings use window functions whose partitions are (state or month) groups
-of city rows; the top-k ranking carries its limit into the window, so Spark
-keeps only k rows per group on each side of the shuffle.
+The top-k ranking carries its limit into the window, so Spark keeps only k
+rows per group on each side of the shuffle; ranks within a state are
+computed from per-value counts, so a state with many cities is never
+sorted in one task.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from serieslake.operators.joins import lookup_join
+from serieslake.operators.ranking import rank_desc
 from serieslake.plans.quotes import QuoteInputs
 
 
@@ -45,14 +47,11 @@ def power_rank_within_state(power: DataFrame, cities: DataFrame) -> DataFrame:
         cities.select("city_id", "state_id"),
         ["city_id"],
     )
-    group = Window.partitionBy("state_id", "nu_ano", "nu_mes")
-    ranked = valued.withColumns(
-        {
-            "rank_in_state": F.rank().over(group.orderBy(F.desc("vl_poder"))).cast("int"),
-            "n_in_state": F.count("*").over(group).cast("int"),
-        }
+    ranked = rank_desc(valued, ["state_id", "nu_ano", "nu_mes"], "vl_poder", "rank_in_state", "n_in_state")
+    return ranked.select(
+        "state_id", "nu_ano", "nu_mes", "city_id", "vl_poder",
+        F.col("rank_in_state").cast("int"), F.col("n_in_state").cast("int"),
     )
-    return ranked.select("state_id", "nu_ano", "nu_mes", "city_id", "vl_poder", "rank_in_state", "n_in_state")
 
 
 def item_seasonality(cell_prices: DataFrame) -> DataFrame:

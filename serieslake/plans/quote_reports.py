@@ -20,6 +20,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from serieslake.functions.periods import utc_date
 from serieslake.operators.joins import lookup_join
 from serieslake.plans.quotes import CELL_KEY, CLEAN_COLUMNS, QUOTE_KEY, QuoteInputs, city_item_month_median
 
@@ -35,10 +36,11 @@ def late_quote_report(quotes: DataFrame) -> DataFrame:
     """Per city and collection month: quotes, quotes entered 30+ days late, worst lag."""
     distinct = quotes.select("quote_id", "city_id", "collected_at", "entered_at").dropDuplicates(["quote_id"])
     lag = _lag_micros()
+    day = utc_date("collected_at")
     grouped = distinct.groupBy(
         "city_id",
-        F.year("collected_at").alias("nu_ano"),
-        F.month("collected_at").alias("nu_mes"),
+        F.year(day).alias("nu_ano"),
+        F.month(day).alias("nu_mes"),
     ).agg(
         F.count("*").alias("n_quotes"),
         F.count(F.when(lag >= LATE_MICROS, True)).alias("n_late"),
@@ -307,7 +309,7 @@ def run_outlet_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_item_price_dispersion(spark: SparkSession, root: str) -> DataFrame:
-    return item_price_dispersion(QuoteInputs(spark, root).latest())
+    return item_price_dispersion(QuoteInputs(spark, root).latest_prices())
 
 
 def run_state_year_quote_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -321,11 +323,11 @@ def run_approx_distinct_outlets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_approx_item_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return approx_item_price_quantiles(QuoteInputs(spark, root).latest())
+    return approx_item_price_quantiles(QuoteInputs(spark, root).latest_prices())
 
 
 def run_quote_outlier_flags(spark: SparkSession, root: str) -> DataFrame:
-    return quote_outlier_flags(QuoteInputs(spark, root).latest())
+    return quote_outlier_flags(QuoteInputs(spark, root).latest_prices())
 
 
 def run_quote_stratified_sample(spark: SparkSession, root: str) -> DataFrame:
@@ -333,7 +335,7 @@ def run_quote_stratified_sample(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_trimmed_item_price(spark: SparkSession, root: str) -> DataFrame:
-    return trimmed_item_price(QuoteInputs(spark, root).latest())
+    return trimmed_item_price(QuoteInputs(spark, root).latest_prices())
 
 
 __all__ = [n for n in dir() if n.startswith("run_")] + ["CLEAN_COLUMNS"]

@@ -207,8 +207,14 @@ class QuoteInputs:
     def latest(self) -> DataFrame:
         return latest_quotes(self.clean())
 
+    def latest_prices(self) -> DataFrame:
+        """Latest entries with only the columns price panels use, so the
+        scan skips the rest."""
+        narrow = self.clean().select(*QUOTE_KEY, "entered_at", "quote_id", "price_value")
+        return latest_per_key(narrow, QUOTE_KEY, ["entered_at", "quote_id"])
+
     def cell_prices(self) -> DataFrame:
-        return city_item_month_price(self.latest())
+        return city_item_month_price(self.latest_prices())
 
     def basket_cost(self) -> DataFrame:
         return city_basket_cost(self.cell_prices(), self.items)
@@ -256,7 +262,7 @@ def run_city_item_month_price(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_city_item_month_median(spark: SparkSession, root: str) -> DataFrame:
-    return city_item_month_median(QuoteInputs(spark, root).latest())
+    return city_item_month_median(QuoteInputs(spark, root).latest_prices())
 
 
 def run_city_basket_cost(spark: SparkSession, root: str) -> DataFrame:

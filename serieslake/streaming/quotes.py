@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from serieslake.functions.periods import utc_date, utc_month_start
 from serieslake.lake import Lake
 from serieslake.plans.quotes import (
     CLEAN_COLUMNS,
@@ -50,7 +51,7 @@ def _append_new(lake: Lake, rows: DataFrame, table: tuple[str, str], key: list[s
 
 
 def _entry_month(df: DataFrame) -> DataFrame:
-    return df.withColumn("entry_month", F.date_trunc("month", "entered_at").cast("date"))
+    return df.withColumn("entry_month", utc_month_start("entered_at"))
 
 
 def ingest_batch(lake: Lake, batch: DataFrame) -> None:
@@ -96,7 +97,7 @@ def alert_batch(lake: Lake, items: DataFrame, batch: DataFrame) -> None:
     late = typed.where(lag >= F.lit(LATE_SECONDS * 1_000_000)).select(
         "quote_id", "city_id", "item_code", "nu_ano", "nu_mes",
         F.floor(lag / F.lit(86_400_000_000)).cast("bigint").alias("lag_days"),
-        F.date_trunc("month", "entered_at").cast("date").alias("entry_month"),
+        utc_month_start("entered_at").alias("entry_month"),
     )
     _append_new(lake, late, ALERTS, ["quote_id"], "entry_month")
 
@@ -109,7 +110,7 @@ def daily_counts(stream: DataFrame, lateness: str = "1 day") -> DataFrame:
         .groupBy(F.window("entered_at", "1 day"), "city_id")
         .agg(F.count("*").alias("n_quotes"))
     )
-    return counted.select(F.to_date("window.start").alias("entry_day"), "city_id", "n_quotes")
+    return counted.select(utc_date("window.start").alias("entry_day"), "city_id", "n_quotes")
 
 
 # ------------------------------------------------------------ entry points

@@ -98,3 +98,12 @@ def test_trimmed_price_matches_brute_force(spark, small_dir):
         r = got[(c, i, y, m)]
         assert (r.n_start, r.n_kept, r.rounds) == (n_start, n_kept, rounds)
         assert math.isclose(r.trimmed_mean, mean, rel_tol=1e-9)
+
+
+def test_calendar_fields_ignore_session_time_zone(spark, sf_dir):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        assert_same_rows(R.run_late_quote_report(spark, sf_dir), S.LATE_QUOTE_REPORT_SQL, sf_dir)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
