@@ -141,7 +141,7 @@ def arrival_cutoffs(lines: DataFrame, max_runs: int) -> list:
     return [times[min(len(times) - 1, int(round(step * (i + 1))) - 1)] for i in range(max_runs)]
 
 
-def replay(lake: Lake, lines: DataFrame, max_runs: int = 3) -> DataFrame:
+def replay(lake: Lake, lines: DataFrame, max_runs: int = 2) -> DataFrame:
     """Bring the lake up to date run by run, in arrival order; return refined rows.
 
     Each run sees the files landed up to its cutoff; a final run with
