@@ -63,18 +63,25 @@ def item_seasonality(cell_prices: DataFrame) -> DataFrame:
     )
 
 
-def basket_item_shares(costs: DataFrame, cell_prices: DataFrame, items: DataFrame) -> DataFrame:
-    """Each item's share of a city's complete monthly basket cost."""
-    complete = costs.where(F.col("basket_cost").isNotNull()).select("city_id", "nu_ano", "nu_mes", "basket_cost")
+def basket_item_shares(cell_prices: DataFrame, items: DataFrame) -> DataFrame:
+    """Each item's share of a city's complete monthly basket cost.
+
+    Item costs and their city-month total come from one pass: a window over
+    each (city, month) holds at most one row per basket item.
+    """
+    n_items = items.select(F.count("*")).scalar()
     weighted = lookup_join(
         cell_prices.select("city_id", "item_code", "nu_ano", "nu_mes", "avg_price"),
         items.select("item_code", "monthly_quantity"),
         ["item_code"],
     ).withColumn("item_cost", F.col("monthly_quantity") * F.col("avg_price"))
-    joined = weighted.join(complete, ["city_id", "nu_ano", "nu_mes"])
-    return joined.select(
+    month = Window.partitionBy("city_id", "nu_ano", "nu_mes")
+    totals = weighted.withColumns(
+        {"_n": F.count("*").over(month), "_total": F.sum("item_cost").over(month)}
+    )
+    return totals.where(F.col("_n") == n_items).select(
         "city_id", "nu_ano", "nu_mes", "item_code", "item_cost",
-        F.try_divide("item_cost", "basket_cost").alias("share"),
+        F.try_divide("item_cost", "_total").alias("share"),
     )
 
 
@@ -101,4 +108,4 @@ def run_item_seasonality(spark: SparkSession, root: str) -> DataFrame:
 
 def run_basket_item_shares(spark: SparkSession, root: str) -> DataFrame:
     q = QuoteInputs(spark, root)
-    return basket_item_shares(q.basket_cost(), q.cell_prices(), q.items)
+    return basket_item_shares(q.cell_prices(), q.items)
