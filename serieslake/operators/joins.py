@@ -21,6 +21,15 @@ def row_count_at_most(df: DataFrame, bound: int) -> bool:
     return df.limit(bound + 1).count() <= bound
 
 
+def collect_bounded(df: DataFrame, bound: int, what: str) -> list:
+    """Collect a small driver-side list (pivot keys, years), refusing to
+    truncate: more than ``bound`` rows is an error, not a silent cap."""
+    rows = df.limit(bound + 1).collect()
+    if len(rows) > bound:
+        raise ValueError(f"more than {bound} {what}; refusing to build that many columns")
+    return rows
+
+
 def salted_join(
     big: DataFrame,
     small: DataFrame,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from serieslake.functions.periods import month_index
+from serieslake.operators.joins import collect_bounded
 from serieslake.operators.twoway import fit_two_way
 from serieslake.plans import landing_jobs as L
 from serieslake.plans.quotes import CELL_KEY, QuoteInputs
@@ -86,7 +87,7 @@ def cost_clusters(filled: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
         F.avg("basket_filled").alias("cost")
     )
     shaped = yearly.withColumn("ratio", F.col("cost") / F.avg("cost").over(Window.partitionBy("city_id")))
-    years = sorted(r.nu_ano for r in shaped.select("nu_ano").distinct().limit(1000).collect())
+    years = sorted(r.nu_ano for r in collect_bounded(shaped.select("nu_ano").distinct(), 1000, "years"))
     wide = shaped.groupBy("city_id").pivot("nu_ano", years).agg(F.first("ratio")).fillna(1.0)
     wide = wide.join(yearly.groupBy("city_id").agg(F.count("*").alias("n_years")), "city_id")
     cols = [str(y) for y in years]

@@ -176,7 +176,9 @@ def quote_outlier_flags(latest: DataFrame, factor: float = 3.0) -> DataFrame:
 
 # ------------------------------------------------------------- sampling
 
-SAMPLE_BUCKETS = 4096
+# Rows a hash bucket of one stratum holds on average; only the one bucket
+# that straddles the k-th key is ranked, so this bounds the ranking work.
+SAMPLE_BUCKET_ROWS = 1024
 
 
 def stratified_sample(
@@ -184,35 +186,35 @@ def stratified_sample(
     strata: list[str],
     fraction: float = 0.01,
     seed: int = 42,
-    buckets: int = SAMPLE_BUCKETS,
+    bucket_rows: int = SAMPLE_BUCKET_ROWS,
 ) -> DataFrame:
     """Exactly max(1, round(fraction * n)) rows per stratum, without replacement.
 
     Each row gets a seeded hash key, uniform on [0, 1); a stratum keeps its
     k smallest keys, so every row is equally likely and the same seed gives
-    the same rows. To avoid ranking a hot stratum in one task, keys are
-    first counted per (stratum, bucket); buckets wholly below the k-th key
-    are taken as they are and only the one boundary bucket is ranked.
+    the same rows (halves round to even). A stratum of n rows is cut into
+    about n / ``bucket_rows`` key ranges; ranges wholly below the k-th key
+    are taken as they are, and only the range holding it is ranked, so a hot
+    stratum is never sorted in one task.
     """
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in ("quote_id", *strata)])
-    keyed = latest.withColumn("_u", (F.pmod(h, F.lit(1 << 53)) / F.lit(float(1 << 53))))
-    keyed = keyed.withColumn("_b", F.floor(F.col("_u") * buckets).cast("int"))
-    hist = keyed.groupBy(*strata, "_b").agg(F.count("*").alias("_c"))
     from pyspark.sql import Window
 
-    w = Window.partitionBy(*strata).orderBy("_b")
-    hist = hist.withColumns(
+    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in ("quote_id", *strata)])
+    keyed = latest.withColumn("_u", (F.pmod(h, F.lit(1 << 53)) / F.lit(float(1 << 53))))
+    sizes = keyed.groupBy(*strata).agg(F.count("*").alias("stratum_size"))
+    sizes = sizes.withColumns(
         {
-            "_before": F.coalesce(F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-            "stratum_size": F.sum("_c").over(Window.partitionBy(*strata)),
+            "_k": F.greatest(F.lit(1), F.bround(F.col("stratum_size") * F.lit(fraction), 0).cast("bigint")),
+            "_nb": F.greatest(F.lit(1), F.ceil(F.col("stratum_size") / F.lit(bucket_rows))).cast("bigint"),
         }
     )
+    keyed = keyed.join(sizes, list(strata)).withColumn("_b", F.floor(F.col("_u") * F.col("_nb")).cast("bigint"))
+    hist = keyed.groupBy(*strata, "_b").agg(F.count("*").alias("_c"))
+    w = Window.partitionBy(*strata).orderBy("_b")
     hist = hist.withColumn(
-        "_k", F.greatest(F.lit(1), F.bround(F.col("stratum_size") * F.lit(fraction), 0).cast("bigint"))
+        "_before", F.coalesce(F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     )
-    # Buckets that hold some of the first k keys; the last one is the boundary.
-    hist = hist.where(F.col("_before") < F.col("_k")).select(*strata, "_b", "_before", "_c", "_k", "stratum_size")
-    cand = keyed.join(hist, [*strata, "_b"])
+    cand = keyed.join(hist, [*strata, "_b"]).where(F.col("_before") < F.col("_k"))
     full = cand.where(F.col("_before") + F.col("_c") <= F.col("_k"))
     edge = cand.where(F.col("_before") + F.col("_c") > F.col("_k"))
     rank = F.row_number().over(Window.partitionBy(*strata, "_b").orderBy("_u", "quote_id"))
@@ -223,7 +225,6 @@ def stratified_sample(
 # ------------------------------------------------------------- trimming
 
 TRIM_SIGMAS = 2.5
-TRIM_BUCKETS = 256
 
 _TRIM_SCHEMA = StructType(
     [
@@ -239,54 +240,74 @@ _TRIM_SCHEMA = StructType(
 )
 
 
-def _trim_groups(pdf: pd.DataFrame, sigmas: float) -> pd.DataFrame:
-    """Iterative sigma trimming of many groups at once, on (value, count) rows."""
-    key = ["city_id", "item_code", "nu_ano", "nu_mes"]
-    pdf = pdf.sort_values(key, kind="stable").reset_index(drop=True)
-    gid = pdf.groupby(key, sort=False).ngroup().to_numpy()
-    x = pdf["price_value"].to_numpy(dtype=float)
-    c = pdf["_c"].to_numpy(dtype=float)
-    g = gid.max() + 1 if len(gid) else 0
+def trim_cell(x: np.ndarray, c: np.ndarray, sigmas: float) -> tuple[int, int, int, float]:
+    """Sigma trimming of one cell's distinct prices ``x`` with counts ``c``.
+
+    Each round takes the mean and population deviation of the kept values;
+    it stops when the deviation is 0 or no kept value lies beyond
+    ``sigmas`` deviations, else drops all such values and repeats.
+    """
     kept = np.ones(len(x), dtype=bool)
-    active = np.ones(g, dtype=bool)
-    rounds = np.zeros(g, dtype=np.int32)
-    while active.any():
+    rounds = 0
+    while True:
         w = np.where(kept, c, 0.0)
-        n = np.bincount(gid, weights=w, minlength=g)
-        mean = np.bincount(gid, weights=w * x, minlength=g) / np.where(n > 0, n, 1)
-        dev = x - mean[gid]
-        var = np.bincount(gid, weights=w * dev * dev, minlength=g) / np.where(n > 0, n, 1)
-        s = np.sqrt(var)
-        out = kept & active[gid] & (s[gid] > 0) & (np.abs(dev) > sigmas * s[gid])
-        dropped = np.bincount(gid, weights=out.astype(float), minlength=g) > 0
-        rounds += dropped.astype(np.int32)
+        n = w.sum()
+        mean = (w * x).sum() / n
+        dev = x - mean
+        s = np.sqrt((w * dev * dev).sum() / n)
+        out = kept & (np.abs(dev) > sigmas * s)
+        if s == 0 or not out.any():
+            return int(c.sum()), int(n), rounds, float(mean)
         kept &= ~out
-        active &= dropped
-    w = np.where(kept, c, 0.0)
-    n_kept = np.bincount(gid, weights=w, minlength=g)
-    total = np.bincount(gid, weights=c, minlength=g)
-    mean = np.bincount(gid, weights=w * x, minlength=g) / np.where(n_kept > 0, n_kept, 1)
-    first = pdf.groupby(gid, sort=True)[key].first().reset_index(drop=True)
-    return first.assign(
-        n_start=total.astype(np.int64),
-        n_kept=n_kept.astype(np.int64),
-        rounds=rounds,
-        trimmed_mean=mean,
+        rounds += 1
+
+
+def _trim_partition(batches, sigmas: float):
+    """Trim cell after cell from a partition sorted by cell.
+
+    Rows of one cell may span Arrow batches; they are held only until the
+    next cell starts, so memory is bounded by one cell's distinct prices.
+    """
+    key = ["city_id", "item_code", "nu_ano", "nu_mes"]
+    pending = None
+    for pdf in batches:
+        if pending is not None:
+            pdf = pd.concat([pending, pdf], ignore_index=True)
+        if pdf.empty:
+            continue
+        last = tuple(pdf.iloc[-1][key])
+        tail = (pdf[key] == pd.Series(last, index=key)).all(axis=1)
+        pending, ready = pdf[tail], pdf[~tail]
+        if not ready.empty:
+            yield _trim_frame(ready, sigmas)
+    if pending is not None and not pending.empty:
+        yield _trim_frame(pending, sigmas)
+
+
+def _trim_frame(pdf: pd.DataFrame, sigmas: float) -> pd.DataFrame:
+    key = ["city_id", "item_code", "nu_ano", "nu_mes"]
+    out = []
+    for cell, g in pdf.groupby(key, sort=False):
+        n_start, n_kept, rounds, mean = trim_cell(
+            g["price_value"].to_numpy(dtype=float), g["_c"].to_numpy(dtype=float), sigmas
+        )
+        out.append((*cell, n_start, n_kept, rounds, mean))
+    return pd.DataFrame(out, columns=[f.name for f in _TRIM_SCHEMA.fields]).astype(
+        {"city_id": "int64", "item_code": "int32", "nu_ano": "int32", "nu_mes": "int32", "rounds": "int32"}
     )
 
 
-def trimmed_item_price(latest: DataFrame, sigmas: float = TRIM_SIGMAS, buckets: int = TRIM_BUCKETS) -> DataFrame:
+def trimmed_item_price(latest: DataFrame, sigmas: float = TRIM_SIGMAS) -> DataFrame:
     """Per cell: drop prices beyond ``sigmas`` population deviations until none remain.
 
     Prices are first counted per (cell, price), so a cell's size in the
     Python step is its number of distinct prices, not of quotes. Cells are
-    spread over ``buckets`` hash buckets and trimmed together, vectorised.
+    hash-partitioned, sorted, and trimmed one after another as Arrow batches
+    stream through, never holding more than one cell at a time.
     """
     counted = latest.groupBy(*CELL_KEY, "price_value").agg(F.count("*").alias("_c"))
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in CELL_KEY]), F.lit(buckets))
-    return counted.withColumn("_bucket", bucket).groupBy("_bucket").applyInPandas(
-        lambda pdf: _trim_groups(pdf, sigmas), schema=_TRIM_SCHEMA
-    )
+    ordered = counted.repartition(*CELL_KEY).sortWithinPartitions(*CELL_KEY, "price_value")
+    return ordered.mapInPandas(lambda it: _trim_partition(it, sigmas), schema=_TRIM_SCHEMA)
 
 
 # ------------------------------------------------------------ entry points

@@ -17,7 +17,7 @@ from serieslake.functions.numbers import parse_locale_number, round_half_even, s
 from serieslake.functions.periods import month_end, period_month, period_year
 from serieslake.lake import Lake
 from serieslake.operators.gaps import fill_neighbour_mean
-from serieslake.operators.joins import lookup_join
+from serieslake.operators.joins import collect_bounded, lookup_join
 from serieslake.operators.latest import latest_per_key
 from serieslake.operators.reshape import pivot_values
 from serieslake.plans import landing_jobs
@@ -175,7 +175,7 @@ def city_power(filled: DataFrame, wage: DataFrame) -> DataFrame:
 
 def item_wide_panel(cell_prices: DataFrame, items: DataFrame) -> DataFrame:
     """One row per city and month, one ``item_NN`` column per basket item."""
-    codes = sorted(r.item_code for r in items.select("item_code").limit(1000).collect())
+    codes = sorted(r.item_code for r in collect_bounded(items.select("item_code"), 1000, "basket items"))
     return pivot_values(
         cell_prices,
         ["city_id", "nu_ano", "nu_mes"],

@@ -107,3 +107,18 @@ def test_calendar_fields_ignore_session_time_zone(spark, sf_dir):
         assert_same_rows(R.run_late_quote_report(spark, sf_dir), S.LATE_QUOTE_REPORT_SQL, sf_dir)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_trimming_joins_cells_split_across_batches():
+    import pandas as pd
+
+    # Made-up cells; the second one is cut in two by the batch boundary.
+    rows = [(1, 1, 2020, 1, p, 1) for p in (1.0, 1.1, 0.9)] + [(1, 2, 2020, 1, p, 1) for p in [1.0] * 20 + [50.0]]
+    pdf = pd.DataFrame(rows, columns=["city_id", "item_code", "nu_ano", "nu_mes", "price_value", "_c"])
+    batches = [pdf.iloc[:10], pdf.iloc[10:17], pdf.iloc[17:]]
+    out = pd.concat(list(R._trim_partition(iter(batches), 2.5)), ignore_index=True)
+    assert list(out.item_code) == [1, 2]
+    whole = pd.concat(list(R._trim_partition(iter([pdf]), 2.5)), ignore_index=True)
+    assert out.equals(whole)
+    second = out.iloc[1]
+    assert (second.n_start, second.n_kept, second.rounds, second.trimmed_mean) == (21, 20, 1, 1.0)
