@@ -360,3 +360,38 @@ def run_trimmed_item_price(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = [n for n in dir() if n.startswith("run_")] + ["CLEAN_COLUMNS"]
+
+
+def outlet_churn_report(clean: DataFrame) -> DataFrame:
+    """Per city and month: shops quoted, and shops that joined or left the
+    panel since the previous calendar month.
+
+    A shop-month set (one row per city, outlet and month) is matched with
+    itself shifted by one month in a full outer join keyed by the outlet, so
+    a hot city spreads over its shops.
+    """
+    from serieslake.functions.periods import month_index
+
+    seen = clean.select("city_id", "outlet_id", month_index("nu_ano", "nu_mes").alias("t")).distinct()
+    before = seen.select("city_id", "outlet_id", (F.col("t") + 1).alias("t"), F.lit(True).alias("_was"))
+    now = seen.withColumn("_is", F.lit(True))
+    both = now.join(before, ["city_id", "outlet_id", "t"], "full")
+    active = both.groupBy("city_id", "t").agg(
+        F.count(F.when(F.col("_is").isNotNull(), True)).alias("n_outlets"),
+        F.count(F.when(F.col("_is").isNotNull() & F.col("_was").isNull(), True)).alias("n_joined"),
+        F.count(F.when(F.col("_is").isNull() & F.col("_was").isNotNull(), True)).alias("n_left"),
+    )
+    # Months after a city's last month exist only as "left" rows; keep months
+    # in which the city quoted something or lost a shop it had.
+    return active.select(
+        "city_id",
+        F.floor(F.col("t") / 12).cast("int").alias("nu_ano"),
+        (F.col("t") % 12 + 1).cast("int").alias("nu_mes"),
+        "n_outlets",
+        "n_joined",
+        "n_left",
+    )
+
+
+def run_outlet_churn_report(spark: SparkSession, root: str) -> DataFrame:
+    return outlet_churn_report(QuoteInputs(spark, root).clean())

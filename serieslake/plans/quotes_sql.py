@@ -196,3 +196,15 @@ SELECT DISTINCT quote_id, city_id, item_code, nu_ano, nu_mes,
 FROM ({QUOTE_CLEAN_SQL}) c
 WHERE epoch_us(entered_at) - epoch_us(collected_at) >= 2592000000000
 """
+
+OUTLET_CHURN_REPORT_SQL = f"""
+WITH s AS (SELECT DISTINCT city_id, outlet_id, nu_ano * 12 + nu_mes - 1 AS t FROM ({QUOTE_CLEAN_SQL}) c),
+b AS (SELECT coalesce(n.city_id, p.city_id) AS city_id, coalesce(n.t, p.t + 1) AS t,
+             n.outlet_id IS NOT NULL AS is_now, p.outlet_id IS NOT NULL AS was
+      FROM s n FULL JOIN s p ON n.city_id = p.city_id AND n.outlet_id = p.outlet_id AND n.t = p.t + 1)
+SELECT city_id, (t // 12)::INTEGER AS nu_ano, (t % 12 + 1)::INTEGER AS nu_mes,
+       count(*) FILTER (WHERE is_now) AS n_outlets,
+       count(*) FILTER (WHERE is_now AND NOT was) AS n_joined,
+       count(*) FILTER (WHERE was AND NOT is_now) AS n_left
+FROM b GROUP BY ALL
+"""

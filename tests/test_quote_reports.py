@@ -23,6 +23,7 @@ from tests.compare import assert_same_rows, duck
         (R.run_item_price_dispersion, S.ITEM_PRICE_DISPERSION_SQL),
         (R.run_state_year_quote_counts, S.STATE_YEAR_QUOTE_COUNTS_SQL),
         (R.run_quote_outlier_flags, S.QUOTE_OUTLIER_FLAGS_SQL),
+        (R.run_outlet_churn_report, S.OUTLET_CHURN_REPORT_SQL),
     ],
     ids=lambda v: getattr(v, "__name__", "sql"),
 )
