@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -20,9 +20,9 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from serieslake.functions.periods import utc_date
+from serieslake.functions.periods import month_index, utc_date
 from serieslake.operators.joins import lookup_join
-from serieslake.plans.quotes import CELL_KEY, CLEAN_COLUMNS, QUOTE_KEY, QuoteInputs, city_item_month_median
+from serieslake.plans.quotes import CELL_KEY, QUOTE_KEY, QuoteInputs, city_item_month_median
 
 DAY_MICROS = 86_400_000_000
 LATE_MICROS = 30 * DAY_MICROS
@@ -197,8 +197,6 @@ def stratified_sample(
     are taken as they are, and only the range holding it is ranked, so a hot
     stratum is never sorted in one task.
     """
-    from pyspark.sql import Window
-
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in ("quote_id", *strata)])
     keyed = latest.withColumn("_u", (F.pmod(h, F.lit(1 << 53)) / F.lit(float(1 << 53))))
     sizes = keyed.groupBy(*strata).agg(F.count("*").alias("stratum_size"))
@@ -359,7 +357,6 @@ def run_trimmed_item_price(spark: SparkSession, root: str) -> DataFrame:
     return trimmed_item_price(QuoteInputs(spark, root).latest_prices())
 
 
-__all__ = [n for n in dir() if n.startswith("run_")] + ["CLEAN_COLUMNS"]
 
 
 def outlet_churn_report(clean: DataFrame) -> DataFrame:
@@ -370,8 +367,6 @@ def outlet_churn_report(clean: DataFrame) -> DataFrame:
     itself shifted by one month in a full outer join keyed by the outlet, so
     a hot city spreads over its shops.
     """
-    from serieslake.functions.periods import month_index
-
     seen = clean.select("city_id", "outlet_id", month_index("nu_ano", "nu_mes").alias("t")).distinct()
     before = seen.select("city_id", "outlet_id", (F.col("t") + 1).alias("t"), F.lit(True).alias("_was"))
     now = seen.withColumn("_is", F.lit(True))
