@@ -260,11 +260,5 @@ def run_purchasing_power(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_lake_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild the lake twice from the same landing lines; return the refined rows.
-
-    The second run replaces every table whole, so its rows equal the first's.
-    """
-    lake = Lake.fresh(spark)
-    lines = landing_lines(spark, root)
-    refresh(lake, lines)
-    return refresh(lake, lines)
+    """Rebuild the lake from the landing lines; return the refined rows."""
+    return refresh(Lake.fresh(spark), landing_lines(spark, root))

@@ -35,5 +35,17 @@ def test_unfilled_panel_matches_sql(spark, sf_dir):
 
 
 def test_lake_refresh_is_idempotent(spark, sf_dir):
-    rows = L.run_lake_refresh(spark, sf_dir)
+    from serieslake.lake import Lake
+
+    lake = Lake.fresh(spark)
+    lines = L.landing_lines(spark, sf_dir)
+    tables = [L.RAW_WAGE, L.RAW_BASKET, L.TRUSTED_WAGE, L.TRUSTED_BASKET, L.REFINED_POWER]
+    L.refresh(lake, lines)
+    first = [lake.table(*t).checkpoint(eager=True) for t in tables]
+    rows = L.refresh(lake, lines)
+    for before, t in zip(first, tables):
+        after = lake.table(*t)
+        assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
     assert_same_rows(rows, sql("purchasing_power"), sf_dir)
+    for t in tables:
+        assert spark.sql(f"SELECT count(*) FROM {lake.name(*t)}").first()[0] > 0
