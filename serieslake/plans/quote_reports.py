@@ -283,16 +283,40 @@ def _trim_partition(batches, sigmas: float):
 
 
 def _trim_frame(pdf: pd.DataFrame, sigmas: float) -> pd.DataFrame:
+    """Trim every cell of a frame sorted by cell, vectorised across cells.
+
+    Each round works on all still-active cells at once; a cell leaves the
+    loop in the round that drops nothing, exactly as ``trim_cell`` would.
+    """
     key = ["city_id", "item_code", "nu_ano", "nu_mes"]
-    out = []
-    for cell, g in pdf.groupby(key, sort=False):
-        n_start, n_kept, rounds, mean = trim_cell(
-            g["price_value"].to_numpy(dtype=float), g["_c"].to_numpy(dtype=float), sigmas
-        )
-        out.append((*cell, n_start, n_kept, rounds, mean))
-    return pd.DataFrame(out, columns=[f.name for f in _TRIM_SCHEMA.fields]).astype(
-        {"city_id": "int64", "item_code": "int32", "nu_ano": "int32", "nu_mes": "int32", "rounds": "int32"}
-    )
+    starts = np.r_[True, (pdf[key].to_numpy()[1:] != pdf[key].to_numpy()[:-1]).any(axis=1)]
+    gid = np.cumsum(starts) - 1
+    g = int(gid[-1]) + 1
+    x = pdf["price_value"].to_numpy(dtype=float)
+    c = pdf["_c"].to_numpy(dtype=float)
+    kept = np.ones(len(x), dtype=bool)
+    active = np.ones(g, dtype=bool)
+    rounds = np.zeros(g, dtype=np.int32)
+    while active.any():
+        w = np.where(kept, c, 0.0)
+        n = np.bincount(gid, weights=w, minlength=g)
+        mean = np.bincount(gid, weights=w * x, minlength=g) / n
+        dev = x - mean[gid]
+        s = np.sqrt(np.bincount(gid, weights=w * dev * dev, minlength=g) / n)
+        out = kept & active[gid] & (s[gid] > 0) & (np.abs(dev) > sigmas * s[gid])
+        dropped = np.bincount(gid, weights=out, minlength=g) > 0
+        rounds += dropped
+        kept &= ~out
+        active &= dropped
+    w = np.where(kept, c, 0.0)
+    n_kept = np.bincount(gid, weights=w, minlength=g)
+    first = pdf.loc[starts, key].reset_index(drop=True)
+    return first.assign(
+        n_start=np.bincount(gid, weights=c, minlength=g).astype(np.int64),
+        n_kept=n_kept.astype(np.int64),
+        rounds=rounds,
+        trimmed_mean=np.bincount(gid, weights=w * x, minlength=g) / n_kept,
+    ).astype({"city_id": "int64", "item_code": "int32", "nu_ano": "int32", "nu_mes": "int32", "rounds": "int32"})
 
 
 def trimmed_item_price(latest: DataFrame, sigmas: float = TRIM_SIGMAS) -> DataFrame:

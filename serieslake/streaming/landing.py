@@ -38,7 +38,7 @@ def landing_batch(lake: Lake, batch: DataFrame) -> None:
 
 def stream_landing(spark: SparkSession, source: DataFrame, lake: Lake) -> DataFrame:
     lake.create_zones()
-    run_available(source, lambda b, _i: landing_batch(lake, b), f"{lake.root}/_streams/landing", "landing_refresh")
+    run_available(source, lambda b, _i: landing_batch(lake, b), f"{lake.root}/_streams/landing", f"{lake.prefix}landing_refresh")
     return lake.table(*L.REFINED_POWER).select(*L.POWER_COLUMNS)
 
 

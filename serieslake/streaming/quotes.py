@@ -126,7 +126,7 @@ def _stream_dir(lake: Lake, name: str) -> str:
 
 def stream_ingest(spark: SparkSession, source: DataFrame, lake: Lake) -> DataFrame:
     lake.create_zones()
-    run_available(source, lambda b, _i: ingest_batch(lake, b), _stream_dir(lake, "ingest"), "quote_ingest")
+    run_available(source, lambda b, _i: ingest_batch(lake, b), _stream_dir(lake, "ingest"), f"{lake.prefix}quote_ingest")
     return lake.table(*RAW_QUOTES).select(*QUOTE_COLUMNS)
 
 
@@ -138,12 +138,12 @@ def stream_upsert(spark: SparkSession, source: DataFrame, items: DataFrame, lake
         if averages:
             refresh_averages(lake, months)
 
-    run_available(source, on_batch, _stream_dir(lake, "upsert"), "quote_upsert")
+    run_available(source, on_batch, _stream_dir(lake, "upsert"), f"{lake.prefix}quote_upsert")
 
 
 def stream_alerts(spark: SparkSession, source: DataFrame, items: DataFrame, lake: Lake) -> DataFrame:
     lake.create_zones()
-    run_available(source, lambda b, _i: alert_batch(lake, items, b), _stream_dir(lake, "alerts"), "quote_alerts")
+    run_available(source, lambda b, _i: alert_batch(lake, items, b), _stream_dir(lake, "alerts"), f"{lake.prefix}quote_alerts")
     return lake.table(*ALERTS).drop("entry_month")
 
 
