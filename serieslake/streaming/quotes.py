@@ -38,16 +38,29 @@ DAILY = ("refined", "tb_cotacao_diaria")
 
 QUOTE_COLUMNS = [f.name for f in PRICE_QUOTES_SCHEMA.fields]
 LATE_SECONDS = 30 * 86_400
+ALERT_COLUMNS = ["quote_id", "city_id", "item_code", "nu_ano", "nu_mes", "lag_days"]
 
 
-def _append_new(lake: Lake, rows: DataFrame, table: tuple[str, str], key: list[str], part: str) -> None:
-    """Append rows whose key is not yet in the table, looking only at the
-    partitions the rows fall into."""
-    rows = rows.dropDuplicates(key)
+def _append_new(
+    lake: Lake, rows: DataFrame, table: tuple[str, str], key: list[str], part: str, order: str = "entered_at"
+) -> None:
+    """Append rows whose key is not yet in the table.
+
+    Copies of a row share its ``order`` value, so only stored rows in the
+    batch's partitions and within the batch's ``order`` range can match.
+    Appended files are sorted by ``order``, so Parquet min/max statistics
+    let that range filter skip most of a partition.
+    """
+    rows = rows.dropDuplicates(key).checkpoint(eager=True)
     lake.create_empty(rows, *table, partition_by=[part])
+    span = rows.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
+    if span.lo is None:
+        return
     parts = rows.select(part).distinct()
-    seen = lake.table(*table).join(parts, part, "left_semi").select(*key)
-    lake.append(rows.join(seen, key, "left_anti"), *table)
+    stored = lake.table(*table).where(F.col(order).between(span.lo, span.hi))
+    seen = stored.join(parts, part, "left_semi").select(*key)
+    fresh = rows.join(seen, key, "left_anti").repartition(part).sortWithinPartitions(part, order)
+    lake.append(fresh, *table)
 
 
 def _entry_month(df: DataFrame) -> DataFrame:
@@ -97,6 +110,7 @@ def alert_batch(lake: Lake, items: DataFrame, batch: DataFrame) -> None:
     late = typed.where(lag >= F.lit(LATE_SECONDS * 1_000_000)).select(
         "quote_id", "city_id", "item_code", "nu_ano", "nu_mes",
         F.floor(lag / F.lit(86_400_000_000)).cast("bigint").alias("lag_days"),
+        "entered_at",
         utc_month_start("entered_at").alias("entry_month"),
     )
     _append_new(lake, late, ALERTS, ["quote_id"], "entry_month")
@@ -144,7 +158,7 @@ def stream_upsert(spark: SparkSession, source: DataFrame, items: DataFrame, lake
 def stream_alerts(spark: SparkSession, source: DataFrame, items: DataFrame, lake: Lake) -> DataFrame:
     lake.create_zones()
     run_available(source, lambda b, _i: alert_batch(lake, items, b), _stream_dir(lake, "alerts"), f"{lake.prefix}quote_alerts")
-    return lake.table(*ALERTS).drop("entry_month")
+    return lake.table(*ALERTS).select(*ALERT_COLUMNS)
 
 
 def stream_daily_counts(spark: SparkSession, source: DataFrame, lake: Lake) -> DataFrame:

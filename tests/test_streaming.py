@@ -76,7 +76,7 @@ def test_quote_streams_survive_restart(spark, small_dir, tmp_path):
         S.CITY_ITEM_MONTH_PRICE_SQL,
         small_dir,
     )
-    assert_same_rows(lake.table(*SQ.ALERTS).drop("entry_month"), S.LATE_QUOTE_ALERTS_SQL, small_dir)
+    assert_same_rows(lake.table(*SQ.ALERTS).select(*SQ.ALERT_COLUMNS), S.LATE_QUOTE_ALERTS_SQL, small_dir)
 
 
 def test_landing_stream_survives_restart(spark, small_dir, tmp_path):
