@@ -173,6 +173,24 @@ def city_power(filled: DataFrame, wage: DataFrame) -> DataFrame:
     )
 
 
+# Working hours in a month at the wage floor (44 hours a week).
+MONTHLY_WORK_HOURS = 220
+
+
+def basket_work_hours(filled: DataFrame, wage: DataFrame, hours: int = MONTHLY_WORK_HOURS) -> DataFrame:
+    """Hours of work at the wage floor needed to buy each city's monthly basket."""
+    joined = lookup_join(
+        filled.select("city_id", "nu_ano", "nu_mes", "basket_filled"),
+        wage.select("nu_ano", "nu_mes", "vl_salario"),
+        ["nu_ano", "nu_mes"],
+    )
+    needed = safe_ratio(F.col("basket_filled") * F.lit(hours), "vl_salario")
+    return joined.select(
+        "city_id", "nu_ano", "nu_mes", "basket_filled", "vl_salario",
+        round_half_even(needed, 2).alias("work_hours"),
+    )
+
+
 def item_wide_panel(cell_prices: DataFrame, items: DataFrame) -> DataFrame:
     """One row per city and month, one ``item_NN`` column per basket item."""
     codes = sorted(r.item_code for r in collect_bounded(items.select("item_code"), 1000, "basket items"))
@@ -277,6 +295,11 @@ def run_city_power_from_quotes(spark: SparkSession, root: str) -> DataFrame:
     return QuoteInputs(spark, root).power()
 
 
+def run_basket_work_hours(spark: SparkSession, root: str) -> DataFrame:
+    q = QuoteInputs(spark, root)
+    return basket_work_hours(q.basket_fill(), q.wage())
+
+
 def run_city_month_item_wide(spark: SparkSession, root: str) -> DataFrame:
     q = QuoteInputs(spark, root)
     return item_wide_panel(q.cell_prices(), q.items)

@@ -208,3 +208,12 @@ SELECT city_id, (t // 12)::INTEGER AS nu_ano, (t % 12 + 1)::INTEGER AS nu_mes,
        count(*) FILTER (WHERE was AND NOT is_now) AS n_left
 FROM b GROUP BY ALL
 """
+
+
+def basket_work_hours_sql(trusted_wage_sql: str) -> str:
+    """Hours of work at the wage floor (220 a month) for the collected basket."""
+    return f"""
+SELECT f.city_id, f.nu_ano, f.nu_mes, f.basket_filled, w.vl_salario,
+       CASE WHEN w.vl_salario <> 0 THEN printf('%.2f', f.basket_filled * 220 / w.vl_salario)::DOUBLE END AS work_hours
+FROM ({CITY_BASKET_FILL_SQL}) f JOIN ({trusted_wage_sql}) w USING (nu_ano, nu_mes)
+"""

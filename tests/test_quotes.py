@@ -48,3 +48,7 @@ def test_dedup_is_idempotent(spark, sf_dir):
 def test_quarantine_takes_every_invalid_row(spark, sf_dir):
     q = Q.QuoteInputs(spark, sf_dir)
     assert q.clean().count() + Q.invalid_quotes(q.quotes, q.items).count() == q.quotes.count()
+
+
+def test_basket_work_hours_matches_sql(spark, sf_dir):
+    assert_same_rows(Q.run_basket_work_hours(spark, sf_dir), S.basket_work_hours_sql(wage_sql()), sf_dir)
