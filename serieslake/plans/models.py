@@ -33,12 +33,10 @@ def impute_missing_prices(cell_prices: DataFrame, items: DataFrame) -> DataFrame
     """
     fit = fit_two_way(log_prices(cell_prices), "city_id", ITEM_MONTH, "ln_price")
     months = cell_prices.select("city_id", "nu_ano", "nu_mes").distinct()
-    # Every (city, month) with some price, times every basket item: the
-    # items side is the fixed basket list, so this is a lookup expansion.
-    codes = items.select(F.collect_set("item_code").alias("_codes"))
-    wanted = months.join(F.broadcast(codes), how="left").select(
-        "city_id", "nu_ano", "nu_mes", F.explode("_codes").alias("item_code")
-    )
+    # Every (city, month) with some price gets one row per basket item; the
+    # item list arrives as a scalar subquery, so no join is needed.
+    codes = items.select(F.array_sort(F.collect_set("item_code"))).scalar()
+    wanted = months.select("city_id", "nu_ano", "nu_mes", F.explode(codes).alias("item_code"))
     missing = wanted.join(cell_prices.select(*CELL_KEY), CELL_KEY, "left_anti")
     predicted = missing.join(fit.units.select("city_id", "a"), "city_id").join(fit.cells, ITEM_MONTH)
     return predicted.select(*CELL_KEY, F.exp(F.col("a") + F.col("b")).alias("imputed_price"))
