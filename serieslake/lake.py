@@ -17,6 +17,16 @@ from serieslake.session import run_folder
 ZONES = ("raw", "trusted", "refined", "quarantine")
 
 
+def _literal(value) -> str:
+    """A SQL literal for a partition value."""
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, int):
+        return str(value)
+    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{text}'"
+
+
 def quote_ident(name: str) -> str:
     """Backtick-quote an identifier that may hold dots, spaces or accents."""
     return "`" + name.replace("`", "``") + "`"
@@ -95,9 +105,28 @@ class Lake:
         df.select(*[c.name for c in cols]).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy(*keys).parquet(location)
-        self.spark.sql(f"MSCK REPAIR TABLE {self.name(zone, table)} SYNC PARTITIONS")
+        self._register_partitions(zone, table, df, keys)
         self.spark.sql(f"REFRESH TABLE {self.name(zone, table)}")
 
+    def _register_partitions(self, zone: str, table: str, df: DataFrame, keys: Sequence[str]) -> None:
+        """Add the partitions ``df`` wrote to the catalog.
+
+        Only the touched partitions are added (their number is bounded by
+        what one write touched), so the table's other partition folders are
+        never listed. A NULL or empty value, which Spark stores under a
+        default folder name, falls back to a full repair.
+        """
+        touched = df.select(*keys).distinct().collect()
+        if any(v is None or v == "" for row in touched for v in row):
+            self.spark.sql(f"MSCK REPAIR TABLE {self.name(zone, table)} SYNC PARTITIONS")
+            return
+        specs = " ".join(
+            "PARTITION (" + ", ".join(f"{quote_ident(k)} = {_literal(row[k])}" for k in keys) + ")"
+            for row in touched
+        )
+        if specs:
+            self.spark.sql(f"ALTER TABLE {self.name(zone, table)} ADD IF NOT EXISTS {specs}")
+
     def append(self, df: DataFrame, zone: str, table: str) -> None:
         """Append rows to an existing table, matching its column order."""
         cols = [c.name for c in self.spark.catalog.listColumns(f"{self.database(zone)}.{table}")]
