@@ -30,6 +30,7 @@ from serieslake.operators.gaps import fill_neighbour_mean
 from serieslake.operators.latest import latest_per_key
 from serieslake.operators.periods import drop_null_keys, period_cutoff
 from serieslake.plans import landing_jobs as L
+from serieslake.sources.landing import BASKET_PREFIX, WAGE_PREFIX
 
 PROCESSED = ("raw", "tb_arquivo_processado")
 WAGE_CELLS = ("trusted", "tb_salario_celula")
@@ -89,21 +90,23 @@ def refresh_increment(lake: Lake, lines: DataFrame) -> int:
     _ensure_tables(lake, spark)
     fresh = new_files(lake, lines).checkpoint(eager=True)
     files = fresh.select("file_path", "landed_at").distinct()
-    n_files = files.count()
-    if n_files == 0:
+    paths = [r.file_path for r in files.select("file_path").collect()]  # this run's new files
+    if not paths:
         return 0
+    has_wage = any(p.startswith(WAGE_PREFIX) for p in paths)
+    has_basket = any(p.startswith(BASKET_PREFIX) for p in paths)
 
     # Wage: merge cells by year; rewrite the trusted years that changed.
     wage = wage_cells(fresh)
     touched_months = wage.select("nu_ano", "nu_mes").distinct()
-    if wage.limit(1).count():
+    if has_wage and wage.limit(1).count():
         merged_wage = _merge_cells(lake, wage, WAGE_CELLS, ["nu_ano", "nu_mes"], ["nu_ano"])
         lake.overwrite_partitions(merged_wage.select(*L.WAGE_COLUMNS), *L.TRUSTED_WAGE)
 
     # Basket: merge cells by series; refill the series of every touched city.
     basket = basket_cells(fresh)
     touched_series = basket.select("cd_serie").distinct()
-    if basket.limit(1).count():
+    if has_basket and basket.limit(1).count():
         _merge_cells(lake, basket, BASKET_CELLS, ["cd_serie", "nu_ano", "nu_mes"], ["cd_serie"])
         cells = lake.table(*BASKET_CELLS)
         cities = (
@@ -129,7 +132,7 @@ def refresh_increment(lake: Lake, lines: DataFrame) -> int:
 
     # Commit: the files count as processed only once every table is written.
     lake.append(files, *PROCESSED)
-    return n_files
+    return len(paths)
 
 
 def arrival_cutoffs(lines: DataFrame, max_runs: int) -> list:
