@@ -85,6 +85,23 @@ def basket_item_shares(cell_prices: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def basket_share_shift(shares: DataFrame, k: int = 3) -> DataFrame:
+    """Per city and year, the k items whose mean basket share moved most
+    against the previous year (ties by smaller item code).
+
+    Shares are first averaged per (city, item, year); the previous year is
+    found by calendar year, so a missing year leaves the change NULL and
+    the item out of the ranking.
+    """
+    yearly = shares.groupBy("city_id", "item_code", "nu_ano").agg(F.avg("share").alias("share"))
+    prev = F.first("share").over(Window.partitionBy("city_id", "item_code").orderBy("nu_ano").rangeBetween(-1, -1))
+    moved = yearly.withColumn("share_prev", prev).withColumn("change", F.col("share") - F.col("share_prev"))
+    moved = moved.where(F.col("change").isNotNull())
+    order = Window.partitionBy("city_id", "nu_ano").orderBy(F.desc(F.abs("change")), F.asc("item_code"))
+    ranked = moved.withColumn("pos", F.row_number().over(order)).where(F.col("pos") <= k)
+    return ranked.select("city_id", "nu_ano", "pos", "item_code", "share_prev", "share", "change")
+
+
 # ------------------------------------------------------------ entry points
 
 
@@ -109,3 +126,8 @@ def run_item_seasonality(spark: SparkSession, root: str) -> DataFrame:
 def run_basket_item_shares(spark: SparkSession, root: str) -> DataFrame:
     q = QuoteInputs(spark, root)
     return basket_item_shares(q.cell_prices(), q.items)
+
+
+def run_basket_share_shift(spark: SparkSession, root: str) -> DataFrame:
+    q = QuoteInputs(spark, root)
+    return basket_share_shift(basket_item_shares(q.cell_prices(), q.items))

@@ -217,3 +217,12 @@ SELECT f.city_id, f.nu_ano, f.nu_mes, f.basket_filled, w.vl_salario,
        CASE WHEN w.vl_salario <> 0 THEN printf('%.2f', f.basket_filled * 220 / w.vl_salario)::DOUBLE END AS work_hours
 FROM ({CITY_BASKET_FILL_SQL}) f JOIN ({trusted_wage_sql}) w USING (nu_ano, nu_mes)
 """
+
+BASKET_SHARE_SHIFT_SQL = f"""
+WITH y AS (SELECT city_id, item_code, nu_ano, avg(share) AS share FROM ({BASKET_ITEM_SHARES_SQL}) s GROUP BY ALL),
+m AS (SELECT a.city_id, a.item_code, a.nu_ano, b.share AS share_prev, a.share, a.share - b.share AS change
+      FROM y a JOIN y b ON b.city_id = a.city_id AND b.item_code = a.item_code AND b.nu_ano = a.nu_ano - 1)
+SELECT city_id, nu_ano, pos::INTEGER AS pos, item_code, share_prev, share, change FROM (
+  SELECT *, row_number() OVER (PARTITION BY city_id, nu_ano ORDER BY abs(change) DESC, item_code) AS pos FROM m
+) r WHERE pos <= 3
+"""

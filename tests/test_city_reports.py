@@ -21,6 +21,7 @@ def wage_sql() -> str:
         (C.run_state_month_basket, S.STATE_MONTH_BASKET_SQL),
         (C.run_item_seasonality, S.ITEM_SEASONALITY_SQL),
         (C.run_basket_item_shares, S.BASKET_ITEM_SHARES_SQL),
+        (C.run_basket_share_shift, S.BASKET_SHARE_SHIFT_SQL),
         (C.run_top_cities_power_month, S.top_cities_power_month_sql(wage_sql())),
         (C.run_power_rank_within_state, S.power_rank_within_state_sql(wage_sql())),
     ],
