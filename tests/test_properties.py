@@ -45,3 +45,13 @@ def test_unpivot_gives_rows_times_columns(spark, n_rows, n_cols):
     cols = [f"UF_cidade {i}.x" for i in range(n_cols)]
     df = spark.createDataFrame([(r, *[None] * n_cols) for r in range(n_rows)], ", ".join(["id int"] + [f"`{c}` string" for c in cols]))
     assert unpivot_panel(df, ["id"], cols).count() == n_rows * n_cols
+
+
+@SETTINGS
+@given(st.lists(st.integers(min_value=-1000, max_value=1000), min_size=0, max_size=40, unique=True), st.integers(1, 8))
+def test_global_positions_follow_the_order(spark, keys, parts):
+    from serieslake.operators.ordering import with_global_position
+
+    df = spark.createDataFrame([(k,) for k in keys], "k int")
+    rows = with_global_position(df, ["k"], partitions=parts).collect()
+    assert sorted((r.pos, r.k) for r in rows) == list(enumerate(sorted(keys), start=1))
