@@ -14,15 +14,15 @@ from serieslake.llm.line_dedup import remove_shared_lines
 from serieslake.llm.packing import pack_documents
 from serieslake.llm.queries import tokenizer_file
 from serieslake.llm.simhash import near_duplicates
-from serieslake.llm.toxicity import score_toxicity
+from serieslake.llm.toxicity import learn_insults, toxicity_score
 from serieslake.session import run_folder
 from serieslake.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that do not count as toxic."""
-    scored = score_toxicity(docs, read_table(spark, root, "labels"))
-    return scored.where("toxicity < 0.5").select(docs.columns)
+    insults = learn_insults(docs, read_table(spark, root, "labels"))
+    return docs.where(toxicity_score(F.col("text"), insults) < 0.5)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

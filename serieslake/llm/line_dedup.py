@@ -47,9 +47,8 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = 10, id_col: str = "doc
     the splitting of skewed joins.
     """
     checkpoint_root(docs.sparkSession)
-    id_, text = F.col(id_col), F.col(text_col)
     lines = (
-        docs.select(id_.alias("id"), F.coalesce(F.col(site_col).cast("string"), F.lit("")).alias("site"), F.posexplode(F.split(text, "\n")).alias("pos", "line"))
+        docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(site_col).cast("string"), F.lit("")).alias("site"), F.posexplode(F.split(F.col(text_col), "\n")).alias("pos", "line"))
         .withColumn("line", F.trim("line"))
         .where("line <> ''")
         .select("id", "site", "pos", F.struct(F.xxhash64("line"), F.xxhash64(F.lit(1), "line")).alias("key"))
@@ -57,9 +56,11 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = 10, id_col: str = "doc
     )
     shared = shared_lines(lines, min_sites)
     places = lines.join(shared, "key").where(F.struct("id", "pos") != F.col("first")).groupBy("id").agg(F.sort_array(F.collect_list("pos")).alias("drop"))
-    cut = F.when(F.col("cut.drop").isNull(), text).otherwise(_without(text, F.col("cut.drop")))
-    joined = docs.join(places.select(F.struct("id", "drop").alias("cut")), id_ == F.col("cut.id"), "left")
-    return joined.select(*(cut.alias(name) if name == text_col else F.col(f"`{name}`") for name in docs.columns))
+    whole = docs.select(F.struct("*").alias("doc"))
+    text, drop = F.col("doc")[text_col], F.col("drop")
+    cut = F.when(drop.isNull(), text).otherwise(_without(text, drop))
+    joined = whole.join(places, F.col("doc")[id_col] == F.col("id"), "left")
+    return joined.select(*((cut if name == text_col else F.col("doc")[name]).alias(name) for name in docs.columns))
 
 
 def _without(text: Column, drop: Column) -> Column:

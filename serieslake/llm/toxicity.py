@@ -119,7 +119,8 @@ def _count_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = {bare(word) for word in text.as_py().lower().split()}
             (bad if toxic.as_py() else good).update({"", *_units(words)})
         units = list(bad | good)
-        yield pa.RecordBatch.from_pydict({"unit": units, "bad": [bad[unit] for unit in units], "good": [good[unit] for unit in units]})
+        schema = pa.schema({"unit": pa.string(), "bad": pa.int64(), "good": pa.int64()})
+        yield pa.RecordBatch.from_pydict({"unit": units, "bad": [bad[unit] for unit in units], "good": [good[unit] for unit in units]}, schema)
 
 
 def _places(candidates: set[str]):
