@@ -9,7 +9,8 @@ is bounded: a full memo is emptied and filled again.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, filterfalse
+from itertools import chain, compress, count, islice, repeat
+from operator import is_
 from typing import Any
 
 import regex
@@ -54,18 +55,25 @@ class ChunkMemo:
         self.known: dict[str, Any] = {}
 
     def __call__(self, texts: Iterable[str | None]) -> Iterator[Iterator[Any]]:
-        """For each text (null: empty) the values of its pieces, in order."""
+        """For each text (null: empty) the values of its pieces, in order.
+
+        The values of a text must be used up before those of the next.
+        """
         for block in _blocks(texts):
-            keys = [self.cut(text) for text in block]
-            new = set(filterfalse(self.known.__contains__, chain.from_iterable(keys)))
-            if new and len(self.known) + len(new) > self.size:
-                self.known.clear()
-                new = set(chain.from_iterable(keys))
-            if new:
-                order = list(new)
-                self.known.update(zip(order, self.compute(order), strict=True))
-            for own in keys:
-                yield map(self.known.__getitem__, own)
+            cut = [self.cut(text) for text in block]
+            keys = list(chain.from_iterable(cut))
+            values = list(map(self.known.get, keys))
+            gaps = list(compress(count(), map(is_, values, repeat(None))))
+            if gaps:
+                new = list({keys[i] for i in gaps})
+                if len(self.known) + len(new) > self.size:
+                    self.known.clear()
+                self.known.update(zip(new, self.compute(new), strict=True))
+                for i in gaps:
+                    values[i] = self.known[keys[i]]
+            found = iter(values)
+            for own in cut:
+                yield islice(found, len(own))
 
 
 def _blocks(texts: Iterable[str | None]) -> Iterator[list[str]]:

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from serieslake.llm.chunks import ChunkMemo
 
@@ -26,25 +26,30 @@ def word_tokenizer(path: str) -> ChunkMemo:
     ends_word = np.zeros(tokenizer.get_vocab_size(with_added_tokens=True), bool)
     ends_word[[number for token, number in tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
 
+    # A mark after letters is a word of its own for the tokenizer.
+    marks = {mark: _ids(tokenizer.encode(mark, add_special_tokens=False)).tobytes() for mark in ".,;:!?"}
+
     def encode(words: list[str]) -> Iterator[bytes]:
         for at in range(0, len(words), JOINED):
             some = words[at : at + JOINED]
-            # A word of letters is one token sequence; such words are encoded as one text.
-            letters = [word for word in some if word.isalpha()]
-            [encoded] = tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)
-            ids = np.array(encoded.ids, "<u4")
-            cuts = np.flatnonzero(ends_word[ids]) + 1 if letters else []
-            if len(cuts) != len(letters):
-                letters, cuts = [], []
-            found = dict(zip(letters, _slices(ids, cuts), strict=True))
+            stems = [word[:-1] if word[-1:] in marks else word for word in some]
+            # Words of letters have one word end each, so they can be encoded as one text.
+            letters = list(dict.fromkeys(filter(str.isalpha, stems)))
+            ids = _ids(*tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False))
+            cuts = np.flatnonzero(ends_word[ids]) + 1
+            known = dict(zip(letters, _slices(ids, cuts), strict=True)) if len(cuts) == len(letters) else {}
+            found = {word: known[stem] + marks.get(word[len(stem) :], b"") for word, stem in zip(some, stems, strict=True) if stem in known}
             others = [word for word in some if word not in found]
             encoded = tokenizer.encode(others, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoded.ids, "<u4")
-            found.update(zip(others, _slices(ids, np.searchsorted(encoded.word_ids, np.arange(len(others)), "right")), strict=True))
+            found.update(zip(others, _slices(_ids(encoded), np.searchsorted(encoded.word_ids, np.arange(len(others)), "right")), strict=True))
             yield from map(found.__getitem__, some)
 
-    return ChunkMemo(lambda text: text.replace("\n", " ").split(" "), encode, size=800_000)
+    return ChunkMemo(lambda text: text.replace("\n", " ").split(" "), encode, size=1_200_000)
+
+
+def _ids(encoded: Encoding) -> np.ndarray:
+    return np.array(encoded.ids, "<u4")
 
 
 def _slices(ids: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
-    return (ids[a:b].tobytes() for a, b in zip([0, *ends[:-1]], ends, strict=True))
+    return (ids[a:b].tobytes() for a, b in zip([0, *ends], ends, strict=False))
