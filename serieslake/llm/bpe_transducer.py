@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import islice
@@ -71,15 +72,15 @@ class Transducer:
         """Token ids of one piece of the split pattern."""
         if len(self.states) > MAX_STATES:
             self._forget()
-        state, ends, written, check = 0, [], [], LOOKAHEAD
-        for byte in piece:
-            state, token = self.moves.get(state << 8 | byte) or self._move(state, byte)
-            ends.append(token)
-            if len(ends) == check:
+        state, ends, written, moves = 0, [], [], self.moves
+        for start in range(0, len(piece), LOOKAHEAD):
+            if start:
                 sure = self._agreed(state, ends)
                 written += self._walk(ends, sure)
                 del ends[:sure]
-                check = len(ends) + LOOKAHEAD
+            for byte in piece[start : start + LOOKAHEAD]:
+                state, token = moves.get(state << 8 | byte) or self._move(state, byte)
+                ends.append(token)
         return written + self._walk(ends, len(ends))
 
     def _walk(self, ends: list[int], at: int) -> list[int]:
@@ -161,15 +162,16 @@ class Transducer:
 
 @lru_cache(maxsize=2)
 def piece_encoder(path: str) -> ChunkMemo:
-    """Token ids (bytes of little-endian int32) of the pieces of a text."""
+    """Token ids (bytes of 32-bit integers) of the pieces of a text."""
     transducer, split = Transducer(read_ranks(path)), regex.compile(BYTE_LEVEL_PATTERN)
 
     def encode(keys: list[str]) -> Iterator[bytes]:
         for key in keys:
-            ids = [token for word in split.findall(piece_of(key)) for token in transducer.encode(word.encode())]
-            yield np.array(ids, "<i4").tobytes()
+            piece = piece_of(key)
+            words = [piece] if key.isalpha() else split.findall(piece)  # letters are one word
+            yield b"".join(array("i", transducer.encode(word.encode())).tobytes() for word in words)
 
-    return ChunkMemo(cut_words, encode)
+    return ChunkMemo(cut_words, encode, size=800_000)
 
 
 @lru_cache(maxsize=2)
@@ -207,6 +209,7 @@ def decode_ids(ids: Column, ranks_path: str) -> Column:
     @arrow_udf("string")
     def of_ids(rows: pa.Array) -> pa.Array:
         tokens = vocabulary(ranks_path)
-        return pa.array(["".join(decode_stream(row.as_py() or (), tokens)) for row in rows], pa.string())
+        ids = (row.values.to_numpy().tolist() if row.is_valid else () for row in rows)
+        return pa.array(["".join(decode_stream(own, tokens)) for own in ids], pa.string())
 
     return of_ids(ids)

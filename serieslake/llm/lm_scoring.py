@@ -94,11 +94,11 @@ def score_documents(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_i
     size = len(words) + 1
     marks = target_ids.select(F.col(id_col).alias("target_id")).distinct()
     marked = docs.select(id_col, text_col).join(marks, F.col(id_col) == F.col("target_id"), "left").withColumn("is_target", F.col("target_id").isNotNull())
-    counts = count_pairs(marked, words, "is_target", text_col).toPandas()
-    pairs = counts["pair"].to_numpy(np.int64)
-    gain = pair_losses(pairs, counts["n_all"].to_numpy(np.float32), size)
-    if counts["n_target"].any():
-        gain -= pair_losses(pairs, counts["n_target"].to_numpy(np.float32), size)
+    counts = count_pairs(marked, words, "is_target", text_col).toArrow()
+    pairs = counts["pair"].to_numpy()
+    gain = pair_losses(pairs, counts["n_all"].to_numpy(), size)
+    if counts["n_target"].to_numpy().any():
+        gain -= pair_losses(pairs, counts["n_target"].to_numpy(), size)
     else:
         gain[:] = 0
     shared = docs.sparkSession.sparkContext.broadcast((words, gain))
