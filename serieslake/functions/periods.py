@@ -38,8 +38,8 @@ def parse_period(c: Column | str, month: str = "nu_mes", year: str = "nu_ano") -
 
 
 def month_index(year: Column | str, month: Column | str) -> Column:
-    """Months since year 0: consecutive calendar months differ by one."""
-    return _col(year).cast("int") * 12 + _col(month).cast("int") - 1
+    """Months since year 0: consecutive calendar months differ by one. NULL for an invalid month."""
+    return F.when(_col(month).between(1, 12), _col(year).cast("bigint") * 12 + _col(month).cast("int") - 1)
 
 
 def month_end(year: Column | str, month: Column | str) -> Column:

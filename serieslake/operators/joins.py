@@ -1,24 +1,10 @@
-"""Joins against lookup tables that stay correct when a key is hot.
-
-A lookup side is broadcast only after its row count is checked against a
-bound; beyond the bound the join falls back to a shuffle join whose hot keys
-are salted, so no single task receives a third of the big side.
-"""
+"""Joins against lookup tables."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Rows a lookup side may have and still be broadcast to every executor.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def row_count_at_most(df: DataFrame, bound: int) -> bool:
-    """True when ``df`` has at most ``bound`` rows; reads at most bound+1 rows."""
-    return df.limit(bound + 1).count() <= bound
 
 
 def collect_bounded(df: DataFrame, bound: int, what: str) -> list:
@@ -30,41 +16,10 @@ def collect_bounded(df: DataFrame, bound: int, what: str) -> list:
     return rows
 
 
-def salted_join(
-    big: DataFrame,
-    small: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    buckets: int = 32,
-) -> DataFrame:
-    """Equi-join where each ``small`` row is copied into ``buckets`` salts.
-
-    Rows of ``big`` take a salt from a hash of all their columns, so one
-    hot key spreads over ``buckets`` tasks. ``how`` is inner or left (the
-    big side keeps its rows).
-    """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(buckets)).cast("int")
-    salted_big = big.withColumn("_salt", salt)
-    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    return salted_big.join(salted_small, [*keys, "_salt"], how).drop("_salt")
-
-
-def lookup_join(
-    big: DataFrame,
-    small: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
-    buckets: int = 32,
-) -> DataFrame:
+def lookup_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a large fact side to a lookup side keyed by ``keys``.
 
-    Broadcast when the lookup side is proven small, else a salted shuffle join.
+    Adaptive execution broadcasts the lookup side if its measured bytes allow,
+    and else splits the partitions of hot keys.
     """
-    if how in ("left_semi", "left_anti"):
-        if row_count_at_most(small, max_broadcast_rows):
-            return big.join(F.broadcast(small), list(keys), how)
-        return big.join(small, list(keys), how)
-    if row_count_at_most(small, max_broadcast_rows):
-        return big.join(F.broadcast(small), list(keys), how)
-    return salted_join(big, small, keys, how, buckets)
+    return big.join(small, list(keys), how)

@@ -36,7 +36,7 @@ def series_header_parse(lines: DataFrame) -> DataFrame:
     segs = F.split("series_header", L.HEADER_SEP, -1)
     n = F.size(segs)
     ok = (n >= 3) & F.get(segs, 0).rlike("^[0-9]+$")
-    inner = F.array_join(F.slice(segs, 2, n - 2), L.HEADER_SEP)
+    inner = F.array_join(F.slice(segs, 2, F.greatest(n - 2, F.lit(0))), L.HEADER_SEP)
     return heads.select(
         "series_header",
         F.when(ok, F.get(segs, 0).try_cast("bigint")).alias("code"),

@@ -42,31 +42,34 @@ def impute_missing_prices(cell_prices: DataFrame, items: DataFrame) -> DataFrame
     return predicted.select(*CELL_KEY, F.exp(F.col("a") + F.col("b")).alias("imputed_price"))
 
 
-def forecast_series(basket: DataFrame, horizon: int = 12, history: int = 36) -> DataFrame:
-    """Twelve months ahead per series: log-linear trend plus calendar-month effect.
+def forecast_series(basket: DataFrame, horizon: int = 12, half_life: float = 12.0) -> DataFrame:
+    """Twelve months ahead per series: log-linear trend, level and calendar-month effect.
 
-    Fitted per series on its last ``history`` months with built-in
-    regression aggregates; seasonal effects are the mean residual per
-    calendar month. Series are independent, so this is grouped aggregation.
+    Trend and seasonal effects (the mean residual per calendar month) come
+    from the whole history. The level is the mean remaining residual, in which
+    a month counts half as much as one ``half_life`` months later. A series of
+    one month keeps its value. Series are independent: all grouped aggregation.
     """
     t = month_index("nu_ano", "nu_mes")
     known = basket.where(F.col("vl_cesta") > 0).select("cd_serie", t.alias("t"), "nu_mes", F.log("vl_cesta").alias("y"))
-    last = known.groupBy("cd_serie").agg(F.max("t").alias("t_last"))
-    recent = known.join(last, "cd_serie").where(F.col("t") > F.col("t_last") - history)
-    trend = recent.groupBy("cd_serie").agg(
-        F.regr_slope("y", "t").alias("beta"), F.regr_intercept("y", "t").alias("alpha"), F.max("t").alias("t_last")
-    )
-    resid = recent.join(trend.drop("t_last"), "cd_serie").withColumn(
-        "r", F.col("y") - (F.col("alpha") + F.col("beta") * F.col("t"))
+    trend = known.groupBy("cd_serie").agg(
+        F.coalesce(F.regr_slope("y", "t"), F.lit(0.0)).alias("beta"), F.avg("y").alias("_y"), F.avg("t").alias("_t"), F.max("t").alias("t_last")
     )
+    trend = trend.select("cd_serie", "beta", (F.col("_y") - F.col("beta") * F.col("_t")).alias("alpha"), "t_last")
+    resid = known.join(trend, "cd_serie").withColumn("r", F.col("y") - (F.col("alpha") + F.col("beta") * F.col("t")))
     season = resid.groupBy("cd_serie", "nu_mes").agg(F.avg("r").alias("s"))
+    weight = F.pow(F.lit(0.5), (F.col("t_last") - F.col("t")) / half_life)
+    level = resid.join(season, ["cd_serie", "nu_mes"]).groupBy("cd_serie").agg(
+        (F.sum(weight * (F.col("r") - F.col("s"))) / F.sum(weight)).alias("_level")
+    )
+    trend = trend.join(level, "cd_serie").withColumn("alpha", F.col("alpha") + F.col("_level")).drop("_level")
     ahead = trend.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
     ahead = ahead.withColumn("t", F.col("t_last") + F.col("horizon")).withColumns(
         {"nu_ano": F.floor(F.col("t") / 12).cast("int"), "nu_mes": (F.col("t") % 12 + 1).cast("int")}
     )
     out = ahead.join(season, ["cd_serie", "nu_mes"], "left").withColumn(
         "vl_forecast",
-        F.exp(F.col("alpha") + F.coalesce(F.col("beta"), F.lit(0.0)) * F.col("t") + F.coalesce(F.col("s"), F.lit(0.0))),
+        F.exp(F.col("alpha") + F.col("beta") * F.col("t") + F.coalesce(F.col("s"), F.lit(0.0))),
     )
     return out.select("cd_serie", "nu_ano", "nu_mes", F.col("horizon").cast("int"), "vl_forecast")
 

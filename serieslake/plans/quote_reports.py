@@ -393,6 +393,7 @@ def outlet_churn_report(clean: DataFrame) -> DataFrame:
     """
     seen = clean.select("city_id", "outlet_id", month_index("nu_ano", "nu_mes").alias("t")).distinct()
     before = seen.select("city_id", "outlet_id", (F.col("t") + 1).alias("t"), F.lit(True).alias("_was"))
+    before = before.where(F.col("t") <= seen.select(F.max("t")).scalar())
     now = seen.withColumn("_is", F.lit(True))
     both = now.join(before, ["city_id", "outlet_id", "t"], "full")
     active = both.groupBy("city_id", "t").agg(
@@ -400,8 +401,8 @@ def outlet_churn_report(clean: DataFrame) -> DataFrame:
         F.count(F.when(F.col("_is").isNotNull() & F.col("_was").isNull(), True)).alias("n_joined"),
         F.count(F.when(F.col("_is").isNull() & F.col("_was").isNotNull(), True)).alias("n_left"),
     )
-    # Months after a city's last month exist only as "left" rows; keep months
-    # in which the city quoted something or lost a shop it had.
+    # Months after a city's last month exist only as "left" rows, up to the
+    # last month that was collected anywhere.
     return active.select(
         "city_id",
         F.floor(F.col("t") / 12).cast("int").alias("nu_ano"),

@@ -17,7 +17,7 @@ from serieslake.functions.numbers import parse_locale_number, round_half_even, s
 from serieslake.functions.periods import month_end, period_month, period_year
 from serieslake.lake import Lake
 from serieslake.operators.gaps import fill_neighbour_mean
-from serieslake.operators.joins import collect_bounded, lookup_join
+from serieslake.operators.joins import lookup_join
 from serieslake.operators.latest import latest_per_key
 from serieslake.operators.reshape import pivot_values
 from serieslake.plans import landing_jobs
@@ -191,16 +191,19 @@ def basket_work_hours(filled: DataFrame, wage: DataFrame, hours: int = MONTHLY_W
     )
 
 
-def item_wide_panel(cell_prices: DataFrame, items: DataFrame) -> DataFrame:
+# Item codes of the monthly food basket.
+BASKET_CODES = list(range(1, 14))
+
+
+def item_wide_panel(cell_prices: DataFrame) -> DataFrame:
     """One row per city and month, one ``item_NN`` column per basket item."""
-    codes = sorted(r.item_code for r in collect_bounded(items.select("item_code"), 1000, "basket items"))
     return pivot_values(
         cell_prices,
         ["city_id", "nu_ano", "nu_mes"],
         "item_code",
-        codes,
+        BASKET_CODES,
         "avg_price",
-        names=[f"item_{c:02d}" for c in codes],
+        names=[f"item_{c:02d}" for c in BASKET_CODES],
     )
 
 
@@ -302,4 +305,4 @@ def run_basket_work_hours(spark: SparkSession, root: str) -> DataFrame:
 
 def run_city_month_item_wide(spark: SparkSession, root: str) -> DataFrame:
     q = QuoteInputs(spark, root)
-    return item_wide_panel(q.cell_prices(), q.items)
+    return item_wide_panel(q.cell_prices())

@@ -206,7 +206,7 @@ SELECT city_id, (t // 12)::INTEGER AS nu_ano, (t % 12 + 1)::INTEGER AS nu_mes,
        count(*) FILTER (WHERE is_now) AS n_outlets,
        count(*) FILTER (WHERE is_now AND NOT was) AS n_joined,
        count(*) FILTER (WHERE was AND NOT is_now) AS n_left
-FROM b GROUP BY ALL
+FROM b WHERE t <= (SELECT max(t) FROM s) GROUP BY ALL
 """
 
 

@@ -21,7 +21,7 @@ BASE_PERIOD = (2010, 1)
 
 
 def _by_month(partition: str = "cd_serie") -> Window:
-    return Window.partitionBy(partition).orderBy(month_index("nu_ano", "nu_mes"))
+    return Window.partitionBy(partition).orderBy("nu_ano", "nu_mes")
 
 
 def forward_filled(panel: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ BASKET_PREFIX = "landing/cesta-essencial/"
 
 def clean_text(line: Column, line_no: Column) -> Column:
     """Line text without a trailing CR, and without a byte-order mark on line 1."""
-    no_cr = F.regexp_replace(line, "\r$", "")
+    no_cr = F.regexp_replace(line, r"\r\z", "")
     return F.when(line_no == 1, F.regexp_replace(no_cr, "^\ufeff", "")).otherwise(no_cr)
 
 

@@ -18,6 +18,12 @@ def file_stream(
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, root: str, name: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+    """The files of ``<root>/<name>.parquet`` as a stream, be it one file or a folder of part files."""
+    # As a pattern, the path names the table's files in both cases.
+    return file_stream(spark, f"{root.rstrip('/')}/{name}.parque[t]", schema, max_files=max_files)
+
+
 def run_available(
     stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str, name: str
 ) -> None:

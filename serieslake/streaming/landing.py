@@ -16,7 +16,7 @@ from serieslake.plans import landing_jobs as L
 from serieslake.plans.incremental import refresh_increment
 from serieslake.plans.landing_checks import bad_lines, landing_file_check
 from serieslake.sources.tables import LANDING_LINES_SCHEMA
-from serieslake.streaming.common import file_stream, run_available
+from serieslake.streaming.common import run_available, table_stream
 
 FILE_CHECKS = ("raw", "tb_arquivo_verificacao")
 BAD_LINES = ("quarantine", "tb_linha_invalida")
@@ -43,5 +43,5 @@ def stream_landing(spark: SparkSession, source: DataFrame, lake: Lake) -> DataFr
 
 
 def run_landing_stream_refresh(spark: SparkSession, root: str) -> DataFrame:
-    source = file_stream(spark, root, LANDING_LINES_SCHEMA, "landing_lines.parquet")
+    source = table_stream(spark, root, "landing_lines", LANDING_LINES_SCHEMA)
     return stream_landing(spark, source, Lake.fresh(spark, "stream"))

@@ -27,7 +27,7 @@ from serieslake.plans.quotes import (
     typed_quotes,
 )
 from serieslake.sources.tables import PRICE_QUOTES_SCHEMA, read_table
-from serieslake.streaming.common import file_stream, run_available
+from serieslake.streaming.common import run_available, table_stream
 
 RAW_QUOTES = ("raw", "tb_cotacao_stream")
 QUARANTINE = ("quarantine", "tb_cotacao_invalida_stream")
@@ -131,7 +131,7 @@ def daily_counts(stream: DataFrame, lateness: str = "1 day") -> DataFrame:
 
 
 def _quotes(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    return file_stream(spark, root, PRICE_QUOTES_SCHEMA, "price_quotes.parquet", max_files)
+    return table_stream(spark, root, "price_quotes", PRICE_QUOTES_SCHEMA, max_files)
 
 
 def _stream_dir(lake: Lake, name: str) -> str:

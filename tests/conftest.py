@@ -36,7 +36,6 @@ def spark():
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         # Tests run on one machine; only here may the checkpoint folder be local.
         folder = tempfile.mkdtemp(prefix="serieslake-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     yield session
 
