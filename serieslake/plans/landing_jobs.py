@@ -165,8 +165,7 @@ def trusted_basket(raw: DataFrame) -> DataFrame:
 def purchasing_power(wage: DataFrame, basket: DataFrame) -> DataFrame:
     """Baskets one month's wage buys, per basket row whose month has a wage.
 
-    The wage side has one row per month, so it is a lookup table; it is
-    broadcast once its size is checked.
+    The wage side has one row per month, so it is a lookup table.
     """
     joined = lookup_join(
         basket.select("nu_ano", "nu_mes", "cd_serie", "nm_cidade", "vl_cesta"),

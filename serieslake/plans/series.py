@@ -21,7 +21,7 @@ BASE_PERIOD = (2010, 1)
 
 
 def _by_month(partition: str = "cd_serie") -> Window:
-    return Window.partitionBy(partition).orderBy("nu_ano", "nu_mes")
+    return Window.partitionBy(partition).orderBy(month_index("nu_ano", "nu_mes"))
 
 
 def forward_filled(panel: DataFrame) -> DataFrame:
@@ -38,7 +38,8 @@ def backward_filled(panel: DataFrame) -> DataFrame:
 
 def year_over_year(basket: DataFrame) -> DataFrame:
     """Change against the same calendar month of the previous year, in percent."""
-    prev = F.first("vl_cesta").over(_by_month().rangeBetween(-12, -12))
+    year_apart = F.col("nu_ano").cast("bigint") * 1000 + F.col("nu_mes")
+    prev = F.first("vl_cesta").over(Window.partitionBy("cd_serie").orderBy(year_apart).rangeBetween(-1000, -1000))
     out = basket.withColumn("vl_prev", prev)
     pct = (F.try_divide("vl_cesta", "vl_prev") - 1) * 100
     return out.select("cd_serie", "nu_ano", "nu_mes", "vl_cesta", "vl_prev", pct.alias("yoy_pct"))
