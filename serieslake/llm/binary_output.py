@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from serieslake.llm.bpe_transducer import piece_encoder
+from serieslake.llm.token_bytes import byte_tokenizer
 
 BLOCK_TOKENS = 4_000_000
 SCHEMA = (
@@ -108,7 +108,7 @@ ARROW_SCHEMA = pa.schema(
 
 def _blocks(batches: Iterable[pa.RecordBatch], ranks_path: str, end_id: int, window: int) -> Iterator[list[tuple[int, int, bytes]]]:
     """Pieces (document, start, ids) of at most a window each, some million tokens at a time."""
-    encode, end = piece_encoder(ranks_path), end_id.to_bytes(4, "little")
+    encode, end = byte_tokenizer(ranks_path), end_id.to_bytes(4, "little")
     pieces, size = [], 0
     for batch in batches:
         doc_ids, texts = batch.columns

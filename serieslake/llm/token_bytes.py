@@ -1,14 +1,17 @@
-"""Token ids of a text as bytes, by the tokenizers library."""
+"""Token ids of a text as bytes, by the tokenizer libraries."""
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import tiktoken
 from tokenizers import Encoding, Tokenizer
 
-from serieslake.llm.chunks import ChunkMemo
+from serieslake.llm.bpe_transducer import read_ranks
+from serieslake.llm.chunks import BYTE_LEVEL_PATTERN, ChunkMemo, cut_words, piece_of
 
 JOINED = 500
 WORD_END = "</w>"
@@ -47,6 +50,20 @@ def word_tokenizer(path: str) -> ChunkMemo:
     return ChunkMemo(lambda text: text.replace("\n", " ").split(" "), encode, size=1_200_000)
 
 
+@lru_cache(maxsize=2)
+def byte_tokenizer(ranks_path: str) -> ChunkMemo:
+    """Token ids (bytes of little-endian uint32) of the pieces of a text, by a ``.tiktoken`` file.
+
+    Special strings in a text are ordinary text.
+    """
+    library = tiktoken.Encoding("ranks", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=read_ranks(ranks_path), special_tokens={})
+
+    def encode(keys: list[str]) -> Iterator[bytes]:
+        return (array("I", library.encode_ordinary(piece_of(key))).tobytes() for key in keys)
+
+    return ChunkMemo(cut_words, encode, size=1_000_000)
+
+
 def _ids(encoded: Encoding) -> np.ndarray:
     return np.array(encoded.ids, "<u4")
 
