@@ -169,7 +169,7 @@ def purchasing_power(wage: DataFrame, basket: DataFrame) -> DataFrame:
     """
     joined = lookup_join(
         basket.select("nu_ano", "nu_mes", "cd_serie", "nm_cidade", "vl_cesta"),
-        wage.select("nu_ano", "nu_mes", "vl_salario"),
+        F.broadcast(wage.select("nu_ano", "nu_mes", "vl_salario")),
         ["nu_ano", "nu_mes"],
     )
     return joined.select(

@@ -159,7 +159,7 @@ def city_power(filled: DataFrame, wage: DataFrame) -> DataFrame:
     """Baskets one month's wage buys per city, from collected prices."""
     joined = lookup_join(
         filled.select("city_id", "nu_ano", "nu_mes", "basket_filled"),
-        wage.select("nu_ano", "nu_mes", "vl_salario"),
+        F.broadcast(wage.select("nu_ano", "nu_mes", "vl_salario")),
         ["nu_ano", "nu_mes"],
     )
     return joined.select(
@@ -181,7 +181,7 @@ def basket_work_hours(filled: DataFrame, wage: DataFrame, hours: int = MONTHLY_W
     """Hours of work at the wage floor needed to buy each city's monthly basket."""
     joined = lookup_join(
         filled.select("city_id", "nu_ano", "nu_mes", "basket_filled"),
-        wage.select("nu_ano", "nu_mes", "vl_salario"),
+        F.broadcast(wage.select("nu_ano", "nu_mes", "vl_salario")),
         ["nu_ano", "nu_mes"],
     )
     needed = safe_ratio(F.col("basket_filled") * F.lit(hours), "vl_salario")

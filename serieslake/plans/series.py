@@ -70,7 +70,7 @@ def national_basket_power(wage: DataFrame, basket: DataFrame) -> DataFrame:
     monthly = basket.groupBy("nu_ano", "nu_mes").agg(
         F.count("vl_cesta").alias("n_series"), F.avg("vl_cesta").alias("avg_cesta")
     )
-    joined = lookup_join(monthly, wage.select("nu_ano", "nu_mes", "vl_salario"), ["nu_ano", "nu_mes"])
+    joined = lookup_join(monthly, F.broadcast(wage.select("nu_ano", "nu_mes", "vl_salario")), ["nu_ano", "nu_mes"])
     return joined.select(
         "nu_ano", "nu_mes", "n_series", "avg_cesta", "vl_salario",
         round_half_even(safe_ratio("vl_salario", "avg_cesta"), 2).alias("vl_poder"),
