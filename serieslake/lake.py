@@ -3,6 +3,10 @@
 Each zone is a catalog database with its own location; each table is a
 Parquet table replaced whole on write. A ``Lake`` carries a name prefix so
 several independent lakes can share one session.
+
+``Lake.fresh`` makes a lake for one run. ``Lake.open`` opens a lasting one: it
+keeps the schema of every table beside the data, so that an application whose
+catalog has never seen the tables finds them under the same names.
 """
 
 from __future__ import annotations
@@ -10,11 +14,15 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from serieslake.session import run_folder
 
 ZONES = ("raw", "trusted", "refined", "quarantine")
+# Where a lasting lake notes its tables: one folder per zone and table.
+SCHEMA_FOLDER = "_schemas"
+SCHEMA_COLUMNS = "columns string, keys array<string>, zone string, name string"
 
 
 def _literal(value) -> str:
@@ -35,10 +43,48 @@ def quote_ident(name: str) -> str:
 class Lake:
     """Zones and tables under ``root``; database names start with ``prefix``."""
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "", lasting: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
+        self.lasting = lasting
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, prefix: str = "") -> Lake:
+        """The lasting lake under ``root``, with all tables earlier applications wrote."""
+        lake = cls(spark, root, prefix, lasting=True).create_zones()
+        try:
+            stored = spark.read.schema(SCHEMA_COLUMNS).json(f"{lake.root}/{SCHEMA_FOLDER}").collect()
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return lake
+        for table in stored:
+            lake._register(table.zone, table.name, table.columns, table["keys"])
+        return lake
+
+    def _register(self, zone: str, table: str, columns: str, keys: Sequence[str]) -> None:
+        """Make a stored table known to this session's catalog."""
+        name, location = self.name(zone, table), self.location(zone, table)
+        if self.exists(zone, table):
+            if self._stored_at(zone, table).rstrip("/").endswith(location.split(":", 1)[-1]):
+                return
+            raise ValueError(f"{name} already names a table outside {self.root}; open the lake with another prefix")
+        by = f"PARTITIONED BY ({', '.join(map(quote_ident, keys))})" if keys else ""
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {by} LOCATION '{location}'")
+        if keys:
+            self.spark.sql(f"MSCK REPAIR TABLE {name}")
+
+    def _note_schema(self, df: DataFrame, zone: str, table: str, keys: Sequence[str]) -> None:
+        columns = ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in df.schema)
+        note = self.spark.createDataFrame([(columns, list(keys), zone, table)], SCHEMA_COLUMNS).coalesce(1)
+        note.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("zone", "name").json(
+            f"{self.root}/{SCHEMA_FOLDER}"
+        )
+
+    def _stored_at(self, zone: str, table: str) -> str:
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(zone, table)}")
+        return described.where("col_name = 'Location'").first().data_type
 
     @classmethod
     def fresh(cls, spark: SparkSession, kind: str = "lake") -> Lake:
@@ -86,7 +132,11 @@ class Lake:
         writer = writer_df.write.format("parquet").mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        if self.lasting:
+            writer = writer.option("path", self.location(zone, table))
         writer.saveAsTable(self.name(zone, table))
+        if self.lasting:
+            self._note_schema(self.table(zone, table), zone, table, partition_by)
         return self.table(zone, table)
 
     def overwrite_partitions(self, df: DataFrame, zone: str, table: str) -> None:
@@ -99,9 +149,7 @@ class Lake:
         """
         cols = self.spark.catalog.listColumns(f"{self.database(zone)}.{table}")
         keys = [c.name for c in cols if c.isPartition]
-        location = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(zone, table)}").where(
-            "col_name = 'Location'"
-        ).first().data_type
+        location = self._stored_at(zone, table)
         df.select(*[c.name for c in cols]).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy(*keys).parquet(location)

@@ -1,26 +1,27 @@
-"""Incremental landing refresh: merge newly landed files into the lake.
-
-Besides the five tables of a full refresh, the lake keeps two cell tables
-that remember, for every (series, month), the winning value and the file it
-came from. A run:
-
-1. picks the files not yet recorded as processed;
-2. merges their cells into the cell tables by key, latest file winning,
-   rewriting only the partitions (wage year, basket series) they touch;
-3. refills the gaps of every basket series it touched and rewrites the
-   trusted basket partitions of those series' cities;
-4. recomputes the refined partitions of the touched cities and of every
-   month whose wage changed;
-5. records the files as processed.
-
-Merging keeps the maximum (landed_at, file_path) per key, which is
-commutative and idempotent: any split of files into runs, and any rerun of
-a run that stopped half-way, ends in the full-refresh state.
+"""Incremental landing refresh: merge newly landed lines into the lake.
+
+The lake keeps the landed lines, and for every (series, month) the winning
+value with the file it came from. A run:
+
+1. finds the files with lines that are not stored yet, and takes these files
+   whole, so that lines of one file may arrive at different times;
+2. merges their wage cells by month and their basket cells by (series, month),
+   the latest file winning;
+3. refills the gaps of the basket series in every group of series it touched,
+   and rewrites the trusted and refined rows of these groups (all refined rows
+   if the wage of some month changed);
+4. stores the new lines, which marks them as processed.
+
+Basket tables are partitioned by a hash of the series into a fixed number of
+groups. A series never leaves its group, so no group empties when a later file
+spells a city differently. Merging keeps the greatest (landed_at, file_path)
+per key: any split into runs, and any rerun of a run that stopped half-way,
+ends in the full-refresh state.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from serieslake.functions.numbers import parse_locale_number
@@ -30,132 +31,132 @@ from serieslake.operators.gaps import fill_neighbour_mean
 from serieslake.operators.latest import latest_per_key
 from serieslake.operators.periods import drop_null_keys, period_cutoff
 from serieslake.plans import landing_jobs as L
-from serieslake.sources.landing import BASKET_PREFIX, WAGE_PREFIX
 
-PROCESSED = ("raw", "tb_arquivo_processado")
+LINES = ("raw", "tb_linha")
 WAGE_CELLS = ("trusted", "tb_salario_celula")
 BASKET_CELLS = ("trusted", "tb_cesta_celula")
 
+LINE_KEY = ["file_path", "line_no"]
+FILE_ORDER = ["landed_at", "file_path"]
+GROUP = "nu_grupo"
+SERIES_GROUPS = 16
+
+
+def series_group() -> Column:
+    return F.pmod(F.xxhash64("cd_serie"), F.lit(SERIES_GROUPS)).cast("int").alias(GROUP)
+
 
 def wage_cells(lines: DataFrame) -> DataFrame:
     """Typed wage cells with their file, from the cutoff on (not yet merged)."""
-    raw = L.raw_wage(lines)
-    typed = raw.select(
+    typed = L.raw_wage(lines).select(
         parse_locale_number("value").alias("vl_salario"),
         period_month("data").alias("nu_mes"),
         period_year("data").alias("nu_ano"),
-        "landed_at",
-        "file_path",
+        *FILE_ORDER,
     )
     return period_cutoff(drop_null_keys(typed, ["nu_mes", "nu_ano"]), *L.WAGE_CUTOFF)
 
 
 def basket_cells(lines: DataFrame) -> DataFrame:
-    """Typed basket cells with their file (not yet merged)."""
-    return L.typed_basket_cells(L.raw_basket(lines))
+    """Typed basket cells with their file and series group (not yet merged)."""
+    return L.typed_basket_cells(L.raw_basket(lines)).select("*", series_group())
 
 
-def _merge_cells(lake: Lake, cells: DataFrame, table: tuple[str, str], keys: list[str], part: list[str]) -> DataFrame:
-    """Merge cells into a cell table; return the merged rows of touched partitions."""
-    resolved = latest_per_key(cells, keys, ["landed_at", "file_path"])
-    if not lake.exists(*table):
-        lake.overwrite(resolved, *table, partition_by=part)
-        return lake.table(*table)
-    touched = resolved.select(*part).distinct()
-    current = lake.table(*table).join(touched, part, "left_semi")
-    merged = latest_per_key(current.unionByName(resolved), keys, ["landed_at", "file_path"]).checkpoint(eager=True)
-    lake.overwrite_partitions(merged, *table)
-    return merged
+def _power(lake: Lake, basket: DataFrame) -> DataFrame:
+    return L.purchasing_power(lake.table(*L.TRUSTED_WAGE), basket).select("*", series_group())
 
 
-def _ensure_tables(lake: Lake, spark: SparkSession) -> None:
+def ensure_tables(lake: Lake) -> None:
+    """Start with empty tables unless an earlier run left its lines."""
     lake.create_zones()
-    empty_lines = spark.createDataFrame([], "file_path string, line_no int, line string, landed_at timestamp")
-    lake.create_empty(empty_lines.select("file_path", "landed_at"), *PROCESSED)
-    lake.create_empty(L.trusted_wage(L.raw_wage(empty_lines)), *L.TRUSTED_WAGE, partition_by=["nu_ano"])
-    lake.create_empty(L.trusted_basket(L.raw_basket(empty_lines)), *L.TRUSTED_BASKET, partition_by=["nm_cidade", "nu_ano"])
-    power = L.purchasing_power(lake.table(*L.TRUSTED_WAGE), lake.table(*L.TRUSTED_BASKET))
-    lake.create_empty(power, *L.REFINED_POWER, partition_by=["nm_cidade", "nu_ano"])
-
-
-def new_files(lake: Lake, lines: DataFrame) -> DataFrame:
-    """Lines of files not yet recorded as processed."""
-    done = lake.table(*PROCESSED).select("file_path")
-    return lines.join(done, "file_path", "left_anti")
+    if lake.exists(*LINES):
+        return
+    lines = lake.spark.createDataFrame([], "file_path string, line_no int, line string, landed_at timestamp")
+    wage, basket = wage_cells(lines), basket_cells(lines)
+    lake.overwrite(wage, *WAGE_CELLS)
+    lake.overwrite(wage.select(*L.WAGE_COLUMNS), *L.TRUSTED_WAGE)
+    lake.overwrite(basket, *BASKET_CELLS, partition_by=[GROUP])
+    trusted = basket.withColumnRenamed("vl_raw", "vl_cesta").select(*L.BASKET_COLUMNS, GROUP)
+    lake.overwrite(trusted, *L.TRUSTED_BASKET, partition_by=[GROUP])
+    lake.overwrite(_power(lake, trusted), *L.REFINED_POWER, partition_by=[GROUP])
+    lake.overwrite(lines, *LINES)
+
+
+def unseen_lines(lake: Lake, lines: DataFrame) -> DataFrame:
+    """Each line that is not stored yet, once."""
+    return lines.dropDuplicates(LINE_KEY).join(lake.table(*LINES).select(*LINE_KEY), LINE_KEY, "left_anti")
+
+
+def whole_files(lake: Lake, fresh: DataFrame) -> DataFrame:
+    """The fresh lines with the stored lines of the same files."""
+    earlier = lake.table(*LINES).join(fresh.select("file_path").distinct(), "file_path", "left_semi")
+    return earlier.unionByName(fresh.select(*earlier.columns))
+
+
+def _merge_wage(lake: Lake, lines: DataFrame) -> tuple[DataFrame, bool]:
+    """The wage cells merged with the lines' wages, and whether any month changed."""
+    stored = lake.table(*WAGE_CELLS)
+    merged = latest_per_key(
+        stored.unionByName(wage_cells(lines)), ["nu_ano", "nu_mes"], FILE_ORDER
+    ).checkpoint(eager=True)
+    wages = merged.select(*L.WAGE_COLUMNS)
+    changed = not wages.exceptAll(stored.select(*L.WAGE_COLUMNS)).isEmpty()
+    if changed:
+        lake.overwrite(wages, *L.TRUSTED_WAGE)
+    return merged, changed
+
+
+def _merge_basket(lake: Lake, lines: DataFrame) -> DataFrame:
+    """Merge the lines' basket cells and refill their series; return the groups touched."""
+    cells = latest_per_key(basket_cells(lines), ["cd_serie", "nu_ano", "nu_mes"], FILE_ORDER).checkpoint(eager=True)
+    groups = cells.select(GROUP).distinct()
+    stored = lake.table(*BASKET_CELLS).join(F.broadcast(groups), GROUP, "left_semi")
+    merged = latest_per_key(
+        stored.unionByName(cells.select(*stored.columns)), ["cd_serie", "nu_ano", "nu_mes"], FILE_ORDER
+    ).checkpoint(eager=True)
+    lake.overwrite_partitions(merged, *BASKET_CELLS)
+    filled = fill_neighbour_mean(merged, ["cd_serie"], ["nu_ano", "nu_mes"], "vl_raw", out="vl_cesta")
+    lake.overwrite_partitions(filled.select(*L.BASKET_COLUMNS, GROUP), *L.TRUSTED_BASKET)
+    return groups
 
 
 def refresh_increment(lake: Lake, lines: DataFrame) -> int:
-    """Merge the unprocessed files among ``lines``; return how many there were."""
-    spark = lines.sparkSession
-    _ensure_tables(lake, spark)
-    fresh = new_files(lake, lines).checkpoint(eager=True)
-    files = fresh.select("file_path", "landed_at").distinct()
-    paths = [r.file_path for r in files.select("file_path").collect()]  # this run's new files
-    if not paths:
+    """Merge the files with unprocessed lines; return how many there were."""
+    ensure_tables(lake)
+    fresh = unseen_lines(lake, lines).checkpoint(eager=True)
+    n_files = fresh.agg(F.count_distinct("file_path")).first()[0]
+    if not n_files:
         return 0
-    has_wage = any(p.startswith(WAGE_PREFIX) for p in paths)
-    has_basket = any(p.startswith(BASKET_PREFIX) for p in paths)
-
-    # Wage: merge cells by year; rewrite the trusted years that changed.
-    wage = wage_cells(fresh)
-    touched_months = wage.select("nu_ano", "nu_mes").distinct()
-    if has_wage and wage.limit(1).count():
-        merged_wage = _merge_cells(lake, wage, WAGE_CELLS, ["nu_ano", "nu_mes"], ["nu_ano"])
-        lake.overwrite_partitions(merged_wage.select(*L.WAGE_COLUMNS), *L.TRUSTED_WAGE)
-
-    # Basket: merge cells by series; refill the series of every touched city.
-    basket = basket_cells(fresh)
-    touched_series = basket.select("cd_serie").distinct()
-    if has_basket and basket.limit(1).count():
-        _merge_cells(lake, basket, BASKET_CELLS, ["cd_serie", "nu_ano", "nu_mes"], ["cd_serie"])
-        cells = lake.table(*BASKET_CELLS)
-        cities = (
-            cells.join(touched_series, "cd_serie", "left_semi").select("nm_cidade")
-            .unionByName(lake.table(*L.TRUSTED_BASKET).join(touched_series, "cd_serie", "left_semi").select("nm_cidade"))
-            .distinct()
-        )
-        series = cells.join(cities, "nm_cidade", "left_semi").select("cd_serie").distinct()
-        panel = cells.join(series, "cd_serie", "left_semi").select("cd_serie", "nm_cidade", "nu_ano", "nu_mes", "vl_raw")
-        filled = fill_neighbour_mean(panel, ["cd_serie"], ["nu_ano", "nu_mes"], "vl_raw", out="vl_cesta")
-        lake.overwrite_partitions(filled.select(*L.BASKET_COLUMNS).checkpoint(eager=True), *L.TRUSTED_BASKET)
-    else:
-        cities = spark.createDataFrame([], "nm_cidade string")
-
-    # Refined: partitions of touched cities, and of months whose wage changed.
-    trusted_basket = lake.table(*L.TRUSTED_BASKET)
-    by_city = trusted_basket.join(cities, "nm_cidade", "left_semi").select("nm_cidade", "nu_ano")
-    by_month = trusted_basket.join(touched_months, ["nu_ano", "nu_mes"], "left_semi").select("nm_cidade", "nu_ano")
-    parts = by_city.unionByName(by_month).distinct()
-    rows = trusted_basket.join(parts, ["nm_cidade", "nu_ano"], "left_semi")
-    power = L.purchasing_power(lake.table(*L.TRUSTED_WAGE), rows).checkpoint(eager=True)
-    lake.overwrite_partitions(power, *L.REFINED_POWER)
-
-    # Commit: the files count as processed only once every table is written.
-    lake.append(files, *PROCESSED)
-    return len(paths)
-
-
-def arrival_cutoffs(lines: DataFrame, max_runs: int) -> list:
-    """Up to ``max_runs`` landed_at cutoffs that split the files into arrival waves."""
-    times = sorted(r.landed_at for r in lines.select("landed_at").distinct().collect())
-    if len(times) <= max_runs:
-        return times
-    step = len(times) / max_runs
-    return [times[min(len(times) - 1, int(round(step * (i + 1))) - 1)] for i in range(max_runs)]
-
-
-def replay(lake: Lake, lines: DataFrame, max_runs: int = 2) -> DataFrame:
-    """Bring the lake up to date run by run, in arrival order; return refined rows.
-
-    Each run sees the files landed up to its cutoff; a final run with
-    nothing new changes nothing.
+    files = whole_files(lake, fresh).checkpoint(eager=True)
+    wage, new_wage = _merge_wage(lake, files)
+    groups = _merge_basket(lake, files)
+    basket = lake.table(*L.TRUSTED_BASKET)
+    if not new_wage:
+        basket = basket.join(F.broadcast(groups), GROUP, "left_semi")
+    lake.overwrite_partitions(_power(lake, basket), *L.REFINED_POWER)
+    # These come last: a run that stops before them finds the same changes again.
+    lake.overwrite(wage, *WAGE_CELLS)
+    lake.append(fresh, *LINES)
+    return n_files
+
+
+def arrival_cutoffs(lines: DataFrame, runs: int) -> list:
+    """The landing times that end each of ``runs`` arrival waves of about equal size."""
+    shares = [(i + 1) / runs for i in range(runs)]
+    times = lines.agg(F.percentile_approx("landed_at", shares)).first()[0] or []
+    return sorted(set(times))
+
+
+def replay(lake: Lake, lines: DataFrame, runs: int = 2) -> DataFrame:
+    """Bring the lake up to date in ``runs`` arrival waves; return the refined rows.
+
+    Each run sees the files landed up to its cutoff; the last one sees all.
     """
-    for cut in arrival_cutoffs(lines, max_runs):
+    for cut in arrival_cutoffs(lines, runs)[:-1]:
         refresh_increment(lake, lines.where(F.col("landed_at") <= F.lit(cut)))
     refresh_increment(lake, lines)
     return lake.table(*L.REFINED_POWER).select(*L.POWER_COLUMNS)
 
 
 def run_landing_incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
-    lake = Lake.fresh(spark)
-    return replay(lake, L.landing_lines(spark, root))
+    return replay(Lake.fresh(spark), L.landing_lines(spark, root))

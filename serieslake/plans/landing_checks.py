@@ -23,6 +23,7 @@ from serieslake.sources.landing import BASKET_PREFIX, split_lines
 LOCAL_NUMBER = r"^-?[0-9]{1,3}([.][0-9]{3})*(,[0-9]+)?$"
 FOOTER = "Fonte"
 HEADER_FIRST = "Data"
+DIGEST = ["_n", "_d1", "_d2"]
 
 
 def _valid_period(cell: F.Column) -> F.Column:
@@ -47,8 +48,8 @@ def series_header_parse(lines: DataFrame) -> DataFrame:
     )
 
 
-def _file_digests(split: DataFrame) -> DataFrame:
-    """Per file: line count and two independent order-aware digests of its lines."""
+def file_digests(split: DataFrame) -> DataFrame:
+    """Per file: line count and two independent order-aware digests of its lines (``DIGEST``)."""
     return split.groupBy("file_path").agg(
         F.count("*").alias("_n"),
         F.bit_xor(F.xxhash64("line_no", "line")).alias("_d1"),
@@ -63,8 +64,8 @@ def duplicate_files(split: DataFrame) -> DataFrame:
     group's smallest path other than its own, found with two window minima
     (no pairs are formed). The candidate is then confirmed line by line.
     """
-    d = _file_digests(split)
-    g = Window.partitionBy("_n", "_d1", "_d2")
+    d = file_digests(split)
+    g = Window.partitionBy(*DIGEST)
     d = d.withColumn("_min1", F.min("file_path").over(g))
     d = d.withColumn("_min2", F.min(F.when(F.col("file_path") != F.col("_min1"), F.col("file_path"))).over(g))
     cand = d.select(

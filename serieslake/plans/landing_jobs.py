@@ -21,6 +21,8 @@ from serieslake.operators.gaps import fill_neighbour_mean
 from serieslake.operators.joins import lookup_join
 from serieslake.operators.latest import latest_per_key
 from serieslake.operators.periods import drop_null_keys, period_cutoff
+from serieslake.session import lasting_root
+from serieslake.sources.delimited import lines_from_files
 from serieslake.sources.landing import BASKET_PREFIX, WAGE_PREFIX, landing_cells
 from serieslake.sources.tables import read_table
 
@@ -187,6 +189,14 @@ def purchasing_power(wage: DataFrame, basket: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- writers
 
 
+def with_city_labels(written: DataFrame) -> DataFrame:
+    """A table read back with its empty city labels.
+
+    Partition folders can't tell an empty label from NULL, and no label is NULL.
+    """
+    return written.withColumn("nm_cidade", F.coalesce("nm_cidade", F.lit("")))
+
+
 def write_raw_wage(lake: Lake, raw: DataFrame) -> DataFrame:
     return lake.overwrite(raw, *RAW_WAGE).select(*RAW_WAGE_COLUMNS)
 
@@ -201,12 +211,12 @@ def write_trusted_wage(lake: Lake, wage: DataFrame) -> DataFrame:
 
 def write_trusted_basket(lake: Lake, basket: DataFrame) -> DataFrame:
     written = lake.overwrite(basket, *TRUSTED_BASKET, partition_by=["nm_cidade", "nu_ano"])
-    return written.select(*BASKET_COLUMNS)
+    return with_city_labels(written).select(*BASKET_COLUMNS)
 
 
 def write_purchasing_power(lake: Lake, power: DataFrame) -> DataFrame:
     written = lake.overwrite(power, *REFINED_POWER, partition_by=["nm_cidade", "nu_ano"])
-    return written.select(*POWER_COLUMNS)
+    return with_city_labels(written).select(*POWER_COLUMNS)
 
 
 def refresh(lake: Lake, lines: DataFrame) -> DataFrame:
@@ -220,7 +230,7 @@ def refresh(lake: Lake, lines: DataFrame) -> DataFrame:
     write_raw_basket(lake, raw_basket(lines))
     write_trusted_wage(lake, trusted_wage(lake.table(*RAW_WAGE)))
     write_trusted_basket(lake, trusted_basket(lake.table(*RAW_BASKET)))
-    power = purchasing_power(lake.table(*TRUSTED_WAGE), lake.table(*TRUSTED_BASKET))
+    power = purchasing_power(lake.table(*TRUSTED_WAGE), with_city_labels(lake.table(*TRUSTED_BASKET)))
     return write_purchasing_power(lake, power)
 
 
@@ -259,5 +269,13 @@ def run_purchasing_power(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_lake_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild the lake from the landing lines; return the refined rows."""
-    return refresh(Lake.fresh(spark), landing_lines(spark, root))
+    """Rebuild the lake from the landing lines; return the refined rows.
+
+    The tables keep their names in every run: ``refined.tb_poder_compra`` and so on.
+    """
+    return refresh(Lake.open(spark, lasting_root(spark)), landing_lines(spark, root))
+
+
+def refresh_from_folder(lake: Lake, folder: str) -> DataFrame:
+    """Rebuild the lake from the export files below ``folder``, and from nothing else."""
+    return refresh(lake, lines_from_files(lake.spark, folder, relative_to=folder))

@@ -27,7 +27,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _base(spark: SparkSession) -> str:
+    return (spark.conf.get(LAKE_ROOT_CONF, None) or f"{checkpoint_root(spark)}/serieslake").rstrip("/")
+
+
 def run_folder(spark: SparkSession, kind: str) -> str:
     """A fresh folder for one run of a job, under the shared lake root."""
-    base = spark.conf.get(LAKE_ROOT_CONF, None) or f"{checkpoint_root(spark)}/serieslake"
-    return f"{base.rstrip('/')}/{kind}/{uuid.uuid4().hex[:12]}"
+    return f"{_base(spark)}/{kind}/{uuid.uuid4().hex[:12]}"
+
+
+def lasting_root(spark: SparkSession) -> str:
+    """The folder of the lake that all applications share."""
+    return f"{_base(spark)}/main"

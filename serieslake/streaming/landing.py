@@ -1,10 +1,9 @@
 """Landing files as a stream of arrivals.
 
-Each micro-batch holds whole landing files (a source file of lines is one
-or more complete landing files). Every batch is checked file by file, its
-bad lines are copied to quarantine while still flowing on to the raw
-tables, and its files are merged into the lake by the incremental refresh,
-which records processed files, so a replayed batch changes nothing.
+Lines of one file may arrive in several batches. Each batch takes the files it
+adds lines to whole, checks them, copies their bad lines to quarantine while
+they still flow on, and merges them by the incremental refresh. That stores the
+lines last, so a replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -12,28 +11,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from serieslake.lake import Lake
+from serieslake.plans import incremental as I
 from serieslake.plans import landing_jobs as L
-from serieslake.plans.incremental import refresh_increment
-from serieslake.plans.landing_checks import bad_lines, landing_file_check
+from serieslake.plans.landing_checks import DIGEST, bad_lines, file_digests, landing_file_check
 from serieslake.sources.tables import LANDING_LINES_SCHEMA
 from serieslake.streaming.common import run_available, table_stream
 
 FILE_CHECKS = ("raw", "tb_arquivo_verificacao")
+FILE_DIGESTS = ("raw", "tb_arquivo_resumo")
 BAD_LINES = ("quarantine", "tb_linha_invalida")
 
 
-def _append_unseen(lake: Lake, rows: DataFrame, table: tuple[str, str], key: list[str]) -> None:
+def _replace_files(lake: Lake, rows: DataFrame, files: DataFrame, table: tuple[str, str]) -> None:
+    """Put ``rows`` in place of all that a table holds for ``files``.
+
+    Rewrites the table, which holds one row per file or per bad line.
+    """
     lake.create_empty(rows, *table)
-    seen = lake.table(*table).select(*key)
-    lake.append(rows.join(seen, key, "left_anti"), *table)
+    others = lake.table(*table).join(files, "file_path", "left_anti")
+    lake.overwrite(others.unionByName(rows).checkpoint(eager=True), *table)
+
+
+def _with_copies(lake: Lake, lines: DataFrame, digests: DataFrame) -> DataFrame:
+    """The lines with those of stored files that are, or were, copies of their files."""
+    lake.create_empty(digests, *FILE_DIGESTS)
+    stored, names = lake.table(*FILE_DIGESTS), digests.select("file_path")
+    before = stored.join(names, "file_path", "left_semi")
+    seen = digests.unionByName(before).select(*DIGEST).distinct()
+    copies = stored.join(seen, DIGEST, "left_semi").join(names, "file_path", "left_anti")
+    return lines.unionByName(lake.table(*I.LINES).join(copies, "file_path", "left_semi").select(*lines.columns))
 
 
 def landing_batch(lake: Lake, batch: DataFrame) -> None:
-    """Check, quarantine and merge one batch of landed files."""
-    lines = batch.checkpoint(eager=True)
-    _append_unseen(lake, landing_file_check(lines), FILE_CHECKS, ["file_path"])
-    _append_unseen(lake, bad_lines(lines), BAD_LINES, ["file_path", "line_no"])
-    refresh_increment(lake, lines)
+    """Check, quarantine and merge one batch of landed lines."""
+    I.ensure_tables(lake)
+    lines = I.whole_files(lake, I.unseen_lines(lake, batch)).checkpoint(eager=True)
+    if lines.isEmpty():
+        return
+    digests = file_digests(lines).checkpoint(eager=True)
+    checks = landing_file_check(_with_copies(lake, lines, digests)).checkpoint(eager=True)
+    _replace_files(lake, checks, checks.select("file_path"), FILE_CHECKS)
+    _replace_files(lake, bad_lines(lines), digests.select("file_path"), BAD_LINES)
+    _replace_files(lake, digests, digests.select("file_path"), FILE_DIGESTS)
+    I.refresh_increment(lake, batch)
 
 
 def stream_landing(spark: SparkSession, source: DataFrame, lake: Lake) -> DataFrame:
