@@ -226,3 +226,50 @@ SELECT city_id, nu_ano, pos::INTEGER AS pos, item_code, share_prev, share, chang
   SELECT *, row_number() OVER (PARTITION BY city_id, nu_ano ORDER BY abs(change) DESC, item_code) AS pos FROM m
 ) r WHERE pos <= 3
 """
+
+QUOTE_PRICE_HISTORY_SQL = f"""
+SELECT city_id, outlet_id, item_code, nu_ano, nu_mes, quote_id, price_value, entered_at AS valid_from,
+       lead(entered_at) OVER w AS valid_to, lead(entered_at) OVER w IS NULL AS is_current
+FROM (SELECT DISTINCT ON (city_id, outlet_id, item_code, nu_ano, nu_mes, entered_at) *
+      FROM ({QUOTE_CLEAN_SQL}) ORDER BY quote_id DESC)
+WINDOW w AS (PARTITION BY city_id, outlet_id, item_code, nu_ano, nu_mes ORDER BY entered_at)
+"""
+
+CHEAPEST_BASKET_SHOP_SQL = f"""
+WITH p AS (SELECT * FROM ({QUOTE_DEDUP_LATEST_SQL}) JOIN basket_items USING (item_code)),
+shops AS (SELECT city_id, nu_ano, nu_mes, outlet_id, sum(monthly_quantity * price_value ORDER BY item_code) AS cost
+          FROM p GROUP BY ALL HAVING count(*) = (SELECT count(*) FROM basket_items)),
+lowest AS (SELECT city_id, nu_ano, nu_mes, item_code, min(monthly_quantity * price_value) AS cost FROM p GROUP BY ALL),
+mixed AS (SELECT city_id, nu_ano, nu_mes, sum(cost ORDER BY item_code) AS mixed_cost
+          FROM lowest GROUP BY ALL HAVING count(*) = (SELECT count(*) FROM basket_items))
+SELECT m.city_id, m.nu_ano, m.nu_mes, arg_min(s.outlet_id, (s.cost, s.outlet_id)) AS outlet_id,
+       min(s.cost) AS one_shop_cost, count(s.cost) AS n_full_shops, any_value(m.mixed_cost) AS mixed_cost
+FROM mixed m LEFT JOIN shops s USING (city_id, nu_ano, nu_mes) GROUP BY ALL
+"""
+
+_BARE = "regexp_replace(regexp_replace(price, '^\\s+|\\s+$', '', 'g'), '^R\\$\\s*', '')"
+
+QUOTE_REPAIR_SQL = f"""
+WITH t AS (
+  SELECT *, {_TOK.format(x='period', i=1)} AS m, {_TOK.format(x='period', i=2)} AS y, {_NUM.format(x='price')} AS p,
+         CASE WHEN regexp_full_match({_BARE}, '[0-9]+[.][0-9][0-9]') THEN {_BARE}::DOUBLE
+              ELSE {_NUM.format(x=_BARE)} END AS price_value
+  FROM (SELECT DISTINCT ON (quote_id) * FROM price_quotes)
+), r AS (
+  SELECT *, CASE WHEN m BETWEEN 1 AND 12 AND y IS NOT NULL THEN y ELSE year(collected_at) END::INTEGER AS nu_ano,
+         CASE WHEN m BETWEEN 1 AND 12 AND y IS NOT NULL THEN m ELSE month(collected_at) END::INTEGER AS nu_mes FROM t
+)
+SELECT quote_id, city_id, outlet_id, item_code, nu_ano, nu_mes, price_value, collected_at, entered_at,
+       nu_ano IS DISTINCT FROM y OR nu_mes IS DISTINCT FROM m AS period_fixed,
+       price_value IS DISTINCT FROM p AS price_fixed
+FROM r
+WHERE price_value > 0 AND item_code IN (SELECT item_code FROM basket_items)
+  AND (nu_ano IS DISTINCT FROM y OR nu_mes IS DISTINCT FROM m OR price_value IS DISTINCT FROM p)
+"""
+
+PRICE_SHEET_UNPIVOT_SQL = f"""
+WITH p AS (SELECT * FROM ({CITY_ITEM_MONTH_PRICE_SQL}) WHERE item_code BETWEEN 1 AND 13)
+SELECT m.city_id, m.nu_ano, m.nu_mes, i::INTEGER AS item_code, p.avg_price AS vl_preco
+FROM (SELECT DISTINCT city_id, nu_ano, nu_mes FROM ({CITY_ITEM_MONTH_PRICE_SQL})) m CROSS JOIN range(1, 14) r(i)
+LEFT JOIN p ON p.city_id = m.city_id AND p.nu_ano = m.nu_ano AND p.nu_mes = m.nu_mes AND p.item_code = i
+"""

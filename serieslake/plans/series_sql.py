@@ -242,3 +242,35 @@ SELECT 'export/cesta-essencial/' || cd_serie || '.csv' AS file_path, line_no::IN
   UNION ALL
   SELECT cd_serie, n + 2, 'Fonte;Obs. Preços' FROM s
 )"""
+
+
+def power_loss_spells() -> str:
+    return f"""
+WITH p AS (SELECT cd_serie AS c, nu_ano AS y, nu_mes AS m, vl_poder_compra AS v, nu_ano * 100 + nu_mes AS t
+           FROM ({purchasing_power()}) WHERE vl_poder_compra IS NOT NULL),
+q AS (SELECT *, coalesce(v < max(v) OVER (PARTITION BY c ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS low FROM p),
+e AS (SELECT a.c, a.t AS top, a.v AS best, (SELECT min(t) FROM q b WHERE b.c = a.c AND b.t > a.t AND NOT b.low) AS back
+      FROM q a WHERE NOT a.low)
+SELECT e.c AS cd_serie, (min(q.t) // 100)::INTEGER AS start_ano, (min(q.t) % 100)::INTEGER AS start_mes,
+       (top // 100)::INTEGER AS peak_ano, (top % 100)::INTEGER AS peak_mes, best AS peak_poder,
+       arg_min(q.y, (q.v, q.t)) AS low_ano, arg_min(q.m, (q.v, q.t)) AS low_mes, min(q.v) AS low_poder,
+       count(*)::INTEGER AS n_months, (back // 100)::INTEGER AS back_ano, (back % 100)::INTEGER AS back_mes
+FROM e JOIN q ON q.c = e.c AND q.t > e.top AND (back IS NULL OR q.t < back)
+GROUP BY e.c, top, best, back"""
+
+
+def basket_seasonal_adjust() -> str:
+    return f"""
+WITH k AS (SELECT cd_serie, min(nu_ano * 12 + nu_mes) AS f FROM ({basket_panel()})
+           WHERE vl_raw IS NOT NULL AND nu_mes BETWEEN 1 AND 12 GROUP BY cd_serie),
+b AS (SELECT b.*, nu_ano * 12 + nu_mes AS t FROM ({trusted_basket()}) b JOIN k USING (cd_serie)
+      WHERE nu_mes BETWEEN 1 AND 12 AND nu_ano * 12 + nu_mes >= f),
+r AS (SELECT b.cd_serie, b.t, b.nu_mes, any_value(b.vl_cesta) / nullif(
+        sum(CASE WHEN abs(o.t - b.t) = 6 THEN o.vl_cesta / 2 ELSE o.vl_cesta END) / 12, 0) AS ratio
+      FROM b JOIN b o ON o.cd_serie = b.cd_serie AND o.t BETWEEN b.t - 6 AND b.t + 6
+      GROUP BY b.cd_serie, b.t, b.nu_mes HAVING count(o.vl_cesta) = 13),
+f AS (SELECT cd_serie, nu_mes, avg(ratio) AS raw FROM r GROUP BY ALL),
+s AS (SELECT cd_serie, avg(raw) AS mean FROM f GROUP BY ALL HAVING count(raw) = 12)
+SELECT b.cd_serie, b.nu_ano, b.nu_mes, b.vl_cesta, raw / mean AS seasonal_factor,
+       b.vl_cesta / nullif(raw / mean, 0) AS vl_adjusted
+FROM b LEFT JOIN s USING (cd_serie) LEFT JOIN f ON f.cd_serie = s.cd_serie AND f.nu_mes = b.nu_mes"""
