@@ -1,17 +1,11 @@
-"""A chained monthly price index per city from matched quotes.
-
-Price statistics compare like with like: the same item in the same shop
-in two consecutive months. For each city, item and month, the elementary
-link is the geometric mean of the price relatives p(t) / p(t-1) over the
-shops that priced the item in both months (a Jevons index). A city's
-monthly link combines its item links as a geometric mean weighted by each
-item's share of the city's basket cost in the previous month (equal
-weights when that month's basket is incomplete). Links chain into an index
-that is 100 in the city's first month.
-
-Matching is an equi-join on (city, outlet, item, month index), so a hot
-city spreads over its outlets; chaining is a running sum of log links per
-city, one month sequence per task.
+"""A monthly price index per city from collected quotes.
+
+Few shops are visited two months in a row, and a month seldom prices every
+item, so plain averages move with what happened to be priced. The index is
+instead fitted jointly: within a city, the log price of an item in a month is
+the item's level plus the month's level. The month levels, relative to the
+city's first month, are the index. Quotes ten or more times away from the
+item's median of the year (misplaced decimal points) are left out.
 """
 
 from __future__ import annotations
@@ -20,89 +14,45 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from serieslake.functions.periods import month_index
-from serieslake.operators.joins import lookup_join
-from serieslake.plans.quotes import QuoteInputs, city_basket_cost, city_item_month_price
+from serieslake.operators.twoway import fit_two_way
+from serieslake.plans.quotes import QuoteInputs
 
 BASE = 100.0
+OUTLIER_FACTOR = 10.0
 
 
-def item_links(latest: DataFrame) -> DataFrame:
-    """Per city, item and month: matched shops and the Jevons price link."""
-    priced = latest.where(F.col("price_value") > 0).select(
-        "city_id", "outlet_id", "item_code", month_index("nu_ano", "nu_mes").alias("t"), F.log("price_value").alias("lp")
-    )
-    prev = priced.select("city_id", "outlet_id", "item_code", (F.col("t") + 1).alias("t"), F.col("lp").alias("lp_prev"))
-    matched = priced.join(prev, ["city_id", "outlet_id", "item_code", "t"])
-    return matched.groupBy("city_id", "item_code", "t").agg(
-        F.count("*").alias("n_matched"), F.avg(F.col("lp") - F.col("lp_prev")).alias("log_link")
-    )
-
-
-def city_links(links: DataFrame, weights: DataFrame) -> DataFrame:
-    """Per city and month: basket-weighted geometric mean of the item links.
-
-    ``weights`` holds (city_id, item_code, t, w): the item's weight for the
-    link into month t. Items without a weight count with weight 1 when no
-    item of that city-month has one.
-    """
-    joined = links.join(weights, ["city_id", "item_code", "t"], "left")
-    grouped = joined.groupBy("city_id", "t").agg(
-        F.sum("n_matched").alias("n_matched"),
-        F.count("*").alias("n_items"),
-        F.sum(F.col("w") * F.col("log_link")).alias("_wl"),
-        F.sum(F.when(F.col("w").isNotNull(), F.col("w"))).alias("_w"),
-        F.avg("log_link").alias("_plain"),
-    )
-    weighted = F.when(F.col("_w") > 0, F.col("_wl") / F.col("_w")).otherwise(F.col("_plain"))
-    return grouped.select("city_id", "t", "n_matched", "n_items", weighted.alias("log_link"))
-
-
-def basket_weights(cell_prices: DataFrame, items: DataFrame) -> DataFrame:
-    """Previous-month basket cost shares, keyed by the month they weigh into."""
-    costs = city_basket_cost(cell_prices, items).where(F.col("basket_cost").isNotNull())
-    spend = lookup_join(
-        cell_prices.select("city_id", "item_code", "nu_ano", "nu_mes", "avg_price"),
-        items.select("item_code", "monthly_quantity"),
-        ["item_code"],
-    ).join(costs.select("city_id", "nu_ano", "nu_mes", "basket_cost"), ["city_id", "nu_ano", "nu_mes"])
-    return spend.select(
-        "city_id",
-        "item_code",
-        (month_index("nu_ano", "nu_mes") + 1).alias("t"),
-        (F.col("monthly_quantity") * F.col("avg_price") / F.col("basket_cost")).alias("w"),
-    )
+def plausible_prices(latest: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:
+    """Quotes within ``factor`` of the median price of their item and year."""
+    typical = latest.groupBy("item_code", "nu_ano").agg(F.percentile("price_value", F.lit(0.5)).alias("typical"))
+    share = F.col("price_value") / F.col("typical")
+    return latest.join(typical, ["item_code", "nu_ano"]).where((share < factor) & (share > 1 / factor)).drop("typical")
 
 
-def chain(links: DataFrame, base: float = BASE) -> DataFrame:
-    """Chain monthly links into an index, ``base`` in each city's first month.
+def city_price_index(latest: DataFrame, base: float = BASE) -> DataFrame:
+    """Index per city and month, ``base`` in the city's first month.
 
-    A month whose link is missing (no matched shop) carries the index over.
+    Every month from a city's first to its last has a row. A month without
+    quotes (``n_items`` 0), or whose items were priced in no month that is
+    linked to the first one, keeps the index of the month before.
     """
-    w = Window.partitionBy("city_id").orderBy("t")
-    first = links.groupBy("city_id").agg((F.min("t") - 1).alias("t")).select(
-        "city_id", "t", F.lit(0).cast("bigint").alias("n_matched"), F.lit(0).cast("bigint").alias("n_items"),
-        F.lit(0.0).alias("log_link"),
-    )
-    series = first.unionByName(links)
-    level = F.sum(F.coalesce(F.col("log_link"), F.lit(0.0))).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    out = series.withColumn("price_index", F.lit(base) * F.exp(level))
-    return out.select(
+    prices = plausible_prices(latest).withColumn("t", month_index("nu_ano", "nu_mes"))
+    cells = prices.groupBy("city_id", "t", "item_code").agg(F.avg(F.log("price_value")).alias("y"))
+    cells = cells.select(F.struct("city_id", "t").alias("month"), "city_id", "item_code", "y")
+    fit = fit_two_way(cells, "month", ["city_id", "item_code"], "y").units
+    levels = fit.select("month.*", "a", F.col("component.t").alias("linked_to"), F.col("n_rows").alias("n_items"))
+    # A component carries its earliest month's name, so the first month's component is named after it.
+    spans = levels.groupBy("city_id").agg(F.min("t").alias("first"), F.max("t").alias("last"), F.min_by("a", "t").alias("start"))
+    months = spans.withColumn("t", F.explode(F.sequence("first", "last"))).join(levels, ["city_id", "t"], "left")
+    change = F.when(F.col("linked_to") == F.col("first"), F.col("a") - F.col("start"))
+    so_far = Window.partitionBy("city_id").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    return months.select(
         "city_id",
         F.floor(F.col("t") / 12).cast("int").alias("nu_ano"),
         (F.col("t") % 12 + 1).cast("int").alias("nu_mes"),
-        "n_matched",
-        "n_items",
-        F.exp("log_link").alias("link"),
-        "price_index",
+        F.coalesce("n_items", F.lit(0).cast("bigint")).alias("n_items"),
+        (F.lit(base) * F.exp(F.last(change, ignorenulls=True).over(so_far))).alias("price_index"),
     )
 
 
-def city_price_index(latest: DataFrame, cell_prices: DataFrame, items: DataFrame) -> DataFrame:
-    links = city_links(item_links(latest), basket_weights(cell_prices, items))
-    return chain(links)
-
-
 def run_city_price_index(spark: SparkSession, root: str) -> DataFrame:
-    q = QuoteInputs(spark, root)
-    latest = q.latest()
-    return city_price_index(latest, city_item_month_price(latest), q.items)
+    return city_price_index(QuoteInputs(spark, root).latest_prices())

@@ -48,8 +48,9 @@ def _append_new(
 
     Copies of a row share its ``order`` value, so only stored rows in the
     batch's partitions and within the batch's ``order`` range can match.
-    Appended files are sorted by ``order``, so Parquet min/max statistics
-    let that range filter skip most of a partition.
+    Rows are written in ranges of ``order``: a batch of one month spreads over
+    many tasks, and Parquet min/max statistics let that range filter skip most
+    of a partition.
     """
     rows = rows.dropDuplicates(key).checkpoint(eager=True)
     lake.create_empty(rows, *table, partition_by=[part])
@@ -59,7 +60,7 @@ def _append_new(
     parts = rows.select(part).distinct()
     stored = lake.table(*table).where(F.col(order).between(span.lo, span.hi))
     seen = stored.join(parts, part, "left_semi").select(*key)
-    fresh = rows.join(seen, key, "left_anti").repartition(part).sortWithinPartitions(part, order)
+    fresh = rows.join(seen, key, "left_anti").repartitionByRange(part, order).sortWithinPartitions(part, order)
     lake.append(fresh, *table)
 
 

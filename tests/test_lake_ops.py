@@ -71,6 +71,7 @@ def test_quote_files_keep_odd_text(spark, tmp_path):
         (2, 1, 1, 2, "", "", "2020-01-01 00:00:00", "2020-01-02 23:59:59.999999", None),
         (3, 1, 1, 3, None, None, "2020-01-01 00:00:00", "2020-01-03 00:00:00", ""),
         (3, 1, 1, 3, None, None, "2020-01-01 00:00:00", "2020-01-03 00:00:00", ""),
+        (4, 1, 1, 3, "\\", "\\\\N", "2020-01-01 00:00:00", "2020-01-03 00:00:00", "\\N"),
     ]
     df = spark.createDataFrame(rows, "quote_id long, city_id long, outlet_id long, item_code int, period string, price string, c string, e string, note string")
     df = df.select(*df.columns[:6], F.col("c").cast("timestamp").alias("collected_at"), F.col("e").cast("timestamp").alias("entered_at"), "note")

@@ -1,55 +1,29 @@
-"""Chained city price index against a direct pandas computation."""
+"""The city price index returns the trend of made-up prices."""
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
-
 from serieslake.plans import price_index as P
-from serieslake.plans.quotes import QuoteInputs, city_item_month_price
 
 
-def test_price_index_matches_brute_force(spark, small_dir):
-    q = QuoteInputs(spark, small_dir)
-    latest = q.latest()
-    got = {(r.city_id, r.nu_ano, r.nu_mes): r for r in P.run_city_price_index(spark, small_dir).collect()}
+def test_index_follows_the_trend_despite_gaps_and_misplaced_decimals(spark):
+    rows, trend = [], {t: 1.01**t for t in range(36)}
+    for city in (1, 2):
+        for t, level in trend.items():
+            for item in range(1, 7):
+                if (t + item + city) % 3 and not (city == 2 and t == 20):
+                    rows.append((city, item, 2020 + t // 12, t % 12 + 1, 5.0 * item * city * level))
+    rows += [(1, item, 2020 + item // 4, 5, 500.0 * item) for item in range(1, 7)]
+    latest = spark.createDataFrame(rows, "city_id bigint, item_code int, nu_ano int, nu_mes int, price_value double")
+    found = {(r.city_id, (r.nu_ano - 2020) * 12 + r.nu_mes - 1): r for r in P.city_price_index(latest).collect()}
+    assert len(found) == 72
+    for (city, t), row in found.items():
+        carried = city == 2 and t == 20
+        assert math.isclose(row.price_index, 100 * trend[t - carried], rel_tol=1e-9)
+        assert (row.n_items == 0) == carried
+
 
-    lq = latest.toPandas()
-    lq["t"] = lq.nu_ano * 12 + lq.nu_mes - 1
-    items = q.items.toPandas().set_index("item_code").monthly_quantity
-    cells = city_item_month_price(latest).toPandas()
-    cells["t"] = cells.nu_ano * 12 + cells.nu_mes - 1
-    avg = {(r.city_id, r.item_code, r.t): r.avg_price for r in cells.itertuples()}
-    by_city_month = cells.groupby(["city_id", "t"])
-    complete = {
-        k: sum(items[i] * avg[(k[0], i, k[1])] for i in g.item_code)
-        for k, g in by_city_month
-        if set(g.item_code) == set(items.index)
-    }
-    prices = {(r.city_id, r.outlet_id, r.item_code, r.t): r.price_value for r in lq.itertuples()}
-    links = {}
-    for (c, o, i, t), p in prices.items():
-        before = prices.get((c, o, i, t - 1))
-        if before is not None:
-            links.setdefault((c, t), {}).setdefault(i, []).append(math.log(p / before))
-    for c in lq.city_id.unique():
-        months = sorted(t for (cc, t) in links if cc == c)
-        if not months:
-            continue
-        level = 0.0
-        for t in range(months[0] - 1, months[-1] + 1):
-            item_logs = links.get((c, t))
-            if item_logs:
-                means = {i: np.mean(v) for i, v in item_logs.items()}
-                basket = complete.get((c, t - 1))
-                if basket:
-                    ws = {i: items[i] * avg[(c, i, t - 1)] / basket for i in means if (c, i, t - 1) in avg}
-                    total = sum(ws.values())
-                    link = sum(ws[i] * means[i] for i in ws) / total if total > 0 else np.mean(list(means.values()))
-                else:
-                    link = np.mean(list(means.values()))
-                level += link
-            key = (c, t // 12, t % 12 + 1)
-            if t == months[0] - 1 or item_logs:
-                assert math.isclose(got[key].price_index, 100 * math.exp(level), rel_tol=1e-9), key
+def test_index_of_collected_quotes_stays_in_range(spark, small_dir):
+    rows = P.run_city_price_index(spark, small_dir).collect()
+    assert rows and all(5 < row.price_index < 2000 for row in rows)
