@@ -2,116 +2,156 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
 
-# Words of the shared vocabulary; all others are one more word.
-VOCABULARY = 2000
 # Weight of the single-word model within the word-pair model, in tokens.
 PRIOR = 50.0
-
-
-def _words(text: str | None) -> list[bytes]:
-    return (text or "").encode().lower().split()
-
-
-def common_words(docs: DataFrame, text_col: str = "text", size: int = VOCABULARY) -> list[bytes]:
-    """The most frequent words of all documents, ties in byte order."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = Counter()
-            for text in batch.column(0):
-                counts.update(_words(text.as_py()))
-            yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
-
-    counts = docs.select(text_col).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [bytes(row.word) for row in counts.orderBy(F.desc("n"), "word").limit(size).collect()]
-
-
-def count_pairs(docs: DataFrame, words: list[bytes], target_col: str, text_col: str = "text") -> DataFrame:
-    """How often each pair of vocabulary words is adjacent, in all documents and in target ones.
-
-    Returns ``pair`` (left * (size + 1) + right), ``n_all`` and ``n_target``.
+# Words to a group of pairs that one task counts and scores, on average.
+GROUP_WORDS = 1 << 20
+# Pairs that end in a word seen more often than this are spread over all groups.
+FREQUENT = GROUP_WORDS // 8
+# Characters that are split into words at a time.
+CHUNK = 1 << 22
+# Stands before the first and after the last word of a text.
+EDGE = np.uint64(0)
+
+
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Ids and numbers of words of some texts, and the word pairs of those with two words or more.
+
+    A pair is the place of its text, the hashes of its left and right word,
+    and whether the text is a target. The edge of a text counts as a word, so
+    every word is once left and once right.
     """
-    size = len(words) + 1
+    for batch in batches:
+        ids, targets = batch.column(0).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False)
+        texts = pc.fill_null(batch.column(1), "")
+        part = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64)) // CHUNK
+        for some in np.split(np.arange(len(ids)), np.flatnonzero(np.diff(part)) + 1):
+            if not len(some):
+                continue
+            split = pc.ascii_split_whitespace(pc.ascii_lower(texts.slice(some[0], len(some))))
+            words = split.flatten().dictionary_encode()
+            hashes = pd.util.hash_array(np.array(words.dictionary.to_pylist(), object), categorize=False)
+            filled = pc.not_equal(words.dictionary, "").to_numpy(zero_copy_only=False)
+            codes, place = words.indices.to_numpy(), np.repeat(np.arange(len(some)), pc.list_value_length(split).to_numpy())
+            place, codes = place[filled[codes]], codes[filled[codes]]
+            lengths = np.bincount(place, minlength=len(some))
+            paired = lengths[place] > 1
+            ends = np.cumsum(lengths[lengths > 1])
+            right = np.insert(hashes[codes[paired]], ends, EDGE)
+            place = np.repeat(np.arange(len(some)), np.where(lengths > 1, lengths + 1, 0))
+            yield ids[some], lengths, place, np.roll(right, 1), right, targets[some][place]
+
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """``word`` (its hash), ``n_all`` and ``n_target`` for ``docs`` with id, text and target mark."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = {word: i for i, word in enumerate(words)}
-        counts = np.zeros((2, size * size), np.int32)
-        for batch in batches:
-            for text, target in zip(*batch.columns, strict=True):
-                ids = _numbers(text.as_py(), number)
-                pairs, n = np.unique(ids[:-1] * size + ids[1:], return_counts=True)
-                counts[0, pairs] += n
-                if target.as_py():
-                    counts[1, pairs] += n
-        found = np.flatnonzero(counts[0])
-        for some in np.array_split(found, len(found) // 100_000 + 1):
-            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[0, some]), pa.array(counts[1, some])], ["pair", "n_all", "n_target"])
-
-    counts = docs.select(text_col, target_col).mapInArrow(count, "pair long, n_all int, n_target int")
-    return counts.groupBy("pair").agg(F.sum("n_all").alias("n_all"), F.sum("n_target").alias("n_target"))
-
-
-def _numbers(text: str | None, number: dict[bytes, int]) -> np.ndarray:
-    """Vocabulary numbers of the words of a text; the last number for all other words."""
-    words = _words(text)
-    return np.fromiter((number.get(word, len(number)) for word in words), np.int64, len(words))
-
-
-def pair_losses(pairs: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
-    """``-log p(right | left)`` for all pairs; single-word probabilities smooth the pair counts."""
-    table = np.zeros(size * size, np.float32)
-    table[pairs] = counts
-    table = table.reshape(size, size)
-    right = table.sum(axis=0) + 1
-    table += np.float32(PRIOR) * (right / right.sum())
-    table /= table.sum(axis=1, keepdims=True)
-    return -np.log(table, out=table)
+        for _, _, _, _, right, target in _chunks(batches):
+            words, at = np.unique(right, return_inverse=True)
+            counts = np.bincount(at, minlength=len(words)), np.bincount(at[target], minlength=len(words))
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), *map(pa.array, counts)], ["word", "n_all", "n_target"])
+
+    return docs.mapInArrow(count, "word long, n_all long, n_target long").groupBy("word").agg(F.sum("n_all").alias("n_all"), F.sum("n_target").alias("n_target"))
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Small numbers byte by byte, all lowest bytes first: the many zeros then compress well."""
+    return numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
+
+
+def _deal_pairs(groups: int, frequent: np.ndarray):
+    """Every text's distinct pairs, packed by group; pairs with one rare right word share a group."""
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, lengths, place, left, right, target in _chunks(batches):
+            order = np.argsort(right >> np.uint64(32) << np.uint64(32) | left >> np.uint64(32), kind="stable")
+            place, left, right, target = place[order], left[order], right[order], target[order]
+            first = np.flatnonzero(np.concatenate([[True], (np.diff(place) != 0) | (left[1:] != left[:-1]) | (right[1:] != right[:-1])])[: len(place)])
+            times = np.diff(np.append(first, len(place)))
+            place, left, right, target = place[first], left[first], right[first], target[first]
+            group = (np.where(np.isin(right, frequent), left ^ right, right) % np.uint64(groups)).astype(np.int64)
+            order = np.argsort(group, kind="stable")
+            found, starts = np.unique(group[order], return_index=True)
+            rows = [(int(ids[0]) % groups, b"", b"", _pack(ids), _pack(lengths))]
+            for number, own in zip(found, np.split(order, starts[1:]), strict=False):
+                rows.append((int(number), left[own].tobytes(), right[own].tobytes(), _pack(ids[place[own]]), _pack(times[own] * 2 + target[own])))
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows, strict=True)], ["group", "left", "right", "ids", "n"])
+
+    return deal
+
+
+def _score_pairs(n_words: int, n_all: int, n_target: int, frequent: np.ndarray, frequent_counts: np.ndarray):
+    """Per text the sum of what the pairs of one group gain, and the lengths of texts that came along."""
+    share = n_target / max(n_all, 1)
+
+    def score(group: pd.DataFrame) -> pd.DataFrame:
+        texts = group["right"].str.len() == 0
+        ids, lengths = (np.concatenate([np.empty(0, np.int64), *map(_unpack, group.loc[texts, name])]) for name in ("ids", "n"))
+        out = [pd.DataFrame({"id": ids, "n_words": lengths, "gain": 0.0})]
+        pairs = group[~texts]
+        if len(pairs):
+            left, right = (np.frombuffer(b"".join(pairs[name]), np.uint64) for name in ("left", "right"))
+            ids, n = (np.concatenate([*map(_unpack, pairs[name])]) for name in ("ids", "n"))
+            n, of_target = n // 2, n // 2 * (n % 2)
+            words, word = np.unique(right, return_inverse=True)
+            counts = np.stack([np.bincount(word, n), np.bincount(word, of_target)])
+            known = np.isin(words, frequent)
+            counts[:, known] = frequent_counts[:, np.searchsorted(frequent, words[known])]
+            _, pair = np.unique(left * np.uint64(0x9E3779B97F4A7C15) + right, return_inverse=True)
+            both = np.bincount(pair, n)[pair] * share, np.bincount(pair, of_target)[pair]
+            single = counts[0] * share, counts[1]
+            gain = np.log(both[1] + PRIOR * ((single[1] + 1) / (n_target + n_words))[word]) - np.log(both[0] + PRIOR * ((single[0] + 1) / (n_target + n_words))[word])
+            gain -= (np.log(single[1] + PRIOR) - np.log(single[0] + PRIOR))[word]
+            found, at = np.unique(ids, return_inverse=True)
+            out.append(pd.DataFrame({"id": found, "n_words": 0, "gain": np.bincount(at, gain * n)}))
+        return pd.concat(out)
+
+    return score
 
 
 def score_documents(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, n_words, score``: how much better a model of the target documents predicts each text.
 
-    Two word-pair models share one vocabulary, the most frequent words of all
-    documents: one counts the documents in ``target_ids`` (column ``id_col``),
-    the other all. The score is the mean over the words of the background loss
+    Two word-pair models know every word of all documents: one counts the
+    documents in ``target_ids`` (column ``id_col``), the other all. The score
+    is the mean over the words and the end of a text of the background loss
     less the target loss, in nats: higher is more like the target. Texts of
     fewer than two words, null ones included, score 0, as does every text if
-    no document is a target. An empty table gives no rows.
+    no document is a target. An empty table gives no rows. Ids are distinct
+    longs.
+
+    The background's counts are scaled to the size of the target before both
+    are smoothed, so a word too rare to tell the two apart counts for neither.
 
-    The counts cover all documents; a vocabulary of fixed size bounds the
-    table of losses that every task gets (16 MB).
+    Pairs are dealt out by their right word, or by both words if that one is
+    frequent, so a task finds all counts it needs among its own pairs and the
+    short list of frequent words. The loss of a pair also has a part that
+    depends on the left word only; as every word is once left and once right,
+    it is summed over the right words. The target ids go to all executors.
     """
-    words = common_words(docs, text_col)
-    size = len(words) + 1
-    marks = target_ids.select(F.col(id_col).alias("target_id")).distinct()
-    marked = docs.select(id_col, text_col).join(marks, F.col(id_col) == F.col("target_id"), "left").withColumn("is_target", F.col("target_id").isNotNull())
-    counts = count_pairs(marked, words, "is_target", text_col).toArrow()
-    pairs = counts["pair"].to_numpy()
-    gain = pair_losses(pairs, counts["n_all"].to_numpy(), size)
-    if counts["n_target"].to_numpy().any():
-        gain -= pair_losses(pairs, counts["n_target"].to_numpy(), size)
-    else:
-        gain[:] = 0
-    shared = docs.sparkSession.sparkContext.broadcast((words, gain))
-
-    @arrow_udf("struct<n_words: long, score: double>")
-    def score(texts: pa.Array) -> pa.Array:
-        words, gain = shared.value
-        number = {word: i for i, word in enumerate(words)}
-        lengths, scores = [], []
-        for text in texts:
-            ids = _numbers(text.as_py(), number)
-            lengths.append(len(ids))
-            scores.append(float(gain[ids[:-1], ids[1:]].mean(dtype=np.float64)) if len(ids) > 1 else 0.0)
-        return pa.StructArray.from_arrays([pa.array(lengths, pa.int64()), pa.array(scores, pa.float64())], ["n_words", "score"])
-
-    return docs.select(F.col(id_col), score(F.col(text_col)).alias("s")).select(id_col, "s.n_words", "s.score")
+    marks = F.broadcast(target_ids.select(F.col(id_col).alias("target_id")).distinct())
+    marked = docs.join(marks, F.col(id_col) == F.col("target_id"), "left").select(F.col(id_col).cast("long"), text_col, F.col("target_id").isNotNull().alias("is_target"))
+    often = F.when(F.col("n_all") > FREQUENT, F.struct("word", "n_all", "n_target"))
+    total = count_words(marked).agg(F.count("*").alias("words"), F.sum("n_all").alias("n_all"), F.sum("n_target").alias("n_target"), F.collect_list(often).alias("often")).first()
+    rows = np.array([tuple(row) for row in total.often], np.int64).reshape(-1, 3)
+    frequent = rows[:, 0].copy().view(np.uint64)
+    order = np.argsort(frequent)
+    frequent, counts = frequent[order], rows[order, 1:].T.astype(np.float64)
+    n_all = total.n_all or 0
+    dealt = marked.mapInArrow(_deal_pairs(n_all // GROUP_WORDS + 1, frequent), "group long, left binary, right binary, ids binary, n binary")
+    gains = dealt.groupBy("group").applyInPandas(_score_pairs(total.words, n_all, total.n_target or 0, frequent, counts), "id long, n_words long, gain double")
+    sums = gains.groupBy("id").agg(F.sum("n_words").alias("n_words"), F.sum("gain").alias("gain"))
+    return sums.select(F.col("id").alias(id_col), "n_words", F.when(F.col("n_words") > 1, F.col("gain") / (F.col("n_words") + 1)).otherwise(0.0).alias("score"))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import pytest
 from xxhash import xxh64_intdigest
 
+from serieslake.llm import lm_scoring
 from serieslake.llm.components import connected_components
 from serieslake.llm.line_dedup import remove_shared_lines
 from serieslake.llm.lm_scoring import score_documents
@@ -85,6 +88,46 @@ def test_language_model_scores(spark):
     assert score_documents(df.limit(0), target).count() == 0
 
 
+def test_language_models_know_rare_words(spark):
+    """Texts that differ only in words far down the list of frequencies."""
+    rng = random.Random(7)
+    common = [f"common{i}" for i in range(2500)]
+    topics = [[f"{name}{i}" for i in range(40)] for name in ("river", "engine")]
+    rows = [(i, " ".join(word for _ in range(30) for word in (rng.choice(common), rng.choice(topics[i % 2])))) for i in range(200)]
+    rows += [(1000 + i, " ".join(common * 3)) for i in range(30)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = {row.doc_id: row.score for row in score_documents(df, df.where("doc_id < 100 and doc_id % 2 = 1")).collect()}
+    assert min(scores[i] for i in range(101, 200, 2)) > max(scores[i] for i in range(0, 200, 2))
+
+
+def test_language_model_scores_by_definition(spark, monkeypatch):
+    """The same with many groups and frequent words as from plain counts."""
+    monkeypatch.setattr(lm_scoring, "GROUP_WORDS", 500)
+    monkeypatch.setattr(lm_scoring, "FREQUENT", 60)
+    rng = random.Random(9)
+    texts = {i: [rng.choice("the of And a".split()) if rng.random() < 0.4 else word for word in words(rng, rng.randint(0, 40))] for i in range(150)}
+    pairs, single, of = (Counter(), Counter()), (Counter(), Counter()), {}
+    for i, text in texts.items():
+        own = ["", *(word.lower() for word in text), ""]
+        of[i] = list(zip(own, own[1:])) if len(text) > 1 else []
+        for model in (0, 1) if i % 3 == 0 else (0,):
+            pairs[model].update(of[i])
+            single[model].update(right for _, right in of[i])
+    size, share = single[1].total(), single[1].total() / single[0].total()
+
+    def loss(model: int, left: str, right: str) -> float:
+        scale = 1 if model else share
+        prior = (single[model][right] * scale + 1) / (size + len(single[0]))
+        return -math.log((pairs[model][left, right] * scale + 50 * prior) / (single[model][left] * scale + 50))
+
+    df = spark.createDataFrame([(i, "  ".join(text) + "\n") for i, text in texts.items()], "doc_id long, text string")
+    found = {row.doc_id: row for row in score_documents(df, df.where("doc_id % 3 = 0")).collect()}
+    assert len(found) == len(texts)
+    for i, text in texts.items():
+        wanted = sum(loss(0, *pair) - loss(1, *pair) for pair in of[i]) / (len(text) + 1)
+        assert found[i].n_words == len(text) and found[i].score == pytest.approx(wanted, abs=1e-9)
+
+
 def test_clause_grammar():
     assert clause_evidence("..2") > clause_evidence(".-2") == 0
     assert clause_evidence("@.2") > clause_evidence("..2") > clause_evidence(":.2") > 0
