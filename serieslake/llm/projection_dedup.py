@@ -1,8 +1,8 @@
-"""Near-duplicate vectors by sorted projection passes.
+"""Near-duplicate vectors by random projections.
 
-Every pass sorts the vectors by a string of random hash bits, so that near
-vectors come to stand together, and compares each with its neighbours in a
-window of fixed width. Groups from all passes are joined; the links within a
+Every pass deals the vectors into runs with equal random hash bits, so that near
+vectors often share a run, and compares all vectors of a run with each other,
+long runs block by block. Groups from all passes are joined; the links within a
 group are then counted exactly.
 """
 
@@ -22,21 +22,25 @@ from serieslake.llm.components import connected_components
 from serieslake.llm.vectors import matrix, usable_vectors
 from serieslake.session import checkpoint_root
 
-BITS = 62
-WINDOW = 32
+# Vectors to a run, if they are evenly spread.
+RUN = 32
 # Chance to miss a pair right at the threshold in all passes.
 MISS = 1e-4
 BLOCK = 1024
 
 
-def passes_needed(rows: int, threshold: float) -> int:
-    """Passes after which a pair at the threshold has met in a window, but for a chance of ``MISS``."""
-    same_bit = 1 - math.acos(threshold) / math.pi
-    together = same_bit ** math.log2(max(rows / WINDOW, 2))
+def run_bits(rows: int) -> int:
+    """Hash bits that cut evenly spread rows into runs of about ``RUN``."""
+    return int(math.log2(max(rows / RUN, 2)))
+
+
+def passes_needed(bits: int, threshold: float) -> int:
+    """Passes after which a pair at the threshold has shared a run, but for a chance of ``MISS``."""
+    together = (1 - math.acos(threshold) / math.pi) ** bits
     return math.ceil(math.log(MISS) / math.log(1 - together))
 
 
-def hash_strings(vector: Column, passes: int, seed: int = 11) -> Column:
+def hash_bits(vector: Column, passes: int, bits: int, seed: int = 11) -> Column:
     """One long per pass: the signs of random projections."""
 
     @arrow_udf("array<long>")
@@ -44,41 +48,66 @@ def hash_strings(vector: Column, passes: int, seed: int = 11) -> Column:
         rows, rng = matrix(vectors), np.random.default_rng(seed)
         codes = np.empty((len(rows), passes), np.int64)
         for i in range(passes):
-            codes[:, i] = (rows @ rng.standard_normal((rows.shape[1], BITS)) > 0) @ (1 << np.arange(BITS))
+            codes[:, i] = (rows @ rng.standard_normal((rows.shape[1], bits)) > 0) @ (1 << np.arange(bits))
         return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * passes), pa.array(codes.ravel()))
 
     return of_vectors(vector)
 
 
-def _window_links(threshold: float):
-    """Edges between sorted rows of one pass and label within the window."""
+def _run_links(runs: DataFrame, threshold: float) -> DataFrame:
+    """Edges ``a, b`` that join all linked vectors of each run (``pass, label, run, node, vector``).
+
+    A run of more than ``BLOCK`` rows is cut into blocks, and each pair of
+    blocks is compared in a cell of its own, so no task holds a long run.
+    """
+    run = ["pass", "label", "run"]
+    sizes = runs.groupBy(*run).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("blocks > 1").checkpoint()
+    blocks = runs.join(F.broadcast(sizes), run, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    blocks = blocks.withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cell = [*run, "i", "j"]
+    cells = blocks.select(*run, F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node", "vector")
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tail = None
+        held = None
         for batch in batches:
             if not batch.num_rows:
                 continue
-            keys, nodes, rows = np.column_stack([batch.column(0), batch.column(1)]), batch.column(2).to_numpy(), matrix(batch.column(3))
+            rows = matrix(batch.column(7))
             rows /= np.linalg.norm(rows, axis=1, keepdims=True)
-            if tail:
-                keys, nodes, rows = (np.concatenate(both) for both in zip(tail, (keys, nodes, rows), strict=True))
-            tail = keys[-WINDOW:], nodes[-WINDOW:], rows[-WINDOW:]
-            group = np.arange(len(nodes))
-            pairs = [np.empty((2, 0), np.int64)]
-            for step in range(1, min(WINDOW, len(nodes) - 1) + 1):
-                near = np.einsum("ij,ij->i", rows[step:], rows[:-step]) >= threshold
-                at = np.flatnonzero(near & (keys[step:] == keys[:-step]).all(axis=1))
-                pairs.append(np.stack([at, at + step]))
-            a, b = np.concatenate(pairs, axis=1)
-            while (group[a] != group[b]).any():  # one edge a row is enough to hold a group together
-                low = np.minimum(group[a], group[b])
-                np.minimum.at(group, a, low)
-                np.minimum.at(group, b, low)
-                group = group[group]
-            linked = np.flatnonzero(group != np.arange(len(nodes)))
-            yield pa.RecordBatch.from_arrays([pa.array(nodes[linked]), pa.array(nodes[group[linked]])], ["a", "b"])
-
-    return link
+            new = np.column_stack([*batch.columns[:6]]), batch.column(6).to_numpy(), rows
+            held = tuple(map(np.concatenate, zip(held, new, strict=True))) if held else new
+            starts = np.flatnonzero((held[0][1:, :5] != held[0][:-1, :5]).any(axis=1)) + 1
+            if len(starts):  # the last cell may go on in the next batch
+                yield edges(*(column[: starts[-1]] for column in held), starts[:-1])
+                held = tuple(column[starts[-1] :] for column in held)
+        if held:
+            yield edges(*held, np.empty(0, np.int64))
+
+    def edges(keys: np.ndarray, nodes: np.ndarray, rows: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
+        found = [np.empty((2, 0), np.int64)]
+        for start, end in zip([0, *starts], [*starts, len(nodes)], strict=True):
+            if end - start > 1:
+                own, (i, j) = keys[start:end, 5], keys[start, 3:5]
+                left, right = start + np.flatnonzero(own == i), start + np.flatnonzero(own == j)
+                found.append(nodes[_joined(rows[left] @ rows[right].T >= threshold, left, right)])
+        a, b = np.concatenate(found, axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], ["a", "b"])
+
+    return cells.repartition(*cell).sortWithinPartitions(*cell).mapInArrow(link, "a long, b long")
+
+
+def _joined(near: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """One edge a row is enough to hold a group together: from each row to the first left row it is joined to."""
+    none = len(left)
+    low = np.arange(none)
+    while True:
+        low_right = np.where(near, low[:, None], none).min(axis=0, initial=none)
+        lower = np.minimum(low, np.where(near, low_right, none).min(axis=1, initial=none))
+        if (lower == low).all():
+            break
+        low = lower
+    linked = low_right < none
+    return np.concatenate([[left, left[low]], [right[linked], left[low_right[linked]]]], axis=1)
 
 
 def _count_links(members: DataFrame, threshold: float) -> DataFrame:
@@ -117,11 +146,9 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.93, id_col: str
         F.col(id_col).alias("id"), F.col(label_col).alias("label"), F.col(vector_col).alias("vector")
     )
     distinct = usable.groupBy("label", "vector").agg(F.min("id").alias("node"), F.count("*").alias("copies")).checkpoint()
-    passes = passes_needed(distinct.count(), threshold)
-    strings = distinct.select("node", "vector", F.hash("label").alias("label"), F.posexplode(hash_strings(F.col("vector"), passes)).alias("pass", "string"))
-    order = ["pass", "label", "string", "node"]
-    edges = strings.repartitionByRange(*order).sortWithinPartitions(*order).select("pass", "label", "node", "vector").mapInArrow(_window_links(threshold), "a long, b long")
-    groups = connected_components(edges)
+    bits = run_bits(distinct.count())
+    runs = distinct.select("node", "vector", F.hash("label").alias("label"), F.posexplode(hash_bits(F.col("vector"), passes_needed(bits, threshold), bits)).alias("pass", "run"))
+    groups = connected_components(_run_links(runs, threshold))
     members = distinct.join(groups, "node").select("component", "node", "copies", "vector")
     links = _count_links(members, threshold)
     nodes = distinct.join(links, "node", "left").join(groups, "node", "left").select(

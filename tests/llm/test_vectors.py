@@ -74,5 +74,26 @@ def test_groups(spark, vectors):
         assert tuple(found[vec_id]) == (vec_id, 0, vec_id, True)
 
 
+def test_few_links_into_a_dense_group(spark):
+    """Vectors at the rim of many near copies, each linked to one or a few of them."""
+    rng = np.random.default_rng(3)
+    dense = np.eye(1, 64) + 0.2 / 8 * rng.standard_normal((3000, 64)) * (np.arange(64) > 0)
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+    rim = []
+    for side in rng.standard_normal((80, 63)):
+        side = np.append(0, side / np.linalg.norm(side))
+        angles = np.arange(0.7, 0.2, -0.001)
+        turned = np.cos(angles)[:, None] * np.eye(1, 64) + np.sin(angles)[:, None] * side
+        rim.append(turned[np.argmax((turned @ dense.T).max(axis=1) >= 0.9301)])
+    rows = np.concatenate([dense, rim]).astype(np.float32)
+    found = near_duplicate_vectors(spark.createDataFrame([(i, row.tolist(), 1, 0) for i, row in enumerate(rows)], SCHEMA)).toPandas().sort_values("vec_id")
+    rows = rows.astype(np.float64)
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    links = (rows @ rows.T >= 0.93).sum(axis=1) - 1
+    assert 1 <= links[3000:].min() and np.median(links[3000:]) <= 5
+    assert found.n_links.tolist() == links.tolist()
+    assert set(found.component_id) == {0}
+
+
 def test_no_vectors(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
