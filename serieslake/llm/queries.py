@@ -11,12 +11,14 @@ from serieslake.llm.binary_output import pack_matrices
 from serieslake.llm.bpe_transducer import decode_ids, encode_text
 from serieslake.llm.line_dedup import remove_shared_lines
 from serieslake.llm.lm_scoring import score_documents
+from serieslake.llm.mixing import mix_sources
 from serieslake.llm.packing import pack_documents
 from serieslake.llm.prefix_forest import nearest_neighbours
 from serieslake.llm.projection_dedup import near_duplicate_vectors
 from serieslake.llm.simhash import near_duplicates
 from serieslake.llm.token_counts import count_tokens
 from serieslake.llm.toxicity import score_toxicity
+from serieslake.operators.ordering import with_global_position
 from serieslake.sources.tables import read_table
 
 
@@ -86,3 +88,11 @@ def document_groups(spark: SparkSession, root: str) -> DataFrame:
 def training_matrices(spark: SparkSession, root: str) -> DataFrame:
     """All documents as packed rows of token ids; id 50256 ends a document."""
     return pack_matrices(read_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), end_id=50256)
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Words to take from every document so that sources weigh 5, 2, 1, 5, ... in the order of their names."""
+    docs = read_table(spark, root, "documents")
+    names = with_global_position(docs.select("source").distinct(), [F.col("source").isNull(), F.col("source")])
+    weight = F.element_at(F.array(*map(F.lit, (5.0, 2.0, 1.0))), ((F.col("pos") - 1) % 3 + 1).cast("int"))
+    return mix_sources(docs, names.select("source", weight.alias("weight")))
