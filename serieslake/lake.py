@@ -7,6 +7,12 @@ several independent lakes can share one session.
 ``Lake.fresh`` makes a lake for one run. ``Lake.open`` opens a lasting one: it
 keeps the schema of every table beside the data, so that an application whose
 catalog has never seen the tables finds them under the same names.
+
+A partition folder can't hold an empty text apart from NULL. Tables partitioned
+by a text column therefore keep the column in their files, and take their
+folders from a copy of it, ``<column>_folder``, in which an empty text is ``-``.
+Queries by name read the column as it was written; a filter on the copy skips
+folders.
 """
 
 from __future__ import annotations
@@ -16,6 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from serieslake.session import run_folder
 
@@ -23,6 +30,7 @@ ZONES = ("raw", "trusted", "refined", "quarantine")
 # Where a lasting lake notes its tables: one folder per zone and table.
 SCHEMA_FOLDER = "_schemas"
 SCHEMA_COLUMNS = "columns string, keys array<string>, zone string, name string"
+FOLDER = "_folder"
 
 
 def _literal(value) -> str:
@@ -40,6 +48,15 @@ def quote_ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _folder_names(columns: Sequence[str]) -> list[str]:
+    """The copies of text columns that only name partition folders."""
+    return [name for name in columns if name.endswith(FOLDER) and name.removesuffix(FOLDER) in columns]
+
+
+def _folder_label(column: str):
+    return F.when(F.col(column) == "", "-").otherwise(F.col(column)).alias(column + FOLDER)
+
+
 class Lake:
     """Zones and tables under ``root``; database names start with ``prefix``."""
 
@@ -113,7 +130,15 @@ class Lake:
         return self.spark.catalog.tableExists(f"{self.database(zone)}.{table}")
 
     def table(self, zone: str, table: str) -> DataFrame:
-        return self.spark.table(self.name(zone, table))
+        """A table's rows, without the columns that only name its folders."""
+        stored = self.spark.table(self.name(zone, table))
+        return stored.drop(*_folder_names(stored.columns))
+
+    def _as_stored(self, df: DataFrame, zone: str, table: str) -> DataFrame:
+        """Rows in the column order of an existing table, with its folder labels."""
+        columns = self.spark.table(self.name(zone, table)).columns
+        folders = _folder_names(columns)
+        return df.select(*(_folder_label(c.removesuffix(FOLDER)) if c in folders else c for c in columns))
 
     def overwrite(
         self,
@@ -128,6 +153,9 @@ class Lake:
         each partition folder gets few files while adaptive execution may
         still split a hot partition across tasks.
         """
+        texts = [key for key in partition_by if dict(df.dtypes)[key] == "string"]
+        partition_by = [key + FOLDER if key in texts else key for key in partition_by]
+        df = df.select("*", *map(_folder_label, texts))
         writer_df = df.hint("rebalance", *partition_by) if partition_by else df
         writer = writer_df.write.format("parquet").mode("overwrite")
         if partition_by:
@@ -136,7 +164,7 @@ class Lake:
             writer = writer.option("path", self.location(zone, table))
         writer.saveAsTable(self.name(zone, table))
         if self.lasting:
-            self._note_schema(self.table(zone, table), zone, table, partition_by)
+            self._note_schema(self.spark.table(self.name(zone, table)), zone, table, partition_by)
         return self.table(zone, table)
 
     def overwrite_partitions(self, df: DataFrame, zone: str, table: str) -> None:
@@ -150,7 +178,8 @@ class Lake:
         cols = self.spark.catalog.listColumns(f"{self.database(zone)}.{table}")
         keys = [c.name for c in cols if c.isPartition]
         location = self._stored_at(zone, table)
-        df.select(*[c.name for c in cols]).write.mode("overwrite").option(
+        df = self._as_stored(df, zone, table)
+        df.write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy(*keys).parquet(location)
         self._register_partitions(zone, table, df, keys)
@@ -177,8 +206,7 @@ class Lake:
 
     def append(self, df: DataFrame, zone: str, table: str) -> None:
         """Append rows to an existing table, matching its column order."""
-        cols = [c.name for c in self.spark.catalog.listColumns(f"{self.database(zone)}.{table}")]
-        df.select(*cols).write.mode("append").insertInto(self.name(zone, table))
+        self._as_stored(df, zone, table).write.mode("append").insertInto(self.name(zone, table))
         # New files in an existing partition are not seen through cached listings.
         self.spark.sql(f"REFRESH TABLE {self.name(zone, table)}")
 

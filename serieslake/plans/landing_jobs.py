@@ -189,14 +189,6 @@ def purchasing_power(wage: DataFrame, basket: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- writers
 
 
-def with_city_labels(written: DataFrame) -> DataFrame:
-    """A table read back with its empty city labels.
-
-    Partition folders can't tell an empty label from NULL, and no label is NULL.
-    """
-    return written.withColumn("nm_cidade", F.coalesce("nm_cidade", F.lit("")))
-
-
 def write_raw_wage(lake: Lake, raw: DataFrame) -> DataFrame:
     return lake.overwrite(raw, *RAW_WAGE).select(*RAW_WAGE_COLUMNS)
 
@@ -210,13 +202,11 @@ def write_trusted_wage(lake: Lake, wage: DataFrame) -> DataFrame:
 
 
 def write_trusted_basket(lake: Lake, basket: DataFrame) -> DataFrame:
-    written = lake.overwrite(basket, *TRUSTED_BASKET, partition_by=["nm_cidade", "nu_ano"])
-    return with_city_labels(written).select(*BASKET_COLUMNS)
+    return lake.overwrite(basket, *TRUSTED_BASKET, partition_by=["nm_cidade", "nu_ano"]).select(*BASKET_COLUMNS)
 
 
 def write_purchasing_power(lake: Lake, power: DataFrame) -> DataFrame:
-    written = lake.overwrite(power, *REFINED_POWER, partition_by=["nm_cidade", "nu_ano"])
-    return with_city_labels(written).select(*POWER_COLUMNS)
+    return lake.overwrite(power, *REFINED_POWER, partition_by=["nm_cidade", "nu_ano"]).select(*POWER_COLUMNS)
 
 
 def refresh(lake: Lake, lines: DataFrame) -> DataFrame:
@@ -230,7 +220,7 @@ def refresh(lake: Lake, lines: DataFrame) -> DataFrame:
     write_raw_basket(lake, raw_basket(lines))
     write_trusted_wage(lake, trusted_wage(lake.table(*RAW_WAGE)))
     write_trusted_basket(lake, trusted_basket(lake.table(*RAW_BASKET)))
-    power = purchasing_power(lake.table(*TRUSTED_WAGE), with_city_labels(lake.table(*TRUSTED_BASKET)))
+    power = purchasing_power(lake.table(*TRUSTED_WAGE), lake.table(*TRUSTED_BASKET))
     return write_purchasing_power(lake, power)
 
 

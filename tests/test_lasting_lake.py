@@ -50,13 +50,18 @@ def test_a_later_application_finds_the_tables_by_name(spark, tmp_path):
         capture_output=True, text=True, cwd=Path(__file__).parents[1], check=False,
     )
     assert done.returncode == 0, done.stderr[-3000:]
-    want = "[('Lima', 1, 5.0), ('Lima', 2, 5.5), (None, 1, 10.0), (None, 2, 10.0)] 2"
+    want = "[('', 1, 10.0), ('', 2, 10.0), ('Lima', 1, 5.0), ('Lima', 2, 5.5)] 2"
     assert done.stdout.strip() == want
 
 
-def test_empty_city_labels_survive_the_write(spark):
-    found = L.refresh(Lake.fresh(spark), spark.createDataFrame(WAGE + BASKET, SCHEMA))
-    assert {row.nm_cidade for row in found.collect()} == {"Lima", ""}
+def test_empty_city_labels_survive_write_and_rename(spark):
+    lake = Lake.fresh(spark)
+    L.refresh(lake, spark.createDataFrame(WAGE + BASKET, SCHEMA))
+    labels = "SELECT DISTINCT nm_cidade FROM {refined}.%s"
+    assert {row.nm_cidade for row in lake.sql(labels % "tb_poder_compra").collect()} == {"Lima", ""}
+    renamed = lake.rename("refined", "tb_poder_compra", "tb_novo")
+    assert set(renamed.columns) == set(L.POWER_COLUMNS)
+    assert {row.nm_cidade for row in lake.sql(labels % "tb_novo").collect()} == {"Lima", ""}
 
 
 def test_pieces_respelled_cities_and_late_copies(spark):
