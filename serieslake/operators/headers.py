@@ -76,6 +76,8 @@ def value_columns(df: DataFrame, prefix: str) -> list[str]:
 def rename_drop_columns(
     df: DataFrame, rename: Mapping[str, str] | None = None, drop: Sequence[str] = ()
 ) -> DataFrame:
-    """Rename some columns and drop others."""
-    out = df.withColumnsRenamed(dict(rename or {}))
-    return out.drop(*drop) if drop else out
+    """Rename some columns and drop others, by their old names.
+
+    Names match in any case; names that the table lacks are passed over.
+    """
+    return df.drop(*drop).withColumnsRenamed(dict(rename or {}))

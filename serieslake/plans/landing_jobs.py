@@ -189,24 +189,42 @@ def purchasing_power(wage: DataFrame, basket: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- writers
 
 
-def write_raw_wage(lake: Lake, raw: DataFrame) -> DataFrame:
-    return lake.overwrite(raw, *RAW_WAGE).select(*RAW_WAGE_COLUMNS)
+# Each step reads landing lines or stored tables and replaces one stored table
+# whole. Tables are (zone, name); other names give the same rows.
 
 
-def write_raw_basket(lake: Lake, raw: DataFrame) -> DataFrame:
-    return lake.overwrite(raw, *RAW_BASKET).select(*RAW_BASKET_COLUMNS)
+def write_raw_wage(lake: Lake, raw: DataFrame, target: tuple[str, str] = RAW_WAGE) -> DataFrame:
+    return lake.overwrite(raw, *target).select(*RAW_WAGE_COLUMNS)
 
 
-def write_trusted_wage(lake: Lake, wage: DataFrame) -> DataFrame:
-    return lake.overwrite(wage, *TRUSTED_WAGE, partition_by=["nu_ano"]).select(*WAGE_COLUMNS)
+def write_raw_basket(lake: Lake, raw: DataFrame, target: tuple[str, str] = RAW_BASKET) -> DataFrame:
+    return lake.overwrite(raw, *target).select(*RAW_BASKET_COLUMNS)
 
 
-def write_trusted_basket(lake: Lake, basket: DataFrame) -> DataFrame:
-    return lake.overwrite(basket, *TRUSTED_BASKET, partition_by=["nm_cidade", "nu_ano"]).select(*BASKET_COLUMNS)
+def write_trusted_wage(lake: Lake, wage: DataFrame, target: tuple[str, str] = TRUSTED_WAGE) -> DataFrame:
+    return lake.overwrite(wage, *target, partition_by=["nu_ano"]).select(*WAGE_COLUMNS)
 
 
-def write_purchasing_power(lake: Lake, power: DataFrame) -> DataFrame:
-    return lake.overwrite(power, *REFINED_POWER, partition_by=["nm_cidade", "nu_ano"]).select(*POWER_COLUMNS)
+def write_trusted_basket(lake: Lake, basket: DataFrame, target: tuple[str, str] = TRUSTED_BASKET) -> DataFrame:
+    return lake.overwrite(basket, *target, partition_by=["nm_cidade", "nu_ano"]).select(*BASKET_COLUMNS)
+
+
+def write_purchasing_power(lake: Lake, power: DataFrame, target: tuple[str, str] = REFINED_POWER) -> DataFrame:
+    return lake.overwrite(power, *target, partition_by=["nm_cidade", "nu_ano"]).select(*POWER_COLUMNS)
+
+
+def rebuild_trusted_wage(lake: Lake, source: tuple[str, str] = RAW_WAGE, target: tuple[str, str] = TRUSTED_WAGE) -> DataFrame:
+    return write_trusted_wage(lake, trusted_wage(lake.table(*source)), target)
+
+
+def rebuild_trusted_basket(lake: Lake, source: tuple[str, str] = RAW_BASKET, target: tuple[str, str] = TRUSTED_BASKET) -> DataFrame:
+    return write_trusted_basket(lake, trusted_basket(lake.table(*source)), target)
+
+
+def rebuild_purchasing_power(
+    lake: Lake, wage: tuple[str, str] = TRUSTED_WAGE, basket: tuple[str, str] = TRUSTED_BASKET, target: tuple[str, str] = REFINED_POWER
+) -> DataFrame:
+    return write_purchasing_power(lake, purchasing_power(lake.table(*wage), lake.table(*basket)), target)
 
 
 def refresh(lake: Lake, lines: DataFrame) -> DataFrame:
@@ -218,10 +236,9 @@ def refresh(lake: Lake, lines: DataFrame) -> DataFrame:
     lake.create_zones()
     write_raw_wage(lake, raw_wage(lines))
     write_raw_basket(lake, raw_basket(lines))
-    write_trusted_wage(lake, trusted_wage(lake.table(*RAW_WAGE)))
-    write_trusted_basket(lake, trusted_basket(lake.table(*RAW_BASKET)))
-    power = purchasing_power(lake.table(*TRUSTED_WAGE), lake.table(*TRUSTED_BASKET))
-    return write_purchasing_power(lake, power)
+    rebuild_trusted_wage(lake)
+    rebuild_trusted_basket(lake)
+    return rebuild_purchasing_power(lake)
 
 
 # ------------------------------------------------------------ entry points

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from serieslake.functions.numbers import parse_locale_number, round_half_even, safe_ratio
 from serieslake.functions.periods import month_end, period_month, period_year
 from serieslake.lake import Lake
+from serieslake.operators.groups import group_number, stored_groups
 from serieslake.operators.gaps import fill_neighbour_mean
 from serieslake.operators.joins import lookup_join
 from serieslake.operators.latest import latest_per_key
@@ -30,7 +31,11 @@ CLEAN_COLUMNS = [
 QUOTE_KEY = ["city_id", "outlet_id", "item_code", "nu_ano", "nu_mes"]
 CELL_KEY = ["city_id", "item_code", "nu_ano", "nu_mes"]
 CLEAN_TABLE = ("trusted", "tb_cotacao")
-CURRENT_TABLE = ("trusted", "tb_cotacao_atual")
+CURRENT = ("trusted", "tb_cotacao_atual")
+CITY_GROUP = "nu_grupo"
+CURRENT_PARTS = ["nu_ano", CITY_GROUP]
+# Groups of cities in a new table of current quotes, which keeps their number.
+CITY_GROUPS = 8
 QUARANTINE_TABLE = ("quarantine", "tb_cotacao_invalida")
 
 
@@ -95,6 +100,27 @@ def merge_latest(current: DataFrame, updates: DataFrame) -> DataFrame:
     return latest_quotes(current.select(*CLEAN_COLUMNS).unionByName(updates.select(*CLEAN_COLUMNS)))
 
 
+def by_city_group(lake: Lake, rows: DataFrame) -> DataFrame:
+    """Rows with the group of their city in the lake's current-quotes table."""
+    groups = lake.exists(*CURRENT) and stored_groups(lake, *CURRENT, CITY_GROUP)
+    return rows.withColumn(CITY_GROUP, group_number("city_id", groups or CITY_GROUPS))
+
+
+def merge_current(lake: Lake, valid: DataFrame) -> DataFrame:
+    """Merge valid quotes into the lake's current-quotes table, latest entry winning.
+
+    Returns the cells (``CELL_KEY`` and group) that the quotes belong to. Only
+    the years and groups of cities with new quotes are rewritten.
+    """
+    valid = by_city_group(lake, valid.select(*CLEAN_COLUMNS))
+    cells = valid.select(*CELL_KEY, CITY_GROUP).distinct().checkpoint(eager=True)
+    lake.create_empty(valid, *CURRENT, partition_by=CURRENT_PARTS)
+    stored = lake.table(*CURRENT).join(cells.select(*CURRENT_PARTS).distinct(), CURRENT_PARTS, "left_semi")
+    merged = by_city_group(lake, merge_latest(stored, valid)).checkpoint(eager=True)
+    lake.overwrite_partitions(merged, *CURRENT)
+    return cells
+
+
 # ------------------------------------------------------------ price panels
 
 
@@ -270,12 +296,10 @@ def run_quote_clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_quote_dedup_latest(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the clean quotes into an (empty) current-quotes table."""
-    q = QuoteInputs(spark, root)
+    """Merge the clean quotes into the current-quotes table of a new lake."""
     lake = Lake.fresh(spark).create_zones()
-    empty = spark.createDataFrame([], q.clean().schema)
-    merged = merge_latest(empty, q.clean())
-    return lake.overwrite(merged, *CURRENT_TABLE, partition_by=["nu_ano", "nu_mes"]).select(*CLEAN_COLUMNS)
+    merge_current(lake, QuoteInputs(spark, root).clean())
+    return lake.table(*CURRENT).select(*CLEAN_COLUMNS)
 
 
 def run_city_item_month_price(spark: SparkSession, root: str) -> DataFrame:

@@ -3,14 +3,16 @@
 ingest      raw quotes table, each quote_id once
 upsert      current-quotes table, latest entry per outlet-item-month wins;
             invalid quotes go to quarantine
-averages    city-item-month prices recomputed for every touched month
+averages    city-item-month prices recomputed for every touched cell
 alerts      one alert per valid quote entered 30 or more days late
-daily       per-city daily entry counts, final once the lateness bound passes
+daily       per-city daily entry counts, resubmissions counted once, final once
+            the lateness bound passes
 
 Tables are partitioned so a batch touches few partitions: raw quotes,
 quarantine and alerts by entry month (a resubmission has the same
 entered_at as its original, so duplicates are found in the same
-partition), current quotes and averages by (year, month).
+partition), current quotes and averages by year and group of cities. A batch
+rewrites only the years and groups of its own quotes.
 """
 
 from __future__ import annotations
@@ -21,9 +23,13 @@ from pyspark.sql import functions as F
 from serieslake.functions.periods import utc_date, utc_month_start
 from serieslake.lake import Lake
 from serieslake.plans.quotes import (
+    CELL_KEY,
     CLEAN_COLUMNS,
+    CURRENT,
+    CURRENT_PARTS,
+    by_city_group,
     city_item_month_price,
-    merge_latest,
+    merge_current,
     typed_quotes,
 )
 from serieslake.sources.tables import PRICE_QUOTES_SCHEMA, read_table
@@ -31,7 +37,6 @@ from serieslake.streaming.common import run_available, table_stream
 
 RAW_QUOTES = ("raw", "tb_cotacao_stream")
 QUARANTINE = ("quarantine", "tb_cotacao_invalida_stream")
-CURRENT = ("trusted", "tb_cotacao_atual")
 AVERAGES = ("refined", "tb_preco_cidade_item_mes")
 ALERTS = ("refined", "tb_alerta_atraso")
 DAILY = ("refined", "tb_cotacao_diaria")
@@ -73,35 +78,24 @@ def ingest_batch(lake: Lake, batch: DataFrame) -> None:
     _append_new(lake, _entry_month(batch), RAW_QUOTES, ["quote_id"], "entry_month")
 
 
-def _merge_current(lake: Lake, valid: DataFrame) -> DataFrame:
-    """Merge valid quotes into the current table; return the months touched."""
-    months = valid.select("nu_ano", "nu_mes").distinct().checkpoint(eager=True)
-    if not lake.exists(*CURRENT):
-        lake.overwrite(merge_latest(valid.limit(0), valid), *CURRENT, partition_by=["nu_ano", "nu_mes"])
-        return months
-    current = lake.table(*CURRENT).join(months, ["nu_ano", "nu_mes"], "left_semi")
-    merged = merge_latest(current, valid).checkpoint(eager=True)
-    lake.overwrite_partitions(merged, *CURRENT)
-    return months
-
-
 def upsert_batch(lake: Lake, items: DataFrame, batch: DataFrame) -> DataFrame:
-    """Quarantine invalid quotes and merge valid ones; return touched months."""
+    """Quarantine invalid quotes and merge valid ones; return touched cells."""
     typed = typed_quotes(batch, items).checkpoint(eager=True)
     invalid = typed.where(F.col("reason").isNotNull()).select(*QUOTE_COLUMNS, "reason")
     _append_new(lake, _entry_month(invalid), QUARANTINE, ["quote_id"], "entry_month")
     valid = typed.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
-    return _merge_current(lake, valid)
+    return merge_current(lake, valid)
 
 
-def refresh_averages(lake: Lake, months: DataFrame) -> None:
-    """Recompute city-item-month prices for the touched months only."""
-    current = lake.table(*CURRENT).join(months, ["nu_ano", "nu_mes"], "left_semi")
-    fresh = city_item_month_price(current).checkpoint(eager=True)
-    if not lake.exists(*AVERAGES):
-        lake.overwrite(fresh, *AVERAGES, partition_by=["nu_ano", "nu_mes"])
-    else:
-        lake.overwrite_partitions(fresh, *AVERAGES)
+def refresh_averages(lake: Lake, cells: DataFrame) -> None:
+    """Recompute the prices of the touched cells (``CELL_KEY`` and group) only."""
+    parts = cells.select(*CURRENT_PARTS).distinct()
+    current = lake.table(*CURRENT).join(parts, CURRENT_PARTS, "left_semi").join(cells.select(*CELL_KEY), CELL_KEY, "left_semi")
+    fresh = city_item_month_price(current)
+    lake.create_empty(by_city_group(lake, fresh), *AVERAGES, partition_by=CURRENT_PARTS)
+    kept = lake.table(*AVERAGES).join(parts, CURRENT_PARTS, "left_semi").join(cells.select(*CELL_KEY), CELL_KEY, "left_anti")
+    prices = kept.select(fresh.columns).unionByName(fresh)
+    lake.overwrite_partitions(by_city_group(lake, prices).checkpoint(eager=True), *AVERAGES)
 
 
 def alert_batch(lake: Lake, items: DataFrame, batch: DataFrame) -> None:
@@ -119,9 +113,14 @@ def alert_batch(lake: Lake, items: DataFrame, batch: DataFrame) -> None:
 
 def daily_counts(stream: DataFrame, lateness: str = "1 day") -> DataFrame:
     """Quotes entered per city and UTC day; a day is final once the
-    watermark (latest entered_at minus ``lateness``) passes its end."""
+    watermark (latest entered_at minus ``lateness``) passes its end.
+
+    A quote that is submitted again counts once: copies have the same entry
+    time, so one that comes after the watermark is late for its day as well.
+    """
     counted = (
         stream.withWatermark("entered_at", lateness)
+        .dropDuplicatesWithinWatermark(["quote_id"])
         .groupBy(F.window("entered_at", "1 day"), "city_id")
         .agg(F.count("*").alias("n_quotes"))
     )
@@ -149,9 +148,9 @@ def stream_upsert(spark: SparkSession, source: DataFrame, items: DataFrame, lake
     lake.create_zones()
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        months = upsert_batch(lake, items, batch)
+        cells = upsert_batch(lake, items, batch)
         if averages:
-            refresh_averages(lake, months)
+            refresh_averages(lake, cells)
 
     run_available(source, on_batch, _stream_dir(lake, "upsert"), f"{lake.prefix}quote_upsert")
 
