@@ -192,7 +192,11 @@ def decode_stream(ids: Iterable[int], tokens: dict[int, bytes]) -> Iterator[str]
 
 
 def encode_text(text: Column, ranks_path: str) -> Column:
-    """Token ids of a text as ``array<int>``; none for null and empty texts."""
+    """Token ids of a text as ``array<int>``; none for null and empty texts.
+
+    The column counts as non-deterministic, which it is not: Spark would
+    otherwise encode a text again for every use of its ids.
+    """
 
     @arrow_udf("array<int>")
     def of_texts(texts: pa.Array) -> pa.Array:
@@ -200,7 +204,7 @@ def encode_text(text: Column, ranks_path: str) -> Column:
         ends = np.cumsum([0, *(len(row) // 4 for row in rows)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(rows), "<i4")))
 
-    return of_texts(text)
+    return of_texts.asNondeterministic()(text)
 
 
 def decode_ids(ids: Column, ranks_path: str) -> Column:

@@ -13,6 +13,8 @@ from serieslake.session import checkpoint_root
 # Lines whose sketched number of sites is this near the threshold (relative) are counted exactly.
 # Over ten standard errors of a sketch with 2^12 registers.
 NEAR = 0.2
+# White space that may stand around a line, the CR of CR LF texts included.
+SPACE = " \t\r\x0b\x0c\xa0\ufeff"
 
 
 def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
@@ -49,7 +51,7 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = 10, id_col: str = "doc
     checkpoint_root(docs.sparkSession)
     lines = (
         docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(site_col).cast("string"), F.lit("")).alias("site"), F.posexplode(F.split(F.col(text_col), "\n")).alias("pos", "line"))
-        .withColumn("line", F.trim("line"))
+        .withColumn("line", F.btrim("line", F.lit(SPACE)))
         .where("line <> ''")
         .select("id", "site", "pos", F.struct(F.xxhash64("line"), F.xxhash64(F.lit(1), "line")).alias("key"))
         .checkpoint()

@@ -18,9 +18,10 @@ GROUP_WORDS = 1 << 20
 # Pairs that end in a word seen more often than this are spread over all groups.
 FREQUENT = GROUP_WORDS // 8
 # Characters that are split into words at a time.
-CHUNK = 1 << 22
+CHUNK = 1 << 20
 # Stands before the first and after the last word of a text.
 EDGE = np.uint64(0)
+MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
@@ -63,13 +64,13 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(count, "word long, n_all long, n_target long").groupBy("word").agg(F.sum("n_all").alias("n_all"), F.sum("n_target").alias("n_target"))
 
 
-def _pack(numbers: np.ndarray) -> bytes:
+def _pack(numbers: np.ndarray, kind: type = np.int64) -> bytes:
     """Small numbers byte by byte, all lowest bytes first: the many zeros then compress well."""
-    return numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return numbers.astype(kind).view(np.uint8).reshape(len(numbers), -1).T.tobytes() if len(numbers) else b""
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
+def _unpack(packed: bytes, kind: type = np.int64) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
 def _deal_pairs(groups: int, frequent: np.ndarray):
@@ -81,40 +82,46 @@ def _deal_pairs(groups: int, frequent: np.ndarray):
             place, left, right, target = place[order], left[order], right[order], target[order]
             first = np.flatnonzero(np.concatenate([[True], (np.diff(place) != 0) | (left[1:] != left[:-1]) | (right[1:] != right[:-1])])[: len(place)])
             times = np.diff(np.append(first, len(place)))
-            place, left, right, target = place[first], left[first], right[first], target[first]
+            # How often each text has the right word; a hash stands for text and word.
+            _, word, own_words = np.unique(right + place.astype(np.uint64) * MIX, return_inverse=True, return_counts=True)
+            place, left, right, target, own_words = place[first], left[first], right[first], target[first], own_words[word[first]]
             group = (np.where(np.isin(right, frequent), left ^ right, right) % np.uint64(groups)).astype(np.int64)
             order = np.argsort(group, kind="stable")
             found, starts = np.unique(group[order], return_index=True)
-            rows = [(int(ids[0]) % groups, b"", b"", _pack(ids), _pack(lengths))]
+            rows = [(int(ids[0]) % groups, b"", b"", _pack(ids), _pack(lengths, np.int32), b"")]
             for number, own in zip(found, np.split(order, starts[1:]), strict=False):
-                rows.append((int(number), left[own].tobytes(), right[own].tobytes(), _pack(ids[place[own]]), _pack(times[own] * 2 + target[own])))
-            yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows, strict=True)], ["group", "left", "right", "ids", "n"])
+                rows.append((int(number), left[own].tobytes(), right[own].tobytes(), _pack(ids[place[own]]), _pack(times[own] * 2 + target[own], np.int32), _pack(own_words[own], np.int32)))
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows, strict=True)], ["group", "left", "right", "ids", "n", "own_words"])
 
     return deal
 
 
-def _score_pairs(n_words: int, n_all: int, n_target: int, frequent: np.ndarray, frequent_counts: np.ndarray):
+def _score_pairs(n_words: int, n_all: int, n_target: int, n_texts: int, frequent: np.ndarray, frequent_counts: np.ndarray):
     """Per text the sum of what the pairs of one group gain, and the lengths of texts that came along."""
     share = n_target / max(n_all, 1)
 
     def score(group: pd.DataFrame) -> pd.DataFrame:
         texts = group["right"].str.len() == 0
-        ids, lengths = (np.concatenate([np.empty(0, np.int64), *map(_unpack, group.loc[texts, name])]) for name in ("ids", "n"))
-        out = [pd.DataFrame({"id": ids, "n_words": lengths, "gain": 0.0})]
+        ids = np.concatenate([np.empty(0, np.int64), *map(_unpack, group.loc[texts, "ids"])])
+        lengths = np.concatenate([np.empty(0, np.int32), *(_unpack(part, np.int32) for part in group.loc[texts, "n"])])
+        out = [pd.DataFrame({"id": ids, "n_words": lengths.astype(np.int64), "gain": 0.0})]
         pairs = group[~texts]
         if len(pairs):
             left, right = (np.frombuffer(b"".join(pairs[name]), np.uint64) for name in ("left", "right"))
-            ids, n = (np.concatenate([*map(_unpack, pairs[name])]) for name in ("ids", "n"))
-            n, of_target = n // 2, n // 2 * (n % 2)
+            ids = np.concatenate([*map(_unpack, pairs["ids"])])
+            n, own_words = (np.concatenate([_unpack(part, np.int32) for part in pairs[name]]) for name in ("n", "own_words"))
+            n, is_target = n // 2, n % 2
             words, word = np.unique(right, return_inverse=True)
-            counts = np.stack([np.bincount(word, n), np.bincount(word, of_target)])
+            counts = np.stack([np.bincount(word, n), np.bincount(word, n * is_target)])
             known = np.isin(words, frequent)
             counts[:, known] = frequent_counts[:, np.searchsorted(frequent, words[known])]
-            _, pair = np.unique(left * np.uint64(0x9E3779B97F4A7C15) + right, return_inverse=True)
-            both = np.bincount(pair, n)[pair] * share, np.bincount(pair, of_target)[pair]
-            single = counts[0] * share, counts[1]
-            gain = np.log(both[1] + PRIOR * ((single[1] + 1) / (n_target + n_words))[word]) - np.log(both[0] + PRIOR * ((single[0] + 1) / (n_target + n_words))[word])
-            gain -= (np.log(single[1] + PRIOR) - np.log(single[0] + PRIOR))[word]
+            _, pair = np.unique(left * MIX + right, return_inverse=True)
+            # A text is scored by models of the other texts. A target text leaves one target less, which is made up for.
+            others = np.where(is_target, n_texts / max(n_texts - 1, 1), 1.0)
+            both = (np.bincount(pair, n)[pair] - n) * share, (np.bincount(pair, n * is_target)[pair] - n * is_target) * others
+            single = (counts[0][word] - own_words) * share, (counts[1][word] - own_words * is_target) * others
+            gain = np.log(both[1] + PRIOR * (single[1] + 1) / (n_target + n_words)) - np.log(both[0] + PRIOR * (single[0] + 1) / (n_target + n_words))
+            gain -= np.log(single[1] + PRIOR) - np.log(single[0] + PRIOR)
             found, at = np.unique(ids, return_inverse=True)
             out.append(pd.DataFrame({"id": found, "n_words": 0, "gain": np.bincount(at, gain * n)}))
         return pd.concat(out)
@@ -133,6 +140,9 @@ def score_documents(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_i
     no document is a target. An empty table gives no rows. Ids are distinct
     longs.
 
+    A text's own words are left out of both models when it is scored, so a text
+    that helped to make the target model gains nothing by that.
+
     The background's counts are scaled to the size of the target before both
     are smoothed, so a word too rare to tell the two apart counts for neither.
 
@@ -140,18 +150,19 @@ def score_documents(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_i
     frequent, so a task finds all counts it needs among its own pairs and the
     short list of frequent words. The loss of a pair also has a part that
     depends on the left word only; as every word is once left and once right,
-    it is summed over the right words. The target ids go to all executors.
+    it is summed over the right words.
     """
-    marks = F.broadcast(target_ids.select(F.col(id_col).alias("target_id")).distinct())
-    marked = docs.join(marks, F.col(id_col) == F.col("target_id"), "left").select(F.col(id_col).cast("long"), text_col, F.col("target_id").isNotNull().alias("is_target"))
+    marks = target_ids.select(F.col(id_col).alias("target_id")).distinct()
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    marked = texts.join(marks, F.col("id") == F.col("target_id"), "left").select("id", "text", F.col("target_id").isNotNull().alias("is_target"))
     often = F.when(F.col("n_all") > FREQUENT, F.struct("word", "n_all", "n_target"))
     total = count_words(marked).agg(F.count("*").alias("words"), F.sum("n_all").alias("n_all"), F.sum("n_target").alias("n_target"), F.collect_list(often).alias("often")).first()
     rows = np.array([tuple(row) for row in total.often], np.int64).reshape(-1, 3)
     frequent = rows[:, 0].copy().view(np.uint64)
     order = np.argsort(frequent)
     frequent, counts = frequent[order], rows[order, 1:].T.astype(np.float64)
-    n_all = total.n_all or 0
-    dealt = marked.mapInArrow(_deal_pairs(n_all // GROUP_WORDS + 1, frequent), "group long, left binary, right binary, ids binary, n binary")
-    gains = dealt.groupBy("group").applyInPandas(_score_pairs(total.words, n_all, total.n_target or 0, frequent, counts), "id long, n_words long, gain double")
+    n_all, n_texts = total.n_all or 0, marked.where("is_target").count()
+    dealt = marked.mapInArrow(_deal_pairs(n_all // GROUP_WORDS + 1, frequent), "group long, left binary, right binary, ids binary, n binary, own_words binary")
+    gains = dealt.groupBy("group").applyInPandas(_score_pairs(total.words, n_all, total.n_target or 0, n_texts, frequent, counts), "id long, n_words long, gain double")
     sums = gains.groupBy("id").agg(F.sum("n_words").alias("n_words"), F.sum("gain").alias("gain"))
     return sums.select(F.col("id").alias(id_col), "n_words", F.when(F.col("n_words") > 1, F.col("gain") / (F.col("n_words") + 1)).otherwise(0.0).alias("score"))

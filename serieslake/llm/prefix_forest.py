@@ -10,18 +10,21 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from serieslake.llm.vectors import matrix, usable_vectors
+from serieslake.llm.vectors import by_length, matrix, usable_vectors
+from serieslake.session import checkpoint_root
 
 TREES = 64
 BITS = 24
 SHARD_ROWS = 32_768
 QUERY_BLOCK = 20_000
+FOUND = "query_id long, vec_id long, score double"
 
 
 class Forest:
@@ -87,32 +90,38 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 10, recall:
     Returns ``query_id, rank`` (from 1), ``vec_id, score`` (the distance, in
     double precision); ties go to the smaller id. A row with the query's own
     id is left out. ``recall`` is the share of true neighbours to expect.
-    Unusable vectors (see ``usable_vectors``) take no part. Without queries or
-    rows there is no result.
+    Unusable vectors (see ``usable_vectors``) take no part, and a query's
+    neighbours have as many components as it has. Without queries or rows there
+    is no result.
 
-    All rows are searched, shard by shard and without a shuffle; queries are
-    sent to them in blocks of about ``QUERY_BLOCK``, one pass each.
+    All rows are searched, shard by shard and without a shuffle. Queries are
+    sent to them in blocks of about ``QUERY_BLOCK``, one pass each, so that the
+    driver never holds more than one block.
     """
+    checkpoint_root(rows.sparkSession)
     rows = usable_vectors(rows, vector_col).select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
     queries = usable_vectors(queries, vector_col).select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
-    blocks = queries.count() // QUERY_BLOCK + 1
-    found = None
-    for block in range(blocks):
-        some = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toArrow()
-        part = rows.mapInArrow(_searcher(some, k, recall), "query_id long, vec_id long, score double")
-        found = part if found is None else found.unionByName(part)
+    parts = []
+    for of_length in by_length(queries, "vector"):
+        size = F.size("vector")
+        same_length = rows.where(size == of_length.select(size).first()[0])
+        blocks = of_length.count() // QUERY_BLOCK + 1
+        for block in range(blocks):
+            some = of_length.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toArrow()
+            if some.num_rows:
+                part = same_length.mapInArrow(_searcher(some, k, recall), FOUND)
+                parts.append(part.checkpoint() if blocks > 1 else part)
+    found = reduce(DataFrame.unionByName, parts) if parts else rows.sparkSession.createDataFrame([], FOUND)
     nearest = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def _searcher(queries: pa.Table, k: int, recall: float):
     query_ids = queries["id"].to_numpy()
-    vectors = matrix(queries["vector"].combine_chunks()) if len(query_ids) else None
+    vectors = matrix(queries["vector"].combine_chunks())
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, rows in _shards(batches):
-            if vectors is None or rows.shape[1] != vectors.shape[1]:
-                continue
             forest = Forest(ids, rows)
             for at in range(0, len(query_ids), 500):
                 some = query_ids[at : at + 500]

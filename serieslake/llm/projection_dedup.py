@@ -1,15 +1,17 @@
-"""Near-duplicate vectors by random projections.
+"""Near-duplicate vectors by sorted projection passes.
 
-Every pass deals the vectors into runs with equal random hash bits, so that near
-vectors often share a run, and compares all vectors of a run with each other,
-long runs block by block. Groups from all passes are joined; the links within a
-group are then counted exactly.
+Every pass sorts the vectors by a long string of random hash bits, so that near
+vectors come to stand together, and compares each with its neighbours in a
+window of fixed width. Where more vectors than fit into a window begin with the
+same bits, all of them are compared with each other, block by block. Groups from
+all passes are joined; the links within a group are then counted exactly.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -19,41 +21,92 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from serieslake.llm.components import connected_components
-from serieslake.llm.vectors import matrix, usable_vectors
+from serieslake.llm.vectors import by_length, matrix, usable_vectors
 from serieslake.session import checkpoint_root
 
-# Vectors to a run, if they are evenly spread.
-RUN = 32
+BITS = 62
+# Neighbours that a vector is compared with on each side.
+WINDOW = 32
 # Chance to miss a pair right at the threshold in all passes.
 MISS = 1e-4
 BLOCK = 1024
+# Rows whose windows are computed as one matrix.
+BAND = 128
 
 
 def run_bits(rows: int) -> int:
-    """Hash bits that cut evenly spread rows into runs of about ``RUN``."""
-    return int(math.log2(max(rows / RUN, 2)))
+    """First hash bits that evenly spread vectors share with half a window of others."""
+    return int(math.log2(max(2 * rows / WINDOW, 2)))
 
 
 def passes_needed(bits: int, threshold: float) -> int:
-    """Passes after which a pair at the threshold has shared a run, but for a chance of ``MISS``."""
+    """Passes after which a pair at the threshold has shared its first bits, but for a chance of ``MISS``."""
     together = (1 - math.acos(threshold) / math.pi) ** bits
     return math.ceil(math.log(MISS) / math.log(1 - together))
 
 
-def hash_bits(vector: Column, passes: int, bits: int, seed: int = 11) -> Column:
-    """One long per pass: the signs of random projections."""
+def hash_strings(vector: Column, passes: int, seed: int = 11) -> Column:
+    """One long per pass: the signs of random projections. All vectors have the same length."""
 
     @arrow_udf("array<long>")
     def of_vectors(vectors: pa.Array) -> pa.Array:
         rows, rng = matrix(vectors), np.random.default_rng(seed)
         codes = np.empty((len(rows), passes), np.int64)
         for i in range(passes):
-            codes[:, i] = (rows @ rng.standard_normal((rows.shape[1], bits)) > 0) @ (1 << np.arange(bits))
+            codes[:, i] = (rows @ rng.standard_normal((rows.shape[1], BITS)) > 0) @ (1 << np.arange(BITS))
         return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * passes), pa.array(codes.ravel()))
 
     return of_vectors(vector)
 
 
+def _links(distinct: DataFrame, threshold: float) -> DataFrame:
+    """Edges ``a, b`` that join all linked vectors (``label, node, vector``) of one length."""
+    bits = run_bits(distinct.count())
+    hashed = distinct.select("label", "node", "vector", hash_strings(F.col("vector"), passes_needed(bits, threshold)).alias("strings")).checkpoint()
+    passes = hashed.select("label", "node", "vector", F.posexplode("strings").alias("pass", "string"))
+    passes = passes.withColumn("run", F.shiftright("string", BITS - bits))
+    run = ["pass", "label", "run"]
+    long = passes.groupBy(*run).count().where(F.col("count") > WINDOW + 1).select(*run).checkpoint()
+    short = passes.join(long, run, "left_anti").repartitionByRange(*run).sortWithinPartitions("pass", "label", "string", "node")
+    windows = short.select("pass", "label", "node", "vector").mapInArrow(_window_links(threshold), "a long, b long")
+    return windows.unionByName(_run_links(passes.join(long, run, "left_semi"), threshold))
+
+
+def _window_links(threshold: float):
+    """Edges that join the linked vectors within the windows of sorted rows.
+
+    A run of rows with the same first bits is never dealt out to two tasks.
+    """
+
+    def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tail = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = matrix(batch.column(3))
+            new = np.column_stack(batch.columns[:2]), batch.column(2).to_numpy(), rows / np.linalg.norm(rows, axis=1, keepdims=True)
+            keys, nodes, rows = map(np.concatenate, zip(tail, new, strict=True)) if tail else new
+            tail = keys[-WINDOW:], nodes[-WINDOW:], rows[-WINDOW:]
+            found = []
+            for start in range(0, len(nodes), BAND):
+                near = rows[start : start + BAND] @ rows[start : start + BAND + WINDOW].T >= threshold
+                a, b = np.nonzero(near)
+                inside = (b > a) & (b <= a + WINDOW)
+                found.append(start + np.stack([a[inside], b[inside]]))
+            a, b = np.concatenate(found, axis=1)
+            same = (keys[a] == keys[b]).all(axis=1)
+            a, b, group = a[same], b[same], np.arange(len(nodes))
+            while (group[a] != group[b]).any():  # one edge a row is enough to hold a group together
+                low = np.minimum(group[a], group[b])
+                np.minimum.at(group, a, low)
+                np.minimum.at(group, b, low)
+                group = group[group]
+            linked = np.flatnonzero(group != np.arange(len(nodes)))
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[linked]), pa.array(nodes[group[linked]])], ["a", "b"])
+
+    return link
+
+
 def _run_links(runs: DataFrame, threshold: float) -> DataFrame:
     """Edges ``a, b`` that join all linked vectors of each run (``pass, label, run, node, vector``).
 
@@ -61,8 +114,8 @@ def _run_links(runs: DataFrame, threshold: float) -> DataFrame:
     blocks is compared in a cell of its own, so no task holds a long run.
     """
     run = ["pass", "label", "run"]
-    sizes = runs.groupBy(*run).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("blocks > 1").checkpoint()
-    blocks = runs.join(F.broadcast(sizes), run, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    sizes = runs.groupBy(*run).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    blocks = runs.join(sizes, run)
     blocks = blocks.withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     cell = [*run, "i", "j"]
     cells = blocks.select(*run, F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node", "vector")
@@ -138,17 +191,20 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.93, id_col: str
     Returns for every row ``id_col, n_links`` (other vectors linked to it
     directly), ``component_id`` (smallest id reachable over links) and
     ``kept`` (whether that is its own). Rows with a null label or an unusable
-    vector (see ``usable_vectors``) link with nothing. An empty table gives
-    no rows. Equal vectors are compared once.
+    vector (see ``usable_vectors``) link with nothing, and vectors of different
+    lengths don't link. An empty table gives no rows. Equal vectors are
+    compared once.
     """
     checkpoint_root(rows.sparkSession)
     usable = usable_vectors(rows.where(F.col(label_col).isNotNull()), vector_col).select(
         F.col(id_col).alias("id"), F.col(label_col).alias("label"), F.col(vector_col).alias("vector")
     )
     distinct = usable.groupBy("label", "vector").agg(F.min("id").alias("node"), F.count("*").alias("copies")).checkpoint()
-    bits = run_bits(distinct.count())
-    runs = distinct.select("node", "vector", F.hash("label").alias("label"), F.posexplode(hash_bits(F.col("vector"), passes_needed(bits, threshold), bits)).alias("pass", "run"))
-    groups = connected_components(_run_links(runs, threshold))
+    # Labels of any type are told apart by the smallest node that has them.
+    labels = distinct.groupBy("label").agg(F.min("node").alias("number"))
+    numbered = distinct.join(labels, "label").select(F.col("number").alias("label"), "node", "vector")
+    edges = [_links(rows, threshold) for rows in by_length(numbered, "vector", at_least=2)]
+    groups = connected_components(reduce(DataFrame.unionByName, edges) if edges else rows.sparkSession.createDataFrame([], "a long, b long"))
     members = distinct.join(groups, "node").select("component", "node", "copies", "vector")
     links = _count_links(members, threshold)
     nodes = distinct.join(links, "node", "left").join(groups, "node", "left").select(

@@ -115,19 +115,36 @@ def test_language_model_scores_by_definition(spark, monkeypatch):
             single[model].update(right for _, right in of[i])
     size, share = single[1].total(), single[1].total() / single[0].total()
 
-    def loss(model: int, left: str, right: str) -> float:
-        scale = 1 if model else share
-        prior = (single[model][right] * scale + 1) / (size + len(single[0]))
-        return -math.log((pairs[model][left, right] * scale + 50 * prior) / (single[model][left] * scale + 50))
+    targets = sum(i % 3 == 0 for i in texts)
+
+    def loss(model: int, i: int, left: str, right: str) -> float:
+        """Loss of a pair of text i in a model of all other texts."""
+        inside = model == 0 or i % 3 == 0
+        own, own_words = Counter(of[i] * inside), Counter([right for _, right in of[i]] * inside)
+        scale = share if model == 0 else targets / (targets - 1) if inside else 1
+        prior = ((single[model][right] - own_words[right]) * scale + 1) / (size + len(single[0]))
+        return -math.log(((pairs[model][left, right] - own[left, right]) * scale + 50 * prior) / ((single[model][left] - own_words[left]) * scale + 50))
 
     df = spark.createDataFrame([(i, "  ".join(text) + "\n") for i, text in texts.items()], "doc_id long, text string")
     found = {row.doc_id: row for row in score_documents(df, df.where("doc_id % 3 = 0")).collect()}
     assert len(found) == len(texts)
     for i, text in texts.items():
-        wanted = sum(loss(0, *pair) - loss(1, *pair) for pair in of[i]) / (len(text) + 1)
+        wanted = sum(loss(0, i, *pair) - loss(1, i, *pair) for pair in of[i]) / (len(text) + 1)
         assert found[i].n_words == len(text) and found[i].score == pytest.approx(wanted, abs=1e-9)
 
 
+def test_labelled_texts_score_like_others_of_their_kind(spark):
+    """All texts come from one distribution, so it must not show which of them are targets."""
+    rng = random.Random(12)
+    vocabulary = [f"w{i}" for i in range(3000)]
+    weights = [1 / (i + 3) for i in range(3000)]
+    rows = [(i, " ".join(rng.choices(vocabulary, weights, k=120)), 0) for i in range(600)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, target_id int")
+    scores = {row.doc_id: row.score for row in score_documents(df, df.where("doc_id % 2 = 0")).collect()}
+    above = sum(scores[i] > scores[j] for i in range(0, 600, 2) for j in range(1, 600, 2)) / 300**2
+    assert 0.42 < above < 0.58
+
+
 def test_clause_grammar():
     assert clause_evidence("..2") > clause_evidence(".-2") == 0
     assert clause_evidence("@.2") > clause_evidence("..2") > clause_evidence(":.2") > 0

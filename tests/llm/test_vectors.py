@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from serieslake.llm import prefix_forest
 from serieslake.llm.prefix_forest import nearest_neighbours
 from serieslake.llm.projection_dedup import near_duplicate_vectors
 
@@ -95,5 +96,33 @@ def test_few_links_into_a_dense_group(spark):
     assert set(found.component_id) == {0}
 
 
+def test_vectors_of_two_lengths(spark, monkeypatch):
+    monkeypatch.setattr(prefix_forest, "QUERY_BLOCK", 40)
+    rng = np.random.default_rng(5)
+    base = {size: np.repeat(rng.standard_normal((20, size)), 5, axis=0) for size in (8, 12)}
+    base = {size: rows + 0.05 * rng.standard_normal(rows.shape) for size, rows in base.items()}
+    rows = [(100 * size + i, row.tolist(), 1, 0) for size, own in base.items() for i, row in enumerate(own.astype(np.float32))]
+    df = spark.createDataFrame([*rows, (1, [1.0, 2.0], 1, 0)], SCHEMA)
+    groups = {row.vec_id: row for row in near_duplicate_vectors(df).collect()}
+    found = nearest_neighbours(df, df, k=3).toPandas()
+    for size in base:
+        own = np.array([row[1] for row in rows if len(row[1]) == size])
+        unit = own / np.linalg.norm(own, axis=1, keepdims=True)
+        assert [groups[100 * size + i].n_links for i in range(len(own))] == ((unit @ unit.T >= 0.93).sum(axis=1) - 1).tolist()
+        distances = np.sqrt(((own[:, None] - own) ** 2).sum(axis=2))
+        wanted = np.argsort(distances, axis=1)[:, 1:4] + 100 * size
+        hits = [len(set(found.vec_id[found.query_id == 100 * size + i]) & set(near)) for i, near in enumerate(wanted)]
+        assert np.mean(hits) / 3 >= 0.95
+    assert tuple(groups[1]) == (1, 0, 1, True) and not (found.query_id == 1).any()
+
+
+def test_text_labels(spark):
+    rows = [(i, [1.0, 0.1 * (i % 3)], f"label {i % 4}" if i % 5 else None) for i in range(60)]
+    found = {row.vec_id: row for row in near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label string")).collect()}
+    for i, _, label in rows:
+        mates = [j for j, _, other in rows if label is not None and other == label]
+        assert (found[i].n_links, found[i].component_id) == ((len(mates) - 1, min(mates)) if mates else (0, i))
+
+
 def test_no_vectors(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
