@@ -28,7 +28,7 @@ WORDS = {
     PLAIN: "idiot idiots stupid moron morons scum loser losers pathetic worthless disgusting",
     THREAT: "kill hurt destroy beat burn stab shoot strangle",
     INTENT: "will gonna shall must should i'll we'll",
-    TARGET: "you your you're he she they them him her these those people everyone",
+    TARGET: "you your you're yourself he she they them him her people everyone",
     NOT: "not never no isn't aren't wasn't don't nicht kein keine pas jamais nunca",
     REPORT: "said says wrote called quoted reportedly allegedly claimed sagte schrieb dit dijo",
 }
@@ -38,9 +38,14 @@ PRIOR = -2.5
 WEIGHT = {MILD: 2.0, PLAIN: 4.5, STRONG: 6.0}
 
 # Each transducer: (state, symbol) -> (next state, weight). A pair that is
-# not listed goes to the state given for OTHER, or stays, without weight.
+# not listed stays in its state, without weight.
 INSULTS = {("", s): ("", w) for s, w in WEIGHT.items()}
-THREATS = {("", INTENT): ("intent", 0.0), ("intent", THREAT): ("act", 1.0), ("act", TARGET): ("", 3.5)}
+# At most one word may stand between intent, act and target: "will beat the eggs and serve them" is no threat.
+THREATS = {
+    ("", INTENT): ("intent", 0.0), ("intent", OTHER): ("intent far", 0.0), ("intent far", OTHER): ("", 0.0), ("intent far", INTENT): ("intent", 0.0),
+    **{(state, THREAT): ("act", 0.0) for state in ("intent", "intent far")},
+    ("act", OTHER): ("act far", 0.0), ("act far", OTHER): ("", 0.0), **{(state, TARGET): ("", 4.5) for state in ("act", "act far")},
+}
 TARGETS = {
     ("", TARGET): ("near", 0.0), ("near", OTHER): ("far", 0.0), ("far", OTHER): ("", 0.0),
     **{(state, head): ("", 1.0) for state in ("near", "far") for head in (MILD, PLAIN, STRONG)},
@@ -185,7 +190,9 @@ def _symbols(insults: tuple[tuple[str, str], ...]) -> Symbols:
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """All rows and columns of ``docs`` with ``toxicity``, from 0 to 1; from 0.5 on a text counts as toxic.
+    """All rows of ``docs`` with ``toxicity``, from 0 to 1; from 0.5 on a text counts as toxic.
+
+    All other columns stay; an earlier ``toxicity`` is replaced.
 
     ``labels`` (``id_col, toxic``) are the rows to learn from. Null and empty
     texts get a low score. An empty table gives no rows.

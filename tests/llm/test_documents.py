@@ -14,7 +14,7 @@ from serieslake.llm.components import connected_components
 from serieslake.llm.line_dedup import remove_shared_lines
 from serieslake.llm.lm_scoring import score_documents
 from serieslake.llm.simhash import fingerprint, near_duplicates
-from serieslake.llm.toxicity import clause_evidence, score_toxicity
+from serieslake.llm.toxicity import PRIOR, Symbols, clause_evidence, evidence, score_toxicity
 
 
 def words(rng: random.Random, n: int) -> list[str]:
@@ -151,6 +151,20 @@ def test_clause_grammar():
     assert clause_evidence(">!@") > clause_evidence(".!.") == 0
 
 
+@pytest.mark.parametrize(("text", "toxic"), [
+    ("We will beat the eggs and serve them warm.", False),
+    ("You should burn these calories daily.", False),
+    ("Nobody will hurt the plants that you water.", False),
+    ("They said he will not hurt you.", False),
+    ("I will kill you.", True),
+    ("Tomorrow we'll really hurt your people!", True),
+    ("You idiot, go home.", True),
+])
+def test_threats_are_close_together(text, toxic):
+    """Made-up sentences; nothing is learned from labels."""
+    assert (PRIOR + evidence(text, Symbols({})) >= 0) == toxic
+
+
 def test_toxicity_learns_insults_and_reads_clauses(spark):
     rng = random.Random(8)
     insults = ["grumblo", "snarfit", "blorpen"]  # invented words
