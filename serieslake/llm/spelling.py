@@ -22,7 +22,7 @@ from serieslake.session import checkpoint_root
 
 RUN = regex.compile(r"[A-Za-zÀ-ÿ]+")
 # Distinct words that a task counts before it passes the counts on.
-HELD_WORDS = 500_000
+HELD_WORDS = 200_000
 # Words to a block; a longer bucket is compared block by block.
 BLOCK = 4096
 # Rows and columns of a matrix of word pairs. Short buckets share one.
@@ -167,7 +167,9 @@ def near_words(words: DataFrame) -> DataFrame:
     ``best`` is the most frequent of these, of several the first in code-point order.
     """
     cells = _cells(words)
-    found = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(_compare, "word string, n_near long, best string, best_n long")
+    # Comparing takes long for few bytes, so the number of tasks must not follow from the bytes.
+    tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = cells.repartition(tasks, "cell").sortWithinPartitions("cell").mapInArrow(_compare, "word string, n_near long, best string, best_n long")
     best = F.min(F.struct((-F.col("best_n")).alias("less"), "best")).alias("first")
     return found.groupBy("word").agg(F.sum("n_near").alias("n_near"), best).select("word", "n_near", "first.best", (-F.col("first.less")).alias("best_n"))
 
