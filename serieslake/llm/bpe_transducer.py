@@ -14,11 +14,11 @@ import codecs
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
@@ -175,36 +175,51 @@ def piece_encoder(path: str) -> ChunkMemo:
 
 
 @lru_cache(maxsize=2)
-def vocabulary(path: str) -> dict[int, bytes]:
-    return {rank: token for token, rank in read_ranks(path).items()}
+def vocabulary(path: str) -> pa.Array:
+    """Token bytes by id; null for ids without a token."""
+    ranks = read_ranks(path)
+    tokens = [None] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return pa.array(tokens, pa.binary())
 
 
-def decode_stream(ids: Iterable[int], tokens: dict[int, bytes]) -> Iterator[str]:
-    """Text of a stream of token ids, as soon as its characters are whole.
+def decode_stream(parts: Iterable[np.ndarray], tokens: pa.Array) -> Iterator[str]:
+    """Text of a stream of token ids that arrives in parts, as soon as its characters are whole.
 
     Bytes that are not UTF-8 become U+FFFD.
     """
     decoder = codecs.getincrementaldecoder("utf-8")("replace")
-    ids = iter(ids)
-    while some := list(islice(ids, DECODE_TOKENS)):
-        yield decoder.decode(b"".join(map(tokens.__getitem__, some)))
+    for ids in parts:
+        found = tokens.take(pa.array(ids))
+        if found.null_count:
+            raise ValueError("an id has no token")
+        size = pc.sum(pc.binary_length(found)).as_py() or 0
+        yield decoder.decode(memoryview(found.buffers()[2] or b"")[:size])
     yield decoder.decode(b"", final=True)
 
 
-def encode_text(text: Column, ranks_path: str) -> Column:
-    """Token ids of a text as ``array<int>``; none for null and empty texts.
+def _encoded(texts: pa.Array, ranks_path: str) -> list[np.ndarray]:
+    return [np.frombuffer(b"".join(own), np.int32) for own in piece_encoder(ranks_path)(text.as_py() for text in texts)]
 
-    The column counts as non-deterministic, which it is not: Spark would
-    otherwise encode a text again for every use of its ids.
-    """
+
+def _decoded(ids: np.ndarray, tokens: pa.Array) -> str:
+    return "".join(decode_stream((ids[i : i + DECODE_TOKENS] for i in range(0, len(ids), DECODE_TOKENS)), tokens))
+
+
+def _id_lists(rows: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *rows])))
+
+
+def encode_text(text: Column, ranks_path: str) -> Column:
+    """Token ids of a text as ``array<int>``; none for null and empty texts."""
 
     @arrow_udf("array<int>")
     def of_texts(texts: pa.Array) -> pa.Array:
-        rows = [b"".join(own) for own in piece_encoder(ranks_path)(text.as_py() for text in texts)]
-        ends = np.cumsum([0, *(len(row) // 4 for row in rows)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(rows), "<i4")))
+        return _id_lists(_encoded(texts, ranks_path))
 
-    return of_texts.asNondeterministic()(text)
+    return of_texts(text)
 
 
 def decode_ids(ids: Column, ranks_path: str) -> Column:
@@ -213,7 +228,21 @@ def decode_ids(ids: Column, ranks_path: str) -> Column:
     @arrow_udf("string")
     def of_ids(rows: pa.Array) -> pa.Array:
         tokens = vocabulary(ranks_path)
-        ids = (row.values.to_numpy().tolist() if row.is_valid else () for row in rows)
-        return pa.array(["".join(decode_stream(own, tokens)) for own in ids], pa.string())
+        return pa.array([_decoded(row.values.to_numpy(), tokens) if row.is_valid else "" for row in rows], pa.string())
 
     return of_ids(ids)
+
+
+def round_trip(text: Column, ranks_path: str) -> Column:
+    """The ``ids`` of a text and the ``text`` decoded from them, as a struct.
+
+    The same as ``encode_text`` and ``decode_ids`` in one visit to Python, with
+    each text encoded once.
+    """
+
+    @arrow_udf("ids array<int>, text string")
+    def of_texts(texts: pa.Array) -> pa.Array:
+        rows, tokens = _encoded(texts, ranks_path), vocabulary(ranks_path)
+        return pa.StructArray.from_arrays([_id_lists(rows), pa.array([_decoded(ids, tokens) for ids in rows], pa.string())], ["ids", "text"])
+
+    return of_texts(text)

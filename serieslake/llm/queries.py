@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from serieslake.llm.binary_output import pack_matrices
-from serieslake.llm.bpe_transducer import decode_ids, encode_text
+from serieslake.llm.bpe_transducer import round_trip
 from serieslake.llm.line_dedup import remove_shared_lines
 from serieslake.llm.lm_scoring import score_documents
 from serieslake.llm.mixing import mix_sources
@@ -37,12 +37,12 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = read_table(spark, root, "documents").select("doc_id", encode_text(F.col("text"), ranks).alias("ids"))
-    return encoded.select(
+    tokens = read_table(spark, root, "documents").select("doc_id", round_trip(F.col("text"), ranks).alias("tokens"))
+    return tokens.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("tokens.text", 256).alias("decoded_sha256"),
     )
 
 

@@ -6,13 +6,14 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from serieslake.llm.binary_output import best_fit, pack_matrices, unpack_matrices
-from serieslake.llm.bpe_transducer import Transducer, decode_ids, decode_stream, encode_text, read_ranks, vocabulary
+from serieslake.llm.bpe_transducer import Transducer, decode_ids, decode_stream, encode_text, read_ranks, round_trip, vocabulary
 from serieslake.llm.chunks import BYTE_LEVEL_PATTERN, cut_words, piece_of
 from serieslake.llm.packing import pack_documents
 from serieslake.llm.token_bytes import word_tokenizer
@@ -58,6 +59,8 @@ def test_encode_and_decode(docs, tiktoken_ids):
     for row in rows:
         assert row.tokens == tiktoken_ids[row.doc_id]
         assert row.back == (row.text or "")
+    for row in docs.select("doc_id", "text", round_trip(F.col("text"), path).alias("both")).collect():
+        assert (row.both.ids, row.both.text) == (tiktoken_ids[row.doc_id], row.text or "")
 
 
 def test_transducer_writes_tokens_of_long_pieces_early():
@@ -66,9 +69,12 @@ def test_transducer_writes_tokens_of_long_pieces_early():
 
 
 def test_decoding_joins_characters_split_over_tokens():
-    tokens = {i: bytes([i]) for i in range(256)}
-    assert "".join(decode_stream("é中🎉".encode(), tokens)) == "é中🎉"
-    assert "".join(decode_stream(b"a\xff", tokens)) == "a�"
+    tokens = pa.array([bytes([i]) for i in range(256)] + [None], pa.binary())
+    parts = [np.array([byte]) for byte in "é中🎉".encode()]
+    assert [*decode_stream(parts, tokens)] == ["", "é", "", "", "中", "", "", "", "🎉", ""]
+    assert "".join(decode_stream([np.array([97, 255])], tokens)) == "a�"
+    with pytest.raises(ValueError, match="no token"):
+        list(decode_stream([np.array([256])], tokens))
 
 
 def test_token_counts(docs):
@@ -133,4 +139,4 @@ def test_empty_table(spark):
     assert pack_documents(none, tokenizer_file("word_bpe_49k.json")).count() == 0
     assert pack_matrices(none, tokenizer_file("byte_bpe_50k.tiktoken"), 50256).count() == 0
     assert count_tokens(none, tokenizer_file("byte_bpe_50k.json")).count() == 0
-    assert vocabulary(tokenizer_file("byte_bpe_50k.tiktoken"))[0] == b"!"
+    assert vocabulary(tokenizer_file("byte_bpe_50k.tiktoken"))[0].as_py() == b"!"
