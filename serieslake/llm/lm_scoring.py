@@ -11,14 +11,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from serieslake.session import checkpoint_root
+
 # Weight of the single-word model within the word-pair model, in tokens.
 PRIOR = 50.0
 # Words to a group of pairs that one task counts and scores, on average.
 GROUP_WORDS = 1 << 20
 # Pairs that end in a word seen more often than this are spread over all groups.
 FREQUENT = GROUP_WORDS // 8
+# Target ids that are sent to all executors; of more, the texts are shuffled to meet them.
+SENT_IDS = 2_000_000
 # Characters that are split into words at a time.
-CHUNK = 1 << 20
+CHUNK = 1 << 21
 # Stands before the first and after the last word of a text.
 EDGE = np.uint64(0)
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -74,7 +78,10 @@ def _unpack(packed: bytes, kind: type = np.int64) -> np.ndarray:
 
 
 def _deal_pairs(groups: int, frequent: np.ndarray):
-    """Every text's distinct pairs, packed by group; pairs with one rare right word share a group."""
+    """Every text's distinct pairs, packed by group; pairs with one rare right word share a group.
+
+    The left words of a right word are told apart by half of their hash.
+    """
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, lengths, place, left, right, target in _chunks(batches):
@@ -90,7 +97,7 @@ def _deal_pairs(groups: int, frequent: np.ndarray):
             found, starts = np.unique(group[order], return_index=True)
             rows = [(int(ids[0]) % groups, b"", b"", _pack(ids), _pack(lengths, np.int32), b"")]
             for number, own in zip(found, np.split(order, starts[1:]), strict=False):
-                rows.append((int(number), left[own].tobytes(), right[own].tobytes(), _pack(ids[place[own]]), _pack(times[own] * 2 + target[own], np.int32), _pack(own_words[own], np.int32)))
+                rows.append((int(number), (left[own] >> np.uint64(32)).astype(np.uint32).tobytes(), right[own].tobytes(), _pack(ids[place[own]]), _pack(times[own] * 2 + target[own], np.int32), _pack(own_words[own], np.int32)))
             yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows, strict=True)], ["group", "left", "right", "ids", "n", "own_words"])
 
     return deal
@@ -107,7 +114,7 @@ def _score_pairs(n_words: int, n_all: int, n_target: int, n_texts: int, frequent
         out = [pd.DataFrame({"id": ids, "n_words": lengths.astype(np.int64), "gain": 0.0})]
         pairs = group[~texts]
         if len(pairs):
-            left, right = (np.frombuffer(b"".join(pairs[name]), np.uint64) for name in ("left", "right"))
+            left, right = (np.frombuffer(b"".join(pairs[name]), kind) for name, kind in (("left", np.uint32), ("right", np.uint64)))
             ids = np.concatenate([*map(_unpack, pairs["ids"])])
             n, own_words = (np.concatenate([_unpack(part, np.int32) for part in pairs[name]]) for name in ("n", "own_words"))
             n, is_target = n // 2, n % 2
@@ -115,7 +122,7 @@ def _score_pairs(n_words: int, n_all: int, n_target: int, n_texts: int, frequent
             counts = np.stack([np.bincount(word, n), np.bincount(word, n * is_target)])
             known = np.isin(words, frequent)
             counts[:, known] = frequent_counts[:, np.searchsorted(frequent, words[known])]
-            _, pair = np.unique(left * MIX + right, return_inverse=True)
+            _, pair = np.unique(left.astype(np.uint64) * MIX + right, return_inverse=True)
             # A text is scored by models of the other texts. A target text leaves one target less, which is made up for.
             others = np.where(is_target, n_texts / max(n_texts - 1, 1), 1.0)
             both = (np.bincount(pair, n)[pair] - n) * share, (np.bincount(pair, n * is_target)[pair] - n * is_target) * others
@@ -152,7 +159,10 @@ def score_documents(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_i
     depends on the left word only; as every word is once left and once right,
     it is summed over the right words.
     """
-    marks = target_ids.select(F.col(id_col).alias("target_id")).distinct()
+    checkpoint_root(docs.sparkSession)
+    marks = target_ids.select(F.col(id_col).cast("long").alias("target_id")).distinct().checkpoint()
+    if marks.count() <= SENT_IDS:  # the texts then stay where they are
+        marks = F.broadcast(marks)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     marked = texts.join(marks, F.col("id") == F.col("target_id"), "left").select("id", "text", F.col("target_id").isNotNull().alias("is_target"))
     often = F.when(F.col("n_all") > FREQUENT, F.struct("word", "n_all", "n_target"))
