@@ -21,6 +21,8 @@ GROUP_WORDS = 1 << 20
 FREQUENT = GROUP_WORDS // 8
 # Target ids that are sent to all executors; of more, the texts are shuffled to meet them.
 SENT_IDS = 2_000_000
+# Sums of single groups that a task holds before it adds them up.
+HELD_SUMS = 2_000_000
 # Characters that are split into words at a time.
 CHUNK = 1 << 21
 # Stands before the first and after the last word of a text.
@@ -103,15 +105,19 @@ def _deal_pairs(groups: int, frequent: np.ndarray):
     return deal
 
 
-def _score_pairs(n_words: int, n_all: int, n_target: int, n_texts: int, frequent: np.ndarray, frequent_counts: np.ndarray):
-    """Per text the sum of what the pairs of one group gain, and the lengths of texts that came along."""
+def _score_pairs(parts: int, n_words: int, n_all: int, n_target: int, n_texts: int, frequent: np.ndarray, frequent_counts: np.ndarray):
+    """What the pairs of one group gain per text, and the lengths of texts that came along.
+
+    A text has pairs in most groups. Its sums are therefore not rows of their
+    own, but packed by part, a hash of the text's id.
+    """
     share = n_target / max(n_all, 1)
 
     def score(group: pd.DataFrame) -> pd.DataFrame:
         texts = group["right"].str.len() == 0
         ids = np.concatenate([np.empty(0, np.int64), *map(_unpack, group.loc[texts, "ids"])])
         lengths = np.concatenate([np.empty(0, np.int32), *(_unpack(part, np.int32) for part in group.loc[texts, "n"])])
-        out = [pd.DataFrame({"id": ids, "n_words": lengths.astype(np.int64), "gain": 0.0})]
+        sums = [(ids, lengths, np.zeros(len(ids)))]
         pairs = group[~texts]
         if len(pairs):
             left, right = (np.frombuffer(b"".join(pairs[name]), kind) for name, kind in (("left", np.uint32), ("right", np.uint64)))
@@ -130,12 +136,36 @@ def _score_pairs(n_words: int, n_all: int, n_target: int, n_texts: int, frequent
             gain = np.log(both[1] + PRIOR * (single[1] + 1) / (n_target + n_words)) - np.log(both[0] + PRIOR * (single[0] + 1) / (n_target + n_words))
             gain -= np.log(single[1] + PRIOR) - np.log(single[0] + PRIOR)
             found, at = np.unique(ids, return_inverse=True)
-            out.append(pd.DataFrame({"id": found, "n_words": 0, "gain": np.bincount(at, gain * n)}))
-        return pd.concat(out)
+            sums.append((found, np.zeros(len(found), np.int32), np.bincount(at, gain * n)))
+        ids, lengths, gains = map(np.concatenate, zip(*sums, strict=True))
+        part = (ids.astype(np.uint64) * MIX >> np.uint64(32)) % np.uint64(parts)
+        order = np.argsort(part, kind="stable")
+        found, starts = np.unique(part[order], return_index=True)
+        rows = [(int(number), _pack(ids[own]), _pack(lengths[own], np.int32), gains[own].tobytes()) for number, own in zip(found, np.split(order, starts[1:]), strict=False)]
+        return pd.DataFrame(rows, columns=["part", "ids", "n_words", "gains"])
 
     return score
 
 
+def _add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sums of each text over all groups. Holds one sum per text, and a bounded number to be added."""
+    held, n = [(np.empty(0, np.int64), np.empty(0), np.empty(0))], 0
+
+    def added() -> tuple[np.ndarray, ...]:
+        ids, lengths, gains = map(np.concatenate, zip(*held, strict=True))
+        ids, at = np.unique(ids, return_inverse=True)
+        return ids, np.bincount(at, lengths, len(ids)), np.bincount(at, gains, len(ids))
+
+    for batch in batches:
+        for _, ids, lengths, gains in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            held.append((_unpack(ids), _unpack(lengths, np.int32), np.frombuffer(gains)))
+            n += len(held[-1][0])
+            if n > HELD_SUMS:
+                held, n = [added()], 0
+    ids, lengths, gains = added()
+    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(lengths.astype(np.int64)), pa.array(gains)], ["id", "n_words", "gain"])
+
+
 def score_documents(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, n_words, score``: how much better a model of the target documents predicts each text.
 
@@ -173,6 +203,8 @@ def score_documents(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_i
     frequent, counts = frequent[order], rows[order, 1:].T.astype(np.float64)
     n_all, n_texts = total.n_all or 0, marked.where("is_target").count()
     dealt = marked.mapInArrow(_deal_pairs(n_all // GROUP_WORDS + 1, frequent), "group long, left binary, right binary, ids binary, n binary, own_words binary")
-    gains = dealt.groupBy("group").applyInPandas(_score_pairs(total.words, n_all, total.n_target or 0, n_texts, frequent, counts), "id long, n_words long, gain double")
-    sums = gains.groupBy("id").agg(F.sum("n_words").alias("n_words"), F.sum("gain").alias("gain"))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    score = _score_pairs(parts, total.words, n_all, total.n_target or 0, n_texts, frequent, counts)
+    gains = dealt.groupBy("group").applyInPandas(score, "part long, ids binary, n_words binary, gains binary")
+    sums = gains.repartition(parts, "part").mapInArrow(_add_up, "id long, n_words long, gain double")
     return sums.select(F.col("id").alias(id_col), "n_words", F.when(F.col("n_words") > 1, F.col("gain") / (F.col("n_words") + 1)).otherwise(0.0).alias("score"))
