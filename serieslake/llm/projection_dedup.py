@@ -63,13 +63,18 @@ def _links(distinct: DataFrame, threshold: float) -> DataFrame:
     """Edges ``a, b`` that join all linked vectors (``label, node, vector``) of one length."""
     bits = run_bits(distinct.count())
     hashed = distinct.select("label", "node", "vector", hash_strings(F.col("vector"), passes_needed(bits, threshold)).alias("strings")).checkpoint()
-    passes = hashed.select("label", "node", "vector", F.posexplode("strings").alias("pass", "string"))
-    passes = passes.withColumn("run", F.shiftright("string", BITS - bits))
     run = ["pass", "label", "run"]
-    long = passes.groupBy(*run).count().where(F.col("count") > WINDOW + 1).select(*run).checkpoint()
-    short = passes.join(long, run, "left_anti").repartitionByRange(*run).sortWithinPartitions("pass", "label", "string", "node")
+    first_bits = F.shiftright("string", BITS - bits).alias("run")
+    places = hashed.select("label", "node", F.posexplode("strings").alias("pass", "string")).select("label", "node", "pass", first_bits)
+    long = places.groupBy(*run).count().where(F.col("count") > WINDOW + 1).select(*run)
+    # Vectors are copied for each pass only after it is known which runs are long.
+    in_long = places.join(long, run, "left_semi").groupBy("node").agg(F.collect_set("pass").alias("long"))
+    marked = hashed.join(in_long, "node", "left").checkpoint()
+    is_long = F.coalesce(F.array_contains("long", F.col("pass")), F.lit(False))
+    passes = marked.select("label", "node", "vector", "long", F.posexplode("strings").alias("pass", "string")).select("*", first_bits)
+    short = passes.where(~is_long).select(*run, "string", "node", "vector").repartitionByRange(*run).sortWithinPartitions("pass", "label", "string", "node")
     windows = short.select("pass", "label", "node", "vector").mapInArrow(_window_links(threshold), "a long, b long")
-    return windows.unionByName(_run_links(passes.join(long, run, "left_semi"), threshold))
+    return windows.unionByName(_run_links(passes.where(is_long).select(*run, "node", "vector"), threshold))
 
 
 def _window_links(threshold: float):
