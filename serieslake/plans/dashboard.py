@@ -29,6 +29,15 @@ def publish_dashboard(
     return lake.overwrite(named, *target, partition_by=partition_by).select(named.columns)
 
 
+def dashboard_sql(power_sql: str) -> str:
+    """The same question for a SQL engine, over the query of the purchasing-power rows."""
+    return f"""
+SELECT nu_ano, nu_mes, vl_salario AS vl_salario_minimo, nm_cidade AS nm_uf,
+       vl_cesta AS vl_cesta_basica, dt_data, vl_poder_compra
+FROM ({power_sql})
+"""
+
+
 def run_power_dashboard_table(spark: SparkSession, root: str) -> DataFrame:
     lines = L.landing_lines(spark, root)
     power = L.purchasing_power(L.trusted_wage(L.raw_wage(lines)), L.trusted_basket(L.raw_basket(lines)))
