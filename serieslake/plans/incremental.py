@@ -12,9 +12,10 @@ value with the file it came from. A run:
    if the wage of some month changed);
 4. stores the new lines, which marks them as processed.
 
-Basket tables are partitioned by a hash of the series into a fixed number of
-groups. A series never leaves its group, so no group empties when a later file
-spells a city differently. Merging keeps the greatest (landed_at, file_path)
+Basket tables are partitioned by a hash of the series into groups. No group
+empties when a later file spells a city differently. When the lake has many more
+series than groups, the tables are regrouped once into twice as many groups or
+more, so a run that touches one series rewrites those of its own group only. Merging keeps the greatest (landed_at, file_path)
 per key: any split into runs, and any rerun of a run that stopped half-way,
 ends in the full-refresh state.
 """
@@ -28,6 +29,7 @@ from serieslake.functions.numbers import parse_locale_number
 from serieslake.functions.periods import period_month, period_year
 from serieslake.lake import Lake
 from serieslake.operators.gaps import fill_neighbour_mean
+from serieslake.operators.groups import group_number, stored_groups
 from serieslake.operators.latest import latest_per_key
 from serieslake.operators.periods import drop_null_keys, period_cutoff
 from serieslake.plans import landing_jobs as L
@@ -39,11 +41,32 @@ BASKET_CELLS = ("trusted", "tb_cesta_celula")
 LINE_KEY = ["file_path", "line_no"]
 FILE_ORDER = ["landed_at", "file_path"]
 GROUP = "nu_grupo"
+# Groups of a new lake, and the mean number of series at which groups are split.
 SERIES_GROUPS = 16
+SERIES_PER_GROUP = 64
 
 
-def series_group() -> Column:
-    return F.pmod(F.xxhash64("cd_serie"), F.lit(SERIES_GROUPS)).cast("int").alias(GROUP)
+def series_group(groups: int) -> Column:
+    return group_number("cd_serie", groups).alias(GROUP)
+
+
+def _groups(lake: Lake, table: tuple[str, str] = BASKET_CELLS) -> int:
+    return stored_groups(lake, *table, GROUP) or SERIES_GROUPS
+
+
+def ensure_groups(lake: Lake) -> None:
+    """Split the groups of the basket tables if they hold too many series.
+
+    The cells are regrouped last: a run that stops before that starts over.
+    """
+    groups = _groups(lake)
+    series = lake.table(*BASKET_CELLS).select("cd_serie").distinct().count()
+    while series > groups * SERIES_PER_GROUP:
+        groups *= 2
+    for table in (L.TRUSTED_BASKET, L.REFINED_POWER, BASKET_CELLS):
+        if _groups(lake, table) != groups and not lake.table(*table).isEmpty():
+            regrouped = lake.table(*table).withColumn(GROUP, series_group(groups)).checkpoint(eager=True)
+            lake.overwrite(regrouped, *table, partition_by=[GROUP])
 
 
 def wage_cells(lines: DataFrame) -> DataFrame:
@@ -57,13 +80,13 @@ def wage_cells(lines: DataFrame) -> DataFrame:
     return period_cutoff(drop_null_keys(typed, ["nu_mes", "nu_ano"]), *L.WAGE_CUTOFF)
 
 
-def basket_cells(lines: DataFrame) -> DataFrame:
+def basket_cells(lines: DataFrame, groups: int) -> DataFrame:
     """Typed basket cells with their file and series group (not yet merged)."""
-    return L.typed_basket_cells(L.raw_basket(lines)).select("*", series_group())
+    return L.typed_basket_cells(L.raw_basket(lines)).select("*", series_group(groups))
 
 
-def _power(lake: Lake, basket: DataFrame) -> DataFrame:
-    return L.purchasing_power(lake.table(*L.TRUSTED_WAGE), basket).select("*", series_group())
+def _power(lake: Lake, basket: DataFrame, groups: int) -> DataFrame:
+    return L.purchasing_power(lake.table(*L.TRUSTED_WAGE), basket).select("*", series_group(groups))
 
 
 def ensure_tables(lake: Lake) -> None:
@@ -72,13 +95,13 @@ def ensure_tables(lake: Lake) -> None:
     if lake.exists(*LINES):
         return
     lines = lake.spark.createDataFrame([], "file_path string, line_no int, line string, landed_at timestamp")
-    wage, basket = wage_cells(lines), basket_cells(lines)
+    wage, basket = wage_cells(lines), basket_cells(lines, SERIES_GROUPS)
     lake.overwrite(wage, *WAGE_CELLS)
     lake.overwrite(wage.select(*L.WAGE_COLUMNS), *L.TRUSTED_WAGE)
     lake.overwrite(basket, *BASKET_CELLS, partition_by=[GROUP])
     trusted = basket.withColumnRenamed("vl_raw", "vl_cesta").select(*L.BASKET_COLUMNS, GROUP)
     lake.overwrite(trusted, *L.TRUSTED_BASKET, partition_by=[GROUP])
-    lake.overwrite(_power(lake, trusted), *L.REFINED_POWER, partition_by=[GROUP])
+    lake.overwrite(_power(lake, trusted, SERIES_GROUPS), *L.REFINED_POWER, partition_by=[GROUP])
     lake.overwrite(lines, *LINES)
 
 
@@ -108,7 +131,7 @@ def _merge_wage(lake: Lake, lines: DataFrame) -> tuple[DataFrame, bool]:
 
 def _merge_basket(lake: Lake, lines: DataFrame) -> DataFrame:
     """Merge the lines' basket cells and refill their series; return the groups touched."""
-    cells = latest_per_key(basket_cells(lines), ["cd_serie", "nu_ano", "nu_mes"], FILE_ORDER).checkpoint(eager=True)
+    cells = latest_per_key(basket_cells(lines, _groups(lake)), ["cd_serie", "nu_ano", "nu_mes"], FILE_ORDER).checkpoint(eager=True)
     groups = cells.select(GROUP).distinct()
     stored = lake.table(*BASKET_CELLS).join(F.broadcast(groups), GROUP, "left_semi")
     merged = latest_per_key(
@@ -127,13 +150,14 @@ def refresh_increment(lake: Lake, lines: DataFrame) -> int:
     n_files = fresh.agg(F.count_distinct("file_path")).first()[0]
     if not n_files:
         return 0
+    ensure_groups(lake)
     files = whole_files(lake, fresh).checkpoint(eager=True)
     wage, new_wage = _merge_wage(lake, files)
     groups = _merge_basket(lake, files)
     basket = lake.table(*L.TRUSTED_BASKET)
     if not new_wage:
         basket = basket.join(F.broadcast(groups), GROUP, "left_semi")
-    lake.overwrite_partitions(_power(lake, basket), *L.REFINED_POWER)
+    lake.overwrite_partitions(_power(lake, basket, _groups(lake)), *L.REFINED_POWER)
     # These come last: a run that stops before them finds the same changes again.
     lake.overwrite(wage, *WAGE_CELLS)
     lake.append(fresh, *LINES)

@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from serieslake.lake import Lake
-from serieslake.operators.groups import group_number
+from serieslake.operators.groups import group_number, stored_groups
 from serieslake.plans import incremental as I
 from serieslake.plans import landing_jobs as L
 from serieslake.plans import quotes_sql as S
@@ -49,6 +49,15 @@ def test_incremental_any_split_ends_in_full_refresh(spark, sf_dir):
     assert_same_rows(lake.table(*L.TRUSTED_WAGE).select(*L.WAGE_COLUMNS), Q.trusted_wage(), sf_dir)
 
 
+def test_series_groups_grow_with_the_lake(spark, sf_dir, monkeypatch):
+    monkeypatch.setattr(I, "SERIES_GROUPS", 1)
+    monkeypatch.setattr(I, "SERIES_PER_GROUP", 1)
+    lines, lake = L.landing_lines(spark, sf_dir), Lake.fresh(spark)
+    found = I.replay(lake, lines, runs=2)
+    assert {stored_groups(lake, *table, I.GROUP) for table in (I.BASKET_CELLS, L.TRUSTED_BASKET, L.REFINED_POWER)} == {4}
+    assert_same_rows(found, Q.purchasing_power(), sf_dir)
+
+
 def test_quote_streams_survive_restart(spark, small_dir, tmp_path):
     quotes = read_table(spark, small_dir, "price_quotes")
     items = read_table(spark, small_dir, "basket_items")
