@@ -3,11 +3,11 @@ unpriced items, basket-cost forecasts and clusters of cost trajectories."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from serieslake.functions.periods import month_index
-from serieslake.operators.joins import collect_bounded
+from serieslake.operators.curves import group_curves
 from serieslake.operators.twoway import fit_two_way
 from serieslake.plans import landing_jobs as L
 from serieslake.plans.quotes import CELL_KEY, QuoteInputs
@@ -75,27 +75,23 @@ def forecast_series(basket: DataFrame, horizon: int = 12, half_life: float = 12.
 
 
 def cost_clusters(filled: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
-    """Cluster cities by the shape of their yearly basket cost (relative to
-    their own mean), with k-means on Spark.
+    """Cluster cities by the course of their basket cost over the years.
 
-    Each city becomes one feature vector of yearly ratios; years a city
-    lacks count as its mean (ratio 1).
+    A city's course is its yearly cost relative to the typical city of that year,
+    on a log scale and less its own typical distance: neither inflation, nor how
+    expensive a city is, nor the years it lacks matter. ``odd`` marks cities whose
+    course is like no group's; they don't influence the groups.
     """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
-
-    yearly = filled.where(F.col("basket_filled").isNotNull()).groupBy("city_id", "nu_ano").agg(
-        F.avg("basket_filled").alias("cost")
+    yearly = filled.where(F.col("basket_filled") > 0).groupBy("city_id", "nu_ano").agg(
+        F.log(F.avg("basket_filled")).alias("cost")
     )
-    shaped = yearly.withColumn("ratio", F.col("cost") / F.avg("cost").over(Window.partitionBy("city_id")))
-    years = sorted(r.nu_ano for r in collect_bounded(shaped.select("nu_ano").distinct(), 1000, "years"))
-    wide = shaped.groupBy("city_id").pivot("nu_ano", years).agg(F.first("ratio")).fillna(1.0)
-    wide = wide.join(yearly.groupBy("city_id").agg(F.count("*").alias("n_years")), "city_id")
-    cols = [str(y) for y in years]
-    vec = VectorAssembler(inputCols=cols, outputCol="features").transform(wide)
-    n = vec.limit(k).count()
-    model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
-    return model.transform(vec).select("city_id", F.col("cluster").cast("int"), "n_years")
+    typical = yearly.groupBy("nu_ano").agg(F.median("cost").alias("typical"))
+    relative = yearly.join(typical, "nu_ano").withColumn("relative", F.col("cost") - F.col("typical"))
+    levels = relative.groupBy("city_id").agg(F.median("relative").alias("level"))
+    course = relative.join(levels, "city_id").withColumn("course", F.col("relative") - F.col("level")).checkpoint(eager=True)
+    groups = group_curves(course, "city_id", "nu_ano", "course", k, seed=seed)
+    years = course.groupBy("city_id").agg(F.count("*").alias("n_years"))
+    return groups.join(years, "city_id").select("city_id", "cluster", "n_years", "distance", "odd")
 
 
 # ------------------------------------------------------------ entry points

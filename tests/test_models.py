@@ -94,11 +94,33 @@ def test_forecast_backtest(spark, sf_dir):
     assert err.agg(F.avg("ape")).first()[0] < 0.15
 
 
-def test_clusters_cover_every_city_once(spark, sf_dir):
-    q = QuoteInputs(spark, sf_dir)
-    out = M.cost_clusters(q.basket_fill(), k=4, seed=1)
-    again = M.cost_clusters(q.basket_fill(), k=4, seed=1)
-    cities = q.basket_fill().select("city_id").distinct().count()
-    assert out.count() == cities == out.select("city_id").distinct().count()
-    assert out.select("cluster").distinct().count() <= 4
-    assert sorted(out.collect()) == sorted(again.collect())
+def test_clusters_cover_every_city_once(spark, small_dir):
+    filled = QuoteInputs(spark, small_dir).basket_fill().checkpoint(eager=True)
+    out = M.cost_clusters(filled, k=4, seed=1).collect()
+    again = M.cost_clusters(filled, k=4, seed=1).collect()
+    cities = {r.city_id for r in filled.where("basket_filled > 0").select("city_id").distinct().collect()}
+    assert sorted(r.city_id for r in out) == sorted(cities)
+    assert {r.cluster for r in out} <= {0, 1, 2, 3}
+    assert sorted(out) == sorted(again)
+
+
+def test_planted_courses_are_found_despite_odd_cities_and_missing_years(spark):
+    # Made-up costs: three courses of 12, 10 and 8 cities, and two cities like no other.
+    random, rows, planted = np.random.default_rng(5), [], {}
+    courses = [lambda t: 0.0, lambda t: 0.05 * t, lambda t: 0.3 if t >= 6 else 0.0]
+    for group, size in enumerate((12, 10, 8)):
+        for _ in range(size):
+            city = len(planted) + 1
+            planted[city] = group
+            level, missing = random.uniform(4, 7), set(random.choice(12, 4, replace=False).tolist())
+            rows += [(city, 2010 + t, 1, math.exp(level + 0.06 * t + courses[group](t) + random.normal(0, 0.01))) for t in range(12) if t not in missing]
+    for city, jump in ((101, 5.0), (102, -7.0)):
+        rows += [(city, 2010 + t, 1, math.exp(6 + (jump if t % 2 else 0))) for t in range(12)]
+    rows.append((1, 9999, 1, None))
+    filled = spark.createDataFrame(rows, "city_id bigint, nu_ano int, nu_mes int, basket_filled double")
+    found = {r.city_id: r for r in M.cost_clusters(filled, k=3).collect()}
+    assert {city: found[city].cluster for city in planted} == planted  # larger groups have smaller numbers
+    assert found[101].odd and found[102].odd and found[1].n_years == 8
+    assert M.cost_clusters(filled.limit(0), k=3).count() == 0
+    alike = spark.createDataFrame([(c, 2010, 1, 5.0) for c in range(3)], filled.schema)
+    assert {r.cluster for r in M.cost_clusters(alike, k=4).collect()} == {0}
