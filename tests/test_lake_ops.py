@@ -72,6 +72,7 @@ def test_quote_files_keep_odd_text(spark, tmp_path):
         (3, 1, 1, 3, None, None, "2020-01-01 00:00:00", "2020-01-03 00:00:00", ""),
         (3, 1, 1, 3, None, None, "2020-01-01 00:00:00", "2020-01-03 00:00:00", ""),
         (4, 1, 1, 3, "\\", "\\\\N", "2020-01-01 00:00:00", "2020-01-03 00:00:00", "\\N"),
+        (5, 1, 1, 3, "\\\\\n", "\\n\r\n", "2020-01-01 00:00:00", "2020-01-03 00:00:00", "\\\\n\\\r;\"\n\n"),
     ]
     df = spark.createDataFrame(rows, "quote_id long, city_id long, outlet_id long, item_code int, period string, price string, c string, e string, note string")
     df = df.select(*df.columns[:6], F.col("c").cast("timestamp").alias("collected_at"), F.col("e").cast("timestamp").alias("entered_at"), "note")
@@ -82,3 +83,27 @@ def test_quote_files_keep_odd_text(spark, tmp_path):
     back, bad = read_daily_files(spark, uri, O.QUOTE_SCHEMA)
     assert bad.count() == 0
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+
+
+def test_tasks_share_a_large_day_and_bad_records_are_kept_apart(spark, tmp_path):
+    # Made-up quotes of one day, each with a note of two lines.
+    at = F.lit("2020-01-02 00:00:00").cast("timestamp")
+    note = F.concat(F.lit('first "line"\n'), F.repeat(F.lit("x"), 200))
+    quotes = spark.range(5000).select(
+        F.col("id").alias("quote_id"), F.lit(1).cast("bigint").alias("city_id"), F.lit(2).cast("bigint").alias("outlet_id"), F.lit(3).alias("item_code"),
+        F.lit("01/2020").alias("period"), F.lit("1,00").alias("price"), at.alias("collected_at"), at.alias("entered_at"), note.alias("note"),
+    )
+    from serieslake.sources.delimited import EXACT_CSV, read_daily_files, write_daily_files
+
+    uri = str(tmp_path / "quotes")
+    write_daily_files(quotes.coalesce(1), uri, "entered_at")
+    (tmp_path / "quotes" / "entry_date=2020-01-02" / "late.csv").write_text(";".join(quotes.columns) + "\nseven;1;2;3;01/2020;1,00;x;y;\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+        assert spark.read.schema(O.QUOTE_SCHEMA).options(**EXACT_CSV).csv(uri).rdd.getNumPartitions() > 5
+        back, bad = read_daily_files(spark, uri, O.QUOTE_SCHEMA)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert back.count() == 5000 and back.exceptAll(quotes).isEmpty()
+    assert [row["_corrupt_record"] for row in bad.collect()] == ["seven;1;2;3;01/2020;1,00;x;y;"]
