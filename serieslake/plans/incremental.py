@@ -12,6 +12,8 @@ value with the file it came from. A run:
    if the wage of some month changed);
 4. stores the new lines, which marks them as processed.
 
+Faulty files can be withdrawn again (``withdraw_files``); later runs leave them out.
+
 Basket tables are partitioned by a hash of the series into groups. No group
 empties when a later file spells a city differently. When the lake has many more
 series than groups, the tables are regrouped once into twice as many groups or
@@ -22,7 +24,7 @@ ends in the full-refresh state.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from serieslake.functions.numbers import parse_locale_number
@@ -37,6 +39,9 @@ from serieslake.plans import landing_jobs as L
 LINES = ("raw", "tb_linha")
 WAGE_CELLS = ("trusted", "tb_salario_celula")
 BASKET_CELLS = ("trusted", "tb_cesta_celula")
+# Withdrawn files; each gets a second row once the other tables are without it.
+WITHDRAWN = ("raw", "tb_arquivo_retirado")
+WITHDRAWN_COLUMNS = "file_path string, settled boolean"
 
 LINE_KEY = ["file_path", "line_no"]
 FILE_ORDER = ["landed_at", "file_path"]
@@ -92,6 +97,7 @@ def _power(lake: Lake, basket: DataFrame, groups: int) -> DataFrame:
 def ensure_tables(lake: Lake) -> None:
     """Start with empty tables unless an earlier run left its lines."""
     lake.create_zones()
+    lake.create_empty(lake.spark.createDataFrame([], WITHDRAWN_COLUMNS), *WITHDRAWN)
     if lake.exists(*LINES):
         return
     lines = lake.spark.createDataFrame([], "file_path string, line_no int, line string, landed_at timestamp")
@@ -106,8 +112,9 @@ def ensure_tables(lake: Lake) -> None:
 
 
 def unseen_lines(lake: Lake, lines: DataFrame) -> DataFrame:
-    """Each line that is not stored yet, once."""
-    return lines.dropDuplicates(LINE_KEY).join(lake.table(*LINES).select(*LINE_KEY), LINE_KEY, "left_anti")
+    """Each line that is neither stored yet nor part of a withdrawn file, once."""
+    fresh = lines.dropDuplicates(LINE_KEY).join(lake.table(*LINES).select(*LINE_KEY), LINE_KEY, "left_anti")
+    return fresh.join(lake.table(*WITHDRAWN).select("file_path"), "file_path", "left_anti")
 
 
 def whole_files(lake: Lake, fresh: DataFrame) -> DataFrame:
@@ -146,6 +153,7 @@ def _merge_basket(lake: Lake, lines: DataFrame) -> DataFrame:
 def refresh_increment(lake: Lake, lines: DataFrame) -> int:
     """Merge the files with unprocessed lines; return how many there were."""
     ensure_tables(lake)
+    settle_withdrawals(lake)
     fresh = unseen_lines(lake, lines).checkpoint(eager=True)
     n_files = fresh.agg(F.count_distinct("file_path")).first()[0]
     if not n_files:
@@ -164,6 +172,76 @@ def refresh_increment(lake: Lake, lines: DataFrame) -> int:
     return n_files
 
 
+def _replace_groups(lake: Lake, rows: DataFrame, groups: DataFrame, table: tuple[str, str]) -> None:
+    """Replace whole groups of series by ``rows``, which may lack some of them."""
+    rows = rows.checkpoint(eager=True)
+    if groups.join(rows.select(GROUP).distinct(), GROUP, "left_anti").isEmpty():
+        lake.overwrite_partitions(rows, *table)
+        return
+    # A write by partition leaves a group without rows as it was.
+    others = lake.table(*table).join(groups, GROUP, "left_anti")
+    lake.overwrite(others.unionByName(rows.select(*others.columns)).checkpoint(eager=True), *table, partition_by=[GROUP])
+
+
+def identical_files(lines: DataFrame, file_path: str) -> DataFrame:
+    """``file_path`` of the given file and of all files with the same lines in the same order."""
+    place = F.row_number().over(Window.partitionBy("file_path").orderBy("line_no"))
+    numbered = lines.dropDuplicates(LINE_KEY).select("file_path", "line", place.alias("place"))
+    model = numbered.where(F.col("file_path") == file_path).select("place", F.col("line").alias("wanted")).checkpoint(eager=True)
+    same = numbered.join(model, "place", "left").groupBy("file_path").agg(
+        F.count("*").alias("n"), F.count_if(F.col("line") == F.col("wanted")).alias("n_same")
+    )
+    return same.where((F.col("n") == model.count()) & (F.col("n_same") == F.col("n"))).select("file_path")
+
+
+def withdraw_files(lake: Lake, files: DataFrame) -> DataFrame:
+    """Take landed files (``file_path``) out of the lake; return the refined rows.
+
+    The values they had replaced return, months and series that only they held
+    vanish, and gaps are filled anew. The files are noted first: if the run stops,
+    the next withdrawal or refresh completes it. Withdrawing them again changes nothing.
+    """
+    ensure_tables(lake)
+    noted = files.select("file_path").distinct().join(lake.table(*WITHDRAWN), "file_path", "left_anti").checkpoint(eager=True)
+    if not noted.isEmpty():
+        lake.append(noted.withColumn("settled", F.lit(False)), *WITHDRAWN)
+    settle_withdrawals(lake)
+    return lake.table(*L.REFINED_POWER).select(*L.POWER_COLUMNS)
+
+
+def settle_withdrawals(lake: Lake) -> None:
+    """Rebuild the series of withdrawn files from the lines of the remaining ones."""
+    files = lake.table(*WITHDRAWN).groupBy("file_path").agg(F.bool_or("settled").alias("settled")).checkpoint(eager=True)
+    pending = files.where("NOT settled")
+    if pending.isEmpty():
+        return
+    groups, stored = _groups(lake), lake.table(*LINES)
+    gone = stored.join(pending, "file_path", "left_semi").checkpoint(eager=True)
+    kept = stored.join(files, "file_path", "left_anti")
+    series = basket_cells(gone, groups).select("cd_serie", GROUP).distinct().checkpoint(eager=True)
+    touched = series.select(GROUP).distinct()
+
+    cells = lake.table(*BASKET_CELLS).join(touched, GROUP, "left_semi").join(series, "cd_serie", "left_anti")
+    back = latest_per_key(basket_cells(kept, groups).join(series, "cd_serie", "left_semi"), ["cd_serie", "nu_ano", "nu_mes"], FILE_ORDER)
+    cells = cells.unionByName(back.select(*cells.columns)).checkpoint(eager=True)
+    filled = fill_neighbour_mean(cells, ["cd_serie"], ["nu_ano", "nu_mes"], "vl_raw", out="vl_cesta")
+    filled = filled.select(*L.BASKET_COLUMNS, GROUP).checkpoint(eager=True)
+
+    if not wage_cells(gone).isEmpty():
+        wages = latest_per_key(wage_cells(kept), ["nu_ano", "nu_mes"], FILE_ORDER).checkpoint(eager=True)
+        lake.overwrite(wages, *WAGE_CELLS)
+        lake.overwrite(wages.select(*L.WAGE_COLUMNS), *L.TRUSTED_WAGE)
+        # Any month may have another wage now, so all refined rows are due.
+        others = lake.table(*L.TRUSTED_BASKET).join(touched, GROUP, "left_anti")
+        lake.overwrite(_power(lake, others.unionByName(filled), groups).checkpoint(eager=True), *L.REFINED_POWER, partition_by=[GROUP])
+    else:
+        _replace_groups(lake, _power(lake, filled, groups), touched, L.REFINED_POWER)
+    _replace_groups(lake, filled, touched, L.TRUSTED_BASKET)
+    _replace_groups(lake, cells, touched, BASKET_CELLS)
+    # Comes last: a run that stops before it starts over.
+    lake.append(pending.withColumn("settled", F.lit(True)), *WITHDRAWN)
+
+
 def arrival_cutoffs(lines: DataFrame, runs: int) -> list:
     """The landing times that end each of ``runs`` arrival waves of about equal size."""
     shares = [(i + 1) / runs for i in range(runs)]
