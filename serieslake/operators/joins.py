@@ -7,15 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def collect_bounded(df: DataFrame, bound: int, what: str) -> list:
-    """Collect a small driver-side list (pivot keys, years), refusing to
-    truncate: more than ``bound`` rows is an error, not a silent cap."""
-    rows = df.limit(bound + 1).collect()
-    if len(rows) > bound:
-        raise ValueError(f"more than {bound} {what}; refusing to build that many columns")
-    return rows
-
-
 def lookup_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a large fact side to a lookup side keyed by ``keys``.
 

@@ -172,10 +172,11 @@ def refresh_increment(lake: Lake, lines: DataFrame) -> int:
     return n_files
 
 
-def _replace_groups(lake: Lake, rows: DataFrame, groups: DataFrame, table: tuple[str, str]) -> None:
-    """Replace whole groups of series by ``rows``, which may lack some of them."""
+def replace_groups(lake: Lake, rows: DataFrame, groups: DataFrame, table: tuple[str, str]) -> None:
+    """Replace whole groups of a table partitioned by them by ``rows``, which may lack some."""
     rows = rows.checkpoint(eager=True)
-    if groups.join(rows.select(GROUP).distinct(), GROUP, "left_anti").isEmpty():
+    emptied = groups.join(rows.select(GROUP).distinct(), GROUP, "left_anti")
+    if lake.table(*table).select(GROUP).join(emptied, GROUP, "left_semi").isEmpty():
         lake.overwrite_partitions(rows, *table)
         return
     # A write by partition leaves a group without rows as it was.
@@ -235,9 +236,9 @@ def settle_withdrawals(lake: Lake) -> None:
         others = lake.table(*L.TRUSTED_BASKET).join(touched, GROUP, "left_anti")
         lake.overwrite(_power(lake, others.unionByName(filled), groups).checkpoint(eager=True), *L.REFINED_POWER, partition_by=[GROUP])
     else:
-        _replace_groups(lake, _power(lake, filled, groups), touched, L.REFINED_POWER)
-    _replace_groups(lake, filled, touched, L.TRUSTED_BASKET)
-    _replace_groups(lake, cells, touched, BASKET_CELLS)
+        replace_groups(lake, _power(lake, filled, groups), touched, L.REFINED_POWER)
+    replace_groups(lake, filled, touched, L.TRUSTED_BASKET)
+    replace_groups(lake, cells, touched, BASKET_CELLS)
     # Comes last: a run that stops before it starts over.
     lake.append(pending.withColumn("settled", F.lit(True)), *WITHDRAWN)
 

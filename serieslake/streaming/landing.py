@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from serieslake.lake import Lake
+from serieslake.operators.groups import group_number
 from serieslake.plans import incremental as I
 from serieslake.plans import landing_jobs as L
 from serieslake.plans.landing_checks import DIGEST, bad_lines, file_digests, landing_file_check
@@ -20,22 +21,30 @@ from serieslake.streaming.common import run_available, table_stream
 FILE_CHECKS = ("raw", "tb_arquivo_verificacao")
 FILE_DIGESTS = ("raw", "tb_arquivo_resumo")
 BAD_LINES = ("quarantine", "tb_linha_invalida")
+# These tables are partitioned by a hash of the file path into so many groups.
+FILE_GROUPS = 64
+
+
+def _grouped(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(I.GROUP, group_number("file_path", FILE_GROUPS))
 
 
 def _replace_files(lake: Lake, rows: DataFrame, files: DataFrame, table: tuple[str, str]) -> None:
     """Put ``rows`` in place of all that a table holds for ``files``.
 
-    Rewrites the table, which holds one row per file or per bad line.
+    Rewrites only the groups of these files.
     """
-    lake.create_empty(rows, *table)
-    others = lake.table(*table).join(files, "file_path", "left_anti")
-    lake.overwrite(others.unionByName(rows).checkpoint(eager=True), *table)
+    rows = _grouped(rows)
+    lake.create_empty(rows, *table, partition_by=[I.GROUP])
+    groups = _grouped(files).select(I.GROUP).distinct().checkpoint(eager=True)
+    others = lake.table(*table).join(groups, I.GROUP, "left_semi").join(files, "file_path", "left_anti")
+    I.replace_groups(lake, others.unionByName(rows), groups, table)
 
 
 def _with_copies(lake: Lake, lines: DataFrame, digests: DataFrame) -> DataFrame:
     """The lines with those of stored files that are, or were, copies of their files."""
-    lake.create_empty(digests, *FILE_DIGESTS)
-    stored, names = lake.table(*FILE_DIGESTS), digests.select("file_path")
+    lake.create_empty(_grouped(digests), *FILE_DIGESTS, partition_by=[I.GROUP])
+    stored, names = lake.table(*FILE_DIGESTS).drop(I.GROUP), digests.select("file_path")
     before = stored.join(names, "file_path", "left_semi")
     seen = digests.unionByName(before).select(*DIGEST).distinct()
     copies = stored.join(seen, DIGEST, "left_semi").join(names, "file_path", "left_anti")

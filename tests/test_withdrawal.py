@@ -44,17 +44,17 @@ def test_replaced_values_return_and_later_runs_leave_the_file_out(spark):
 def test_a_stopped_withdrawal_is_completed_by_the_next_refresh(spark, monkeypatch, stop_at):
     lake, lines = Lake.fresh(spark), spark.createDataFrame(WAGE + BASKET + ONLY_HERE, SCHEMA)
     I.refresh_increment(lake, lines)
-    replace = I._replace_groups
+    replace = I.replace_groups
 
     def stopping(lake, rows, groups, table):
         if table == stop_at:
             raise RuntimeError("stopped")
         replace(lake, rows, groups, table)
 
-    monkeypatch.setattr(I, "_replace_groups", stopping)
+    monkeypatch.setattr(I, "replace_groups", stopping)
     with pytest.raises(RuntimeError, match="stopped"):
         I.withdraw_files(lake, paths(spark, ONLY_HERE))
-    monkeypatch.setattr(I, "_replace_groups", replace)
+    monkeypatch.setattr(I, "replace_groups", replace)
     I.refresh_increment(lake, lines)
     assert rows(lake.table(*L.REFINED_POWER).select(*L.POWER_COLUMNS)) == wanted(spark, WAGE + BASKET)
 
