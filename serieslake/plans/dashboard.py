@@ -26,7 +26,7 @@ def publish_dashboard(
     the table lacks are passed over.
     """
     named = rename_drop_columns(power, rename, drop)
-    return lake.overwrite(named, *target, partition_by=partition_by).select(named.columns)
+    return lake.overwrite(named, *target, partition_by=partition_by, small_folders=bool(partition_by)).select(named.columns)
 
 
 def dashboard_sql(power_sql: str) -> str:
