@@ -22,6 +22,9 @@ REPAIRED = ("trusted", "tb_cotacao_reparada")
 CITY_MONTH = ["city_id", "nu_ano", "nu_mes"]
 # Digits with a dot before exactly two decimals, as in 12.50.
 DOT_DECIMAL = r"^[0-9]+[.][0-9]{2}$"
+# A real month such as 03/2021 and a price such as 1.234,50: cleaning reads them right.
+PLAIN_PERIOD = r"^(0?[1-9]|1[0-2])/[0-9]{4}$"
+PLAIN_PRICE = r"^[0-9.]*[0-9],[0-9]+$"
 
 
 def price_history(clean: DataFrame) -> DataFrame:
@@ -70,14 +73,16 @@ def repaired_quotes(quotes: DataFrame, items: DataFrame) -> DataFrame:
     """Quotes whose month or price cleaning rejects or misreads, with the certain values.
 
     A junk period becomes the month of collection. ``R$`` before a price is
-    dropped, and the dot in ``12.50`` is read as the decimal mark.
+    dropped, and the dot in ``12.50`` is read as the decimal mark. Quotes in
+    the usual format need no repair, so they are passed over before any parsing.
     """
+    plain = F.col("period").rlike(PLAIN_PERIOD) & F.col("price").rlike(PLAIN_PRICE)
     month, year = period_month("period"), period_year("period")
     real = F.coalesce(month.between(1, 12) & year.isNotNull(), F.lit(False))
     day, read = utc_date("collected_at"), parse_locale_number("price")
     bare = F.regexp_replace(strip_outer_space("price"), r"^R\$\s*", "")
     price = F.when(bare.rlike(DOT_DECIMAL), bare.try_cast("double")).otherwise(parse_locale_number(bare))
-    fixed = quotes.withColumns(
+    fixed = quotes.where(~F.coalesce(plain, F.lit(False))).withColumns(
         {
             "nu_ano": F.when(real, year).otherwise(F.year(day)),
             "nu_mes": F.when(real, month).otherwise(F.month(day)),

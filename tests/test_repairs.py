@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from serieslake.operators.twoway import fit_two_way
 from serieslake.plans import models as M
 from serieslake.plans.landing_checks import series_header_parse
 from serieslake.plans.quote_reports import outlet_churn_report
+from serieslake.plans.shop_prices import repaired_quotes
 from serieslake.sources.tables import PRICE_QUOTES_SCHEMA, read_table
 from serieslake.streaming.common import table_stream
 
@@ -60,3 +63,14 @@ def test_no_shop_leaves_after_the_last_month(spark):
     found = outlet_churn_report(clean).orderBy("nu_mes").select("nu_mes", "n_outlets", "n_joined", "n_left").collect()
     assert [tuple(row) for row in found] == [(1, 2, 2, 0), (2, 1, 0, 1)]
     assert clean.where(F.col("nu_mes") > 2).count() == 0
+
+
+def test_only_quotes_in_the_usual_format_are_passed_over(spark):
+    """Made-up periods and prices next to the usual format."""
+    moment = dt.datetime(2021, 3, 5, tzinfo=dt.timezone.utc)
+    texts = [("03/2021", "1.234,50"), ("3/2021", "12,50"), ("13/2021", "12,50"), ("00/2021", "12,50"), ("03/2021", "12.50"), ("03/2021", "R$ 12,50"), (" 03/2021", "12,50"), (None, "12,50")]
+    rows = [(i, 1, 1, 1, period, price, moment, moment, None) for i, (period, price) in enumerate(texts)]
+    repaired = repaired_quotes(spark.createDataFrame(rows, PRICE_QUOTES_SCHEMA), spark.createDataFrame([(1,)], "item_code int"))
+    found = {r.quote_id: (r.nu_mes, r.nu_ano, r.price_value, r.period_fixed, r.price_fixed) for r in repaired.collect()}
+    month_fixed, price_fixed = (3, 2021, 12.5, True, False), (3, 2021, 12.5, False, True)
+    assert found == {2: month_fixed, 3: month_fixed, 4: price_fixed, 5: price_fixed, 7: month_fixed}
