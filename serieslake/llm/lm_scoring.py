@@ -25,6 +25,8 @@ SENT_IDS = 2_000_000
 HELD_SUMS = 2_000_000
 # Characters that are split into words at a time.
 CHUNK = 1 << 21
+# Pairs whose gains are worked out at a time.
+SLICE = 1 << 16
 # Stands before the first and after the last word of a text.
 EDGE = np.uint64(0)
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -105,6 +107,12 @@ def _deal_pairs(groups: int, frequent: np.ndarray):
     return deal
 
 
+def _places(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and the place of each value among them."""
+    distinct, places = np.unique(values, return_inverse=True)
+    return distinct, places.astype(np.int32)
+
+
 def _score_pairs(parts: int, n_words: int, n_all: int, n_target: int, n_texts: int, frequent: np.ndarray, frequent_counts: np.ndarray):
     """What the pairs of one group gain per text, and the lengths of texts that came along.
 
@@ -120,23 +128,37 @@ def _score_pairs(parts: int, n_words: int, n_all: int, n_target: int, n_texts: i
         sums = [(ids, lengths, np.zeros(len(ids)))]
         pairs = group[~texts]
         if len(pairs):
-            left, right = (np.frombuffer(b"".join(pairs[name]), kind) for name, kind in (("left", np.uint32), ("right", np.uint64)))
-            ids = np.concatenate([*map(_unpack, pairs["ids"])])
-            n, own_words = (np.concatenate([_unpack(part, np.int32) for part in pairs[name]]) for name in ("n", "own_words"))
+            # Long columns are held only while needed, and the gains are worked out a slice at a time: this bounds a task's memory.
+            n = np.concatenate([_unpack(part, np.int32) for part in pairs["n"]])
             n, is_target = n // 2, n % 2
-            words, word = np.unique(right, return_inverse=True)
+            right = np.frombuffer(b"".join(pairs["right"]), np.uint64)
+            words, word = _places(right)
             counts = np.stack([np.bincount(word, n), np.bincount(word, n * is_target)])
             known = np.isin(words, frequent)
             counts[:, known] = frequent_counts[:, np.searchsorted(frequent, words[known])]
-            _, pair = np.unique(left.astype(np.uint64) * MIX + right, return_inverse=True)
-            # A text is scored by models of the other texts. A target text leaves one target less, which is made up for.
-            others = np.where(is_target, n_texts / max(n_texts - 1, 1), 1.0)
-            both = (np.bincount(pair, n)[pair] - n) * share, (np.bincount(pair, n * is_target)[pair] - n * is_target) * others
-            single = (counts[0][word] - own_words) * share, (counts[1][word] - own_words * is_target) * others
-            gain = np.log(both[1] + PRIOR * (single[1] + 1) / (n_target + n_words)) - np.log(both[0] + PRIOR * (single[0] + 1) / (n_target + n_words))
-            gain -= np.log(single[1] + PRIOR) - np.log(single[0] + PRIOR)
+            key = np.frombuffer(b"".join(pairs["left"]), np.uint32).astype(np.uint64)
+            key *= MIX
+            key += right
+            del right, words, known
+            pair = _places(key)[1]
+            del key
+            pair_counts = np.bincount(pair, n), np.bincount(pair, n * is_target)
+            own_words = np.concatenate([_unpack(part, np.int32) for part in pairs["own_words"]])
+            gain = np.empty(len(n))
+            for start in range(0, len(n), SLICE):
+                own = slice(start, start + SLICE)
+                times, target, at_pair, at_word, of_text = n[own], is_target[own], pair[own], word[own], own_words[own]
+                # A text is scored by models of the other texts. A target text leaves one target less, which is made up for.
+                others = np.where(target, n_texts / max(n_texts - 1, 1), 1.0)
+                both = (pair_counts[0][at_pair] - times) * share, (pair_counts[1][at_pair] - times * target) * others
+                single = (counts[0][at_word] - of_text) * share, (counts[1][at_word] - of_text * target) * others
+                part = np.log(both[1] + PRIOR * (single[1] + 1) / (n_target + n_words)) - np.log(both[0] + PRIOR * (single[0] + 1) / (n_target + n_words))
+                part -= np.log(single[1] + PRIOR) - np.log(single[0] + PRIOR)
+                gain[own] = part * times
+            del n, is_target, word, pair, pair_counts, own_words
+            ids = np.concatenate([*map(_unpack, pairs["ids"])])
             found, at = np.unique(ids, return_inverse=True)
-            sums.append((found, np.zeros(len(found), np.int32), np.bincount(at, gain * n)))
+            sums.append((found, np.zeros(len(found), np.int32), np.bincount(at, gain)))
         ids, lengths, gains = map(np.concatenate, zip(*sums, strict=True))
         part = (ids.astype(np.uint64) * MIX >> np.uint64(32)) % np.uint64(parts)
         order = np.argsort(part, kind="stable")
