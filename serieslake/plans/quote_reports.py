@@ -8,6 +8,8 @@ hash aggregate with map-side combining.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -76,15 +78,36 @@ def duplicate_submission_report(quotes: DataFrame) -> DataFrame:
     return grouped.select("city_id", "n_rows", "n_ids", (F.col("n_rows") - F.col("n_ids")).alias("n_repeats"))
 
 
-def outlet_coverage(clean: DataFrame) -> DataFrame:
-    """Per city and month: distinct shops, items and entries."""
-    fine = clean.groupBy("city_id", "nu_ano", "nu_mes", "outlet_id", "item_code").agg(
-        F.count_distinct("quote_id").alias("_q")
+# Rows that a task holds at once when it drops repeated quotes.
+QUOTES_PER_TASK = 500_000
+
+
+def distinct_quotes(clean: DataFrame, shop: list[str], more: Sequence[str] = (), tasks: int = 1) -> DataFrame:
+    """Each quote once, with the columns ``shop`` and ``more``.
+
+    Nearly all quotes differ, so combining them before the shuffle would only
+    fill memory. They are dealt out by ``shop`` to a given number of tasks, which
+    has to grow with the table: a task's memory then stays the same.
+    """
+    return clean.select(*shop, *more, "quote_id").repartition(tasks, *shop).distinct()
+
+
+def outlet_coverage(clean: DataFrame, tasks: int = 1) -> DataFrame:
+    """Per city and month: distinct shops, items and entries.
+
+    Quotes are counted per shop and per item side by side, so only these counts
+    are shuffled again.
+    """
+    month = ["city_id", "nu_ano", "nu_mes"]
+    quotes = distinct_quotes(clean, [*month, "outlet_id"], ["item_code"], tasks)
+    by_shop, by_item = [[F.col(c) for c in (*month, own)] for own in ("outlet_id", "item_code")]
+    counts = quotes.groupingSets([by_shop, by_item], *month, "outlet_id", "item_code").agg(
+        F.grouping("outlet_id").alias("_items"), F.count("quote_id").alias("_q")
     )
-    return fine.groupBy("city_id", "nu_ano", "nu_mes").agg(
-        F.count_distinct("outlet_id").alias("n_outlets"),
-        F.count_distinct("item_code").alias("n_items"),
-        F.sum("_q").alias("n_quotes"),
+    return counts.groupBy(*month).agg(
+        F.count(F.when(F.col("_items") == 0, F.col("outlet_id"))).alias("n_outlets"),
+        F.count(F.when(F.col("_items") == 1, F.col("item_code"))).alias("n_items"),
+        F.sum(F.when(F.col("_items") == 1, F.col("_q"))).alias("n_quotes"),
     )
 
 
@@ -98,19 +121,20 @@ def item_price_dispersion(latest: DataFrame) -> DataFrame:
     return grouped.withColumn("cv", F.try_divide("stddev_price", "avg_price"))
 
 
-def _city_year_outlets(clean: DataFrame) -> DataFrame:
+def _city_year_outlets(clean: DataFrame, tasks: int) -> DataFrame:
     """Distinct (city, year, outlet) with the distinct quotes each holds."""
-    return clean.groupBy("city_id", "nu_ano", "outlet_id").agg(F.count_distinct("quote_id").alias("_q"))
+    shop = ["city_id", "nu_ano", "outlet_id"]
+    return distinct_quotes(clean, shop, tasks=tasks).groupBy(*shop).agg(F.count("quote_id").alias("_q"))
 
 
-def state_year_quote_counts(clean: DataFrame, cities: DataFrame, states: DataFrame) -> DataFrame:
+def state_year_quote_counts(clean: DataFrame, cities: DataFrame, states: DataFrame, tasks: int = 1) -> DataFrame:
     """Per state and year: distinct quotes, cities and shops.
 
     Quotes are first reduced to one row per (city, year, outlet); only that
     much smaller table is joined to cities, so the hot city never crosses
     the join as raw quotes.
     """
-    fine = lookup_join(_city_year_outlets(clean), cities.select("city_id", "state_id"), ["city_id"])
+    fine = lookup_join(_city_year_outlets(clean, tasks), cities.select("city_id", "state_id"), ["city_id"])
     grouped = fine.groupBy("state_id", "nu_ano").agg(
         F.sum("_q").alias("n_quotes"),
         F.count_distinct("city_id").alias("n_cities"),
@@ -125,15 +149,15 @@ def state_year_quote_counts(clean: DataFrame, cities: DataFrame, states: DataFra
 HLL_LG_K = 14
 
 
-def approx_distinct_outlets(clean: DataFrame, cities: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+def approx_distinct_outlets(clean: DataFrame, cities: DataFrame, lg_k: int = HLL_LG_K, tasks: int = 1) -> DataFrame:
     """Per state and year: exact distinct quotes, approximate distinct shops.
 
-    One HLL sketch per (city, year) is built map-side, then sketches are
-    unioned per state; sketches merge exactly, so the estimate does not
-    depend on how rows were partitioned.
+    Each shop's quotes are counted first. One HLL sketch per (city, year) is then
+    built map-side, and sketches are unioned per state; sketches merge exactly, so
+    the estimate does not depend on how rows were partitioned.
     """
-    per_city = clean.groupBy("city_id", "nu_ano").agg(
-        F.count_distinct("quote_id").alias("_q"), F.hll_sketch_agg("outlet_id", lg_k).alias("_sk")
+    per_city = _city_year_outlets(clean, tasks).groupBy("city_id", "nu_ano").agg(
+        F.sum("_q").alias("_q"), F.hll_sketch_agg("outlet_id", lg_k).alias("_sk")
     )
     joined = lookup_join(per_city, cities.select("city_id", "state_id"), ["city_id"])
     grouped = joined.groupBy("state_id", "nu_ano").agg(
@@ -347,8 +371,14 @@ def run_duplicate_submission_report(spark: SparkSession, root: str) -> DataFrame
     return duplicate_submission_report(QuoteInputs(spark, root).quotes)
 
 
+def _tasks(quotes: DataFrame) -> int:
+    """Tasks that share the quotes; counting them reads only the files' footers."""
+    return quotes.count() // QUOTES_PER_TASK + quotes.sparkSession.sparkContext.defaultParallelism
+
+
 def run_outlet_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return outlet_coverage(QuoteInputs(spark, root).clean())
+    q = QuoteInputs(spark, root)
+    return outlet_coverage(q.clean(), _tasks(q.quotes))
 
 
 def run_item_price_dispersion(spark: SparkSession, root: str) -> DataFrame:
@@ -357,12 +387,12 @@ def run_item_price_dispersion(spark: SparkSession, root: str) -> DataFrame:
 
 def run_state_year_quote_counts(spark: SparkSession, root: str) -> DataFrame:
     q = QuoteInputs(spark, root)
-    return state_year_quote_counts(q.clean(), q.table("cities"), q.table("states"))
+    return state_year_quote_counts(q.clean(), q.table("cities"), q.table("states"), _tasks(q.quotes))
 
 
 def run_approx_distinct_outlets(spark: SparkSession, root: str) -> DataFrame:
     q = QuoteInputs(spark, root)
-    return approx_distinct_outlets(q.clean(), q.table("cities"))
+    return approx_distinct_outlets(q.clean(), q.table("cities"), tasks=_tasks(q.quotes))
 
 
 def run_approx_item_price_quantiles(spark: SparkSession, root: str) -> DataFrame:

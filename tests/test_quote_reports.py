@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from serieslake.plans import quote_reports as R
 from serieslake.plans import quotes_sql as S
@@ -123,3 +124,13 @@ def test_trimming_joins_cells_split_across_batches():
     assert out.equals(whole)
     second = out.iloc[1]
     assert (second.n_start, second.n_kept, second.rounds, second.trimmed_mean) == (21, 20, 1, 1.0)
+
+
+def test_repeated_quotes_count_once_however_many_tasks_share_them(spark):
+    # Made-up quotes of 50 shops, two items each, all entered twice.
+    rows = [(1, 2021, 1, shop, item, 10 * shop + item) for shop in range(50) for item in (1, 2)] * 2
+    clean = spark.createDataFrame(rows, "city_id bigint, nu_ano int, nu_mes int, outlet_id bigint, item_code int, quote_id bigint")
+    shares = R.distinct_quotes(clean, ["city_id", "outlet_id"], tasks=20).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in shares) == 100 and len(shares) > 10 and max(r["count"] for r in shares) < 20
+    for tasks in (1, 20):
+        assert [tuple(r) for r in R.outlet_coverage(clean, tasks).collect()] == [(1, 2021, 1, 50, 2, 100)]
