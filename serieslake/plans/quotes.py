@@ -106,6 +106,20 @@ def by_city_group(lake: Lake, rows: DataFrame) -> DataFrame:
     return rows.withColumn(CITY_GROUP, group_number("city_id", groups or CITY_GROUPS))
 
 
+def for_parts(lake: Lake, rows: DataFrame) -> DataFrame:
+    """Stored rows for the partitions they replace, each partition's in few tasks.
+
+    Else every task would write a file into every partition, and the number of
+    files would grow faster than the table.
+    """
+    return by_city_group(lake, rows).hint("rebalance", *CURRENT_PARTS).checkpoint(eager=True)
+
+
+def touched_parts(cells: DataFrame) -> DataFrame:
+    """The partitions that cells lie in, a few per year: a join with them skips all other folders."""
+    return F.broadcast(cells.select(*CURRENT_PARTS).distinct())
+
+
 def merge_current(lake: Lake, valid: DataFrame) -> DataFrame:
     """Merge valid quotes into the lake's current-quotes table, latest entry winning.
 
@@ -115,9 +129,8 @@ def merge_current(lake: Lake, valid: DataFrame) -> DataFrame:
     valid = by_city_group(lake, valid.select(*CLEAN_COLUMNS))
     cells = valid.select(*CELL_KEY, CITY_GROUP).distinct().checkpoint(eager=True)
     lake.create_empty(valid, *CURRENT, partition_by=CURRENT_PARTS)
-    stored = lake.table(*CURRENT).join(cells.select(*CURRENT_PARTS).distinct(), CURRENT_PARTS, "left_semi")
-    merged = by_city_group(lake, merge_latest(stored, valid)).checkpoint(eager=True)
-    lake.overwrite_partitions(merged, *CURRENT)
+    stored = lake.table(*CURRENT).join(touched_parts(cells), CURRENT_PARTS, "left_semi")
+    lake.overwrite_partitions(for_parts(lake, merge_latest(stored, valid)), *CURRENT)
     return cells
 
 

@@ -29,7 +29,9 @@ from serieslake.plans.quotes import (
     CURRENT_PARTS,
     by_city_group,
     city_item_month_price,
+    for_parts,
     merge_current,
+    touched_parts,
     typed_quotes,
 )
 from serieslake.sources.tables import PRICE_QUOTES_SCHEMA, read_table
@@ -89,13 +91,13 @@ def upsert_batch(lake: Lake, items: DataFrame, batch: DataFrame) -> DataFrame:
 
 def refresh_averages(lake: Lake, cells: DataFrame) -> None:
     """Recompute the prices of the touched cells (``CELL_KEY`` and group) only."""
-    parts = cells.select(*CURRENT_PARTS).distinct()
+    parts = touched_parts(cells)
     current = lake.table(*CURRENT).join(parts, CURRENT_PARTS, "left_semi").join(cells.select(*CELL_KEY), CELL_KEY, "left_semi")
     fresh = city_item_month_price(current)
     lake.create_empty(by_city_group(lake, fresh), *AVERAGES, partition_by=CURRENT_PARTS)
     kept = lake.table(*AVERAGES).join(parts, CURRENT_PARTS, "left_semi").join(cells.select(*CELL_KEY), CELL_KEY, "left_anti")
     prices = kept.select(fresh.columns).unionByName(fresh)
-    lake.overwrite_partitions(by_city_group(lake, prices).checkpoint(eager=True), *AVERAGES)
+    lake.overwrite_partitions(for_parts(lake, prices), *AVERAGES)
 
 
 def alert_batch(lake: Lake, items: DataFrame, batch: DataFrame) -> None:

@@ -176,3 +176,16 @@ def test_later_quotes_merge_into_the_current_table(spark, small_dir):
     merge_current(lake, clean([(1, 1, 1, "01/2021", "1,00", 0), (2, 1, 2, "01/2021", "2,00", 5)]))
     merge_current(lake, clean([(3, 1, 1, "01/2021", "3,00", 1), (4, 1, 2, "01/2021", "4,00", 4), (5, 2, 1, "02/2020", "5,00", 0)]))
     assert {(row.quote_id, row.price_value) for row in lake.table(*CURRENT).collect()} == {(3, 3.0), (2, 2.0), (5, 5.0)}
+
+
+def test_a_merge_writes_one_file_per_small_partition(spark, small_dir):
+    lake = Lake.fresh(spark).create_zones()
+    rows = [(n, n % 5, 1 + n % 9, f"01/{2020 + n % 2}", "1,00", 0) for n in range(200)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        SQ.refresh_averages(lake, SQ.upsert_batch(lake, read_table(spark, small_dir, "basket_items"), _made_up_quotes(spark, rows)))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for table in (CURRENT, SQ.AVERAGES):
+        files = lake.table(*table).select("nu_ano", "nu_grupo", "_metadata.file_path").distinct()
+        assert files.count() == files.select("nu_ano", "nu_grupo").distinct().count() > 2
