@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType, TimestampType
+from pyspark.sql.types import AtomicType, NumericType, StringType, StructField
 
 from serieslake.lake import Lake
 from serieslake.plans import landing_jobs as L
@@ -21,45 +21,36 @@ TABLES = {
 }
 
 
-def _as_text(column: Column, kind: DataType) -> Column:
-    """A text that two values share only if they are equal."""
-    if isinstance(kind, TimestampType):
-        column = F.unix_micros(column)  # local times repeat when clocks go back
-    elif kind.typeName() in ("double", "float"):
-        column = column + F.lit(0.0)  # -0.0 equals 0.0
-    return column.cast("string")
-
-
 def _count(column: Column) -> Column:
     return F.coalesce(column, F.lit(0).cast("bigint"))
 
 
+def _profile_column(name: str, table: DataFrame, field: StructField) -> DataFrame:
+    """One row about one column.
+
+    Equal values are counted first, so a value that most rows hold, or a column
+    of distinct ones, stays spread over the tasks.
+    """
+    kind, value = field.dataType, F.col(f"`{field.name}`")
+    values = table.select((value if isinstance(kind, AtomicType) else value.cast("string")).alias("value")).groupBy("value").agg(F.count("*").alias("n"))
+    known, missing = F.col("value").isNotNull(), F.lit(None)
+    number = F.col("value").cast("double") if isinstance(kind, NumericType) else missing.cast("double")
+    top = F.min(F.when(known, F.struct((-F.col("n")).alias("n"), "value"))).value if isinstance(kind, StringType) else missing.cast("string")
+    return values.agg(
+        F.lit(name).alias("table_name"), F.lit(field.name).alias("column_name"),
+        _count(F.sum("n")).alias("n_rows"), _count(F.sum(F.when(~known, F.col("n")))).alias("n_null"), F.count("value").alias("n_distinct"),
+        F.min(number).alias("min_value"), F.max(number).alias("max_value"),
+        _count(F.max(F.when(known, F.col("n")))).alias("n_top"), top.alias("top_text"),
+    )
+
+
 def profile(name: str, table: DataFrame) -> DataFrame:
     """One row per column of a table, also of an empty one.
 
-    Equal values are counted before anything meets by column, so a value that
-    most rows hold, or a column of distinct ones, stays spread over the tasks.
+    Every column is read and counted by itself, in its own type: a task holds the
+    distinct values of one column only.
     """
-    kinds = {field.name: field.dataType for field in table.schema}
-    cells = [
-        F.struct(
-            F.lit(column).alias("column_name"), _as_text(F.col(f"`{column}`"), kind).alias("value"),
-            (F.col(f"`{column}`").cast("double") if isinstance(kind, NumericType) else F.lit(None).cast("double")).alias("number"),
-        )
-        for column, kind in kinds.items()
-    ]
-    values = table.select(F.inline(F.array(*cells))).groupBy("column_name", "value").agg(F.count("*").alias("n"), F.min("number").alias("number"))
-    known = F.col("value").isNotNull()
-    columns = values.groupBy("column_name").agg(
-        F.sum("n").alias("n_rows"), F.sum(F.when(~known, F.col("n"))).alias("n_null"), F.count("value").alias("n_distinct"),
-        F.min("number").alias("min_value"), F.max("number").alias("max_value"),
-        F.min(F.when(known, F.struct((-F.col("n")).alias("n"), "value"))).alias("top"),
-    )
-    listed = table.sparkSession.createDataFrame([(c, isinstance(kind, StringType)) for c, kind in kinds.items()], "column_name string, is_text boolean")
-    return listed.join(columns, "column_name", "left").select(
-        F.lit(name).alias("table_name"), "column_name", *[_count(F.col(c)).alias(c) for c in ("n_rows", "n_null", "n_distinct")],
-        "min_value", "max_value", _count(-F.col("top.n")).alias("n_top"), F.when(F.col("is_text"), F.col("top.value")).alias("top_text"),
-    )
+    return reduce(DataFrame.unionByName, [_profile_column(name, table, field) for field in table.schema])
 
 
 def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
@@ -67,10 +58,13 @@ def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def run_lake_table_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Profile the quotes and the five tables of a lake rebuilt from the landing lines."""
+    """Profile the quotes and the five tables of a lake rebuilt from the landing lines.
+
+    The lake's tables may lie in very many small files, so each is read once.
+    """
     lake = Lake.fresh(spark)
     L.refresh(lake, L.landing_lines(spark, root))
-    stored = {name: lake.table(*table).select(*columns) for name, (table, columns) in TABLES.items()}
+    stored = {name: lake.table(*table).select(*columns).checkpoint() for name, (table, columns) in TABLES.items()}
     return profile_tables({"price_quotes": read_table(spark, root, "price_quotes"), **stored})
 
 

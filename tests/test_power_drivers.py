@@ -11,6 +11,7 @@ from serieslake.plans import power_drivers as P
 from serieslake.plans import series_sql as Q
 from serieslake.plans import table_profile as T
 from serieslake.plans.quotes import QuoteInputs
+from serieslake.sources.tables import read_table
 from tests.compare import assert_same_rows
 
 
@@ -73,3 +74,9 @@ def test_profile_of_odd_values(spark):
     assert number[2:6] == (6, 1, 4, 0.0) and number.n_top == 2 and number.top_text is None
     assert text[2:] == (6, 1, 3, None, None, 2, "")
     assert [tuple(r[2:]) for r in T.profile("x", table.limit(0)).collect()] == [(0, 0, 0, None, None, 0, None)] * 2
+
+
+def test_profile_counts_each_column_by_itself(spark, small_dir):
+    quotes = read_table(spark, small_dir, "price_quotes").select("quote_id", "note")
+    plan = T.profile("x", quotes)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<quote_id:bigint>" in plan and "ReadSchema: struct<note:string>" in plan
